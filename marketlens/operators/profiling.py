@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import bigint, count_where, date_anomaly, pct, round2
@@ -34,19 +34,31 @@ def cardinality(df: DataFrame, columns: Mapping[str, str], rows_as: str = "nb_ro
                   *[bigint(F.count_distinct(c)).alias(out) for out, c in columns.items()])
 
 
-def approx_cardinality(df: DataFrame, columns: Mapping[str, object], rows_as: str = "nb_rows",
-                       rsd: float = 0.01) -> DataFrame:
-    """Row count and HyperLogLog++ distinct estimates (relative std. error ``rsd``).
+def tuple_key(columns: Sequence[str]) -> Column:
+    """A 64-bit hash of a tuple of columns that tells NULL apart from any value.
+
+    Spark's hash skips NULL inputs, so ``(NULL, 'a')`` and ``('a', NULL)`` would
+    collide; a bit mask of the NULL positions is hashed along with the values.
+    """
+    mask = sum(F.col(c).isNull().cast("int") * F.lit(1 << i) for i, c in enumerate(columns))
+    return F.xxhash64(*[F.col(c) for c in columns], mask)
 
-    The sketches are merged map-side, so the cost is one pass with a few
-    kilobytes of state per task whatever the cardinality. A value of
-    ``columns`` may be a column name or a Column (for example a struct of
-    several columns, whose NULL fields still make a distinct value).
+
+def approx_cardinality(df: DataFrame, columns: Mapping[str, object], rows_as: str = "nb_rows",
+                       lg_k: int = 14) -> DataFrame:
+    """Row count and HyperLogLog distinct estimates, in one pass.
+
+    Uses DataSketches HLL sketches with ``2**lg_k`` buckets (relative standard
+    error about 0.8% at the default 14). The sketch is a fixed-size object
+    merged map-side, so the cost is one scan with a few kilobytes of state per
+    task whatever the cardinality. A value of ``columns`` is either a column
+    name (NULLs are not counted) or a list of names, counted as distinct tuples
+    where NULL is a value of its own.
     """
     exprs = []
     for out, c in columns.items():
-        e = F.col(c) if isinstance(c, str) else c
-        exprs.append(F.approx_count_distinct(e, rsd).cast("double").alias(out))
+        e = F.col(c) if isinstance(c, str) else tuple_key(list(c))
+        exprs.append(F.hll_sketch_estimate(F.hll_sketch_agg(e, lg_k)).cast("double").alias(out))
     return df.agg(bigint(F.count(F.lit(1))).alias(rows_as), *exprs)
 
 
@@ -103,9 +115,9 @@ def customer_key_cardinality(customers: DataFrame) -> DataFrame:
                                    "nb_people": "customer_unique_id"})
 
 
-def approx_customer_key_cardinality(customers: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_customer_key_cardinality(customers: DataFrame, lg_k: int = 14) -> DataFrame:
     return approx_cardinality(customers, {"approx_customer_ids": "customer_id",
-                                          "approx_people": "customer_unique_id"}, rsd=rsd)
+                                          "approx_people": "customer_unique_id"}, lg_k=lg_k)
 
 
 def orders_without_review(orders: DataFrame, reviews: DataFrame) -> DataFrame:
@@ -169,7 +181,7 @@ def product_null_profile(products: DataFrame) -> DataFrame:
                                    "nulls_description": "product_description_lenght"})
 
 
-def _raw_date_anomaly() -> F.Column:
+def _raw_date_anomaly() -> Column:
     return date_anomaly("order_purchase_timestamp", "order_approved_at",
                         "order_delivered_customer_date")
 
@@ -230,9 +242,9 @@ def geolocation_cardinality(geo: DataFrame) -> DataFrame:
     return cardinality(geo, {"nb_zip_prefixes": "geolocation_zip_code_prefix"})
 
 
-def approx_geolocation_cardinality(geo: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_geolocation_cardinality(geo: DataFrame, lg_k: int = 14) -> DataFrame:
     return approx_cardinality(geo, {"approx_zip_prefixes": "geolocation_zip_code_prefix",
-                                    "approx_distinct_points": F.struct(*GEO_COLUMNS)}, rsd=rsd)
+                                    "approx_distinct_points": list(GEO_COLUMNS)}, lg_k=lg_k)
 
 
 def densest_zip_prefixes(geo: DataFrame, n: int = 10) -> DataFrame:

@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.operators import reports
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
-from marketlens.plans.warehouse.jobs import build_models
-from marketlens.session import new_run_folder
+from marketlens.plans.warehouse.jobs import open_warehouse
 
 
 def _m(spark: SparkSession, base_dir: str) -> Models:
@@ -78,12 +77,15 @@ def business_reports(m: Models) -> dict[str, tuple[DataFrame, list]]:
     }
 
 
-def business_analysis_run(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """Store the models once, then run the eight business reports on them in one result.
+def business_analysis_run(spark: SparkSession, base_dir: str,
+                          warehouse_root: str | None = None) -> DataFrame:
+    """The eight business reports in one result: ``section, position, payload``.
 
-    Output: ``section, position, payload`` with one JSON row per report row,
-    ``position`` numbering each report's rows in its own order.
+    With ``warehouse_root`` the reports read the published marts there;
+    otherwise the marts are planned from the raw inputs of ``base_dir`` inside
+    the same query, where Spark computes each shared aggregate once and reuses
+    its shuffle output for every report that needs it. ``position`` numbers
+    each report's rows in its own order; ``payload`` is the row as JSON.
     """
-    stored = Models.from_tables(build_models(spark, _m(spark, base_dir),
-                                             out_root or new_run_folder(spark, "analysis")))
-    return sections(business_reports(stored))
+    m = open_warehouse(spark, warehouse_root) if warehouse_root else _m(spark, base_dir)
+    return sections(business_reports(m))

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlens.operators.quality import has_errors, quality_report
-from marketlens.plans.models import ALL_MODELS, MART_MODELS, STAGING_MODELS, Models
+from marketlens.plans.concurrency import run_all
+from marketlens.plans.models import ALL_MODELS, Models
 from marketlens.session import new_run_folder
 from marketlens.sources import warehouse as wh
 from marketlens.sources.raw import check_columns, read_raw, read_raw_csv, row_count_frame, table_path
@@ -109,7 +110,7 @@ def load_raw_sources(spark: SparkSession, base_dir: str, out_root: str | None =
     the number of records stored.
     """
     root = out_root or new_run_folder(spark, "raw")
-    stored: dict[str, DataFrame] = {}
+    readers: dict[str, DataFrame] = {}
     for name in RAW_TABLES:
         if fmt == "parquet":
             found = spark.read.parquet(table_path(base_dir, name)).columns
@@ -121,10 +122,14 @@ def load_raw_sources(spark: SparkSession, base_dir: str, out_root: str | None =
             df = read_raw_csv(spark, table_path(base_dir, name, "csv"), name)
         else:
             raise ValueError(f"unsupported format {fmt}")
-        check_columns(df, name)
+        readers[name] = check_columns(df, name)
+
+    def store(name: str) -> DataFrame:
         path = wh.model_path(root, name)
-        wh.write_table(df, path)
-        stored[name] = spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+        wh.write_table(readers[name], path)
+        return spark.read.schema(RAW_SCHEMAS[name]).parquet(path)
+
+    stored = run_all({name: (lambda n=name: store(n)) for name in RAW_TABLES})
     return row_count_frame(stored)
 
 
@@ -132,43 +137,47 @@ def load_raw_sources(spark: SparkSession, base_dir: str, out_root: str | None =
 
 
 def build_models(spark: SparkSession, models: Models, root: str) -> dict[str, DataFrame]:
-    """Store the eight staging models, then the five marts built from the stored staging.
+    """Write all thirteen models under ``root`` side by side and return them read from storage.
 
-    Storing staging first cuts the lineage: the marts and the checks read
-    stored Parquet, and a lost executor only costs the tasks of the current
-    model.
+    Each model is planned from the raw inputs, which are already durable, so
+    no model waits for another; the stored copies then serve the checks and
+    every later reader without recomputation.
     """
-    staged = {name: wh.write_model(spark, name, models.get(name), root) for name in STAGING_MODELS}
-    on_stored = Models.from_tables(staged)
-    marts = {name: wh.write_model(spark, name, on_stored.get(name), root) for name in MART_MODELS}
-    return {**staged, **marts}
+    return store_models(spark, models.all(), root)
+
+
+def store_models(spark: SparkSession, models: dict[str, DataFrame], root: str) -> dict[str, DataFrame]:
+    """Write independent models side by side; each comes back read from storage."""
+    return run_all({name: (lambda n=name, df=df: wh.write_model(spark, n, df, root))
+                    for name, df in models.items()})
 
 
 def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Build, check and publish the thirteen models.
 
-    The models are first stored in a candidate folder and the fifty checks run
-    on them there. If an error-severity check fails nothing is published and the
-    result is empty. Otherwise every model is written to ``<out_root>/<model>``
-    (replacing any earlier version whole), registered as a view under its name,
-    and one row per model gives its row count.
+    All models are written once, side by side, into a new version folder of
+    ``out_root`` and the fifty checks run on the stored tables. If an
+    error-severity check fails nothing is published and the result is empty.
+    Otherwise the version is marked published (readers of ``out_root`` switch
+    to it whole), each model is registered as a view under its name, and one
+    row per model gives its row count.
     """
     root = out_root or new_run_folder(spark, "warehouse")
-    candidate_root = new_run_folder(spark, "warehouse_candidates")
-    candidates = build_models(spark, _models(spark, base_dir), candidate_root)
-    report = quality_report(candidates)
-    if has_errors(report):
+    version = wh.new_version()
+    built = build_models(spark, _models(spark, base_dir), wh.version_root(root, version))
+    if has_errors(quality_report(built)):
         return spark.createDataFrame([], MODEL_COUNTS_SCHEMA)
-    published = {name: wh.write_model(spark, name, candidates[name], root) for name in ALL_MODELS}
-    wh.publish_views(published)
-    counts = row_count_frame(published)
+    wh.mark_published(spark, root, version)
+    wh.publish_views(built)
+    counts = row_count_frame(built)
     return counts.select(F.col("table_name").alias("model"), "nb_rows")
 
 
-def open_warehouse(spark: SparkSession, root: str) -> Models:
-    """The published models under ``root``, as ``Models`` for the reports."""
-    tables = {name: spark.read.parquet(wh.model_path(root, name)).drop(wh.PARTITION_COLUMN)
-              for name in ALL_MODELS}
+def open_warehouse(spark: SparkSession, root: str, register_views: bool = False) -> Models:
+    """The newest published models under ``root``, as ``Models`` for the reports."""
+    tables = wh.open_published(spark, root, list(ALL_MODELS))
+    if register_views:
+        wh.publish_views(tables)
     return Models.from_tables(tables)
 
 

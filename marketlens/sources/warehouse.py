@@ -1,17 +1,26 @@
 """Persisting and publishing models.
 
 Models are stored as Parquet, one folder per model; the two facts are
-partitioned by purchase month so period filters prune whole folders. Writes use
-``mode("overwrite")``, so a rerun after a stop replaces a table whole. Stored
-models are registered as temporary views for ad hoc SQL.
+partitioned by purchase month so period filters prune whole folders.
+
+A warehouse folder holds versions: every build writes all its models below
+``versions/<version>/`` and, once they pass their checks, appends one row to
+``published``. Readers open the newest published version. Publishing is thus a
+single small append made after every table is complete, so a build that stops
+half way leaves the previous version in service, and a rerun publishes a whole
+new set of tables without copying any of them. Old versions are left in place
+for the owner of the folder to remove.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 PARTITION_COLUMN = "purchase_month"
 
@@ -27,13 +36,17 @@ def write_table(df: DataFrame, path: str, partition_ts: str | None = None) -> No
     """Write ``df`` as Parquet at ``path``, replacing what was there.
 
     With ``partition_ts`` the rows are stored by ``purchase_month``
-    (``yyyy-MM`` of that timestamp). Rows are sorted by month inside each task
-    first, so every task streams one month's file at a time instead of holding
-    one open writer per month.
+    (``yyyy-MM`` of that timestamp) and first go through a ``rebalance`` on
+    it: adaptive execution gives each task one month, splitting a busy month
+    over several tasks and merging quiet ones, so every task writes a few
+    well-sized files instead of one small file per month. Unpartitioned models
+    are written as their last stage left them (scan splits or adaptively
+    coalesced shuffle partitions), which avoids a shuffle only for file sizes.
     """
     writer_df = df
     if partition_ts:
         writer_df = (df.withColumn(PARTITION_COLUMN, F.date_format(F.col(partition_ts), "yyyy-MM"))
+                     .hint("rebalance", F.col(PARTITION_COLUMN))
                      .sortWithinPartitions(PARTITION_COLUMN))
     w = writer_df.write.mode("overwrite")
     if partition_ts:
@@ -63,3 +76,38 @@ def publish_views(models: Mapping[str, DataFrame]) -> None:
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """Run an analyst's SQL on the published views; ``args`` fills named ``:markers``."""
     return spark.sql(text, args=dict(args) if args else None)
+
+
+PUBLISHED_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
+                                 T.StructField("published_at", T.TimestampNTZType())])
+
+
+def new_version() -> str:
+    """A version name that sorts by creation time and never repeats."""
+    return f"{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def version_root(warehouse_root: str, version: str) -> str:
+    return f"{warehouse_root.rstrip('/')}/versions/{version}"
+
+
+def mark_published(spark: SparkSession, warehouse_root: str, version: str) -> None:
+    """Append the version to the folder's publish record; readers switch to it at once."""
+    row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+    spark.createDataFrame(row, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
+        f"{warehouse_root.rstrip('/')}/published")
+
+
+def current_version(spark: SparkSession, warehouse_root: str) -> str:
+    """The newest published version of a warehouse folder (a one-row read)."""
+    record = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{warehouse_root.rstrip('/')}/published")
+    latest = record.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
+    if not latest:
+        raise FileNotFoundError(f"no published version under {warehouse_root}")
+    return latest[0]["version"]
+
+
+def open_published(spark: SparkSession, warehouse_root: str, names: list[str]) -> dict[str, DataFrame]:
+    """The models of the newest published version, partition column dropped."""
+    root = version_root(warehouse_root, current_version(spark, warehouse_root))
+    return {name: spark.read.parquet(model_path(root, name)).drop(PARTITION_COLUMN) for name in names}
