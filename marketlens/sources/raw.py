@@ -12,6 +12,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from marketlens.sources.schemas import MULTILINE_TABLES, RAW_SCHEMAS, RAW_TABLES
 
@@ -29,24 +30,45 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
     """Read one raw CSV input with a header line, typed by the declared schema.
 
-    ``enforceSchema=False`` makes Spark compare the header with the declared
-    column names; ``FAILFAST`` raises on the first malformed record. A UTF-8
-    byte order mark and CRLF line ends are handled by the reader. Reviews are
-    parsed in multi-line mode so a quoted line break stays inside its record;
-    that mode cannot split a file, so it is kept to that one input.
+    ``FAILFAST`` raises on the first record that does not fit the declared
+    types. A UTF-8 byte order mark and CRLF line ends are handled by the
+    reader, and the header is compared with the declared column names.
+
+    Reviews are parsed in multi-line mode so a quoted line break stays inside
+    its record; that mode cannot split a file, so it is kept to that input.
+    The CSV parser would turn a CRLF inside a quoted text into LF when the file
+    itself ends lines with CRLF, so multi-line inputs are read with LF as the
+    record separator: quoted text keeps its bytes, and the CR that a CRLF file
+    leaves at the end of each record's last field is removed from that field
+    before it is cast to its declared type.
     """
-    reader = (spark.read.schema(RAW_SCHEMAS[name])
-              .option("header", True)
-              .option("enforceSchema", False)
+    schema = RAW_SCHEMAS[name]
+    reader = (spark.read.option("header", True)
               .option("mode", "FAILFAST")
               .option("encoding", "UTF-8")
               .option("quote", '"')
               .option("escape", '"')
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
               .option("nullValue", ""))
-    if name in MULTILINE_TABLES:
-        reader = reader.option("multiLine", True)
-    return reader.csv(path)
+    if name not in MULTILINE_TABLES:
+        return reader.schema(schema).option("enforceSchema", False).csv(path)
+    check_csv_header(spark, path, name)
+    last = schema.fields[-1]
+    as_text = T.StructType(schema.fields[:-1] + [T.StructField(last.name, T.StringType(), True)])
+    df = (reader.schema(as_text).option("enforceSchema", True).option("multiLine", True)
+          .option("lineSep", "\n").csv(path))
+    cleaned = F.regexp_replace(F.col(last.name), "\r$", "")
+    return df.withColumn(last.name, F.when(cleaned == "", F.lit(None)).otherwise(cleaned)
+                         .cast(last.dataType))
+
+
+def check_csv_header(spark: SparkSession, path: str, name: str) -> None:
+    """Fail when the first line of a CSV input is not the declared column names."""
+    first = spark.read.text(path).first()
+    found = (first[0] if first else "").lstrip("\ufeff").rstrip("\r").split(",")
+    expected = [f.name for f in RAW_SCHEMAS[name].fields]
+    if found != expected:
+        raise ValueError(f"{name}: header {found} differs from declared {expected}")
 
 
 def check_columns(df: DataFrame, name: str) -> DataFrame:
