@@ -20,6 +20,7 @@ from marketlens.functions.expressions import (
     as_date, bigint, count_where, is_delivered, is_live, mean_of, month_start, pct,
     purchase_period, round2, to_double)
 from marketlens.operators import reports
+from marketlens.sources.warehouse import PARTITION_COLUMN
 
 
 @dataclass(frozen=True)
@@ -38,16 +39,25 @@ class PageFilter:
     def period(self, ts: str = "order_purchased_at") -> Column:
         return purchase_period(ts, self.start, self.end)
 
+    def months(self, month_column: str = PARTITION_COLUMN) -> Column:
+        """The period on a ``yyyy-MM`` month column, for pruning month partitions."""
+        c = F.col(month_column)
+        return (c >= F.lit(f"{self.start:%Y-%m}")) & (c <= F.lit(f"{self.end:%Y-%m}"))
+
 
 def filter_orders(fct_orders: DataFrame, stg_customers: DataFrame,
                   flt: PageFilter = PageFilter()) -> DataFrame:
     """Order facts purchased in the period and, with states, placed from one of them.
 
-    The period is a plain range on the purchase time, pushed into the scan.
-    The state test is a left semi join with the matching customer rows, so an
-    order is never duplicated and its columns stay as they are.
+    The period is a plain range on the purchase time, pushed into the scan;
+    on a stored fact that carries its ``purchase_month`` partition column the
+    same period also prunes month folders. The state test is a left semi join
+    with the matching customer rows, so an order is never duplicated and its
+    columns stay as they are.
     """
     out = fct_orders.where(flt.period())
+    if PARTITION_COLUMN in fct_orders.columns:
+        out = out.where(flt.months())
     if flt.states:
         chosen = stg_customers.where(F.col("customer_state").isin(*flt.states)).select("customer_id")
         out = out.join(chosen, "customer_id", "left_semi")

@@ -108,6 +108,10 @@ def current_version(spark: SparkSession, warehouse_root: str) -> str:
 
 
 def open_published(spark: SparkSession, warehouse_root: str, names: list[str]) -> dict[str, DataFrame]:
-    """The models of the newest published version, partition column dropped."""
+    """The models of the newest published version.
+
+    The facts keep their ``purchase_month`` partition column (last), so a
+    period filter can also restrict it and Spark skips whole month folders.
+    """
     root = version_root(warehouse_root, current_version(spark, warehouse_root))
-    return {name: spark.read.parquet(model_path(root, name)).drop(PARTITION_COLUMN) for name in names}
+    return {name: spark.read.parquet(model_path(root, name)) for name in names}
