@@ -9,7 +9,7 @@ top-k followed by a merge, never a full sort; every top-k breaks ties on its key
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import (
@@ -168,3 +168,21 @@ def top_sellers(stg_sellers: DataFrame, stg_items: DataFrame, stg_orders: DataFr
                           round2(pct("_late", "_delivered")).alias("late_pct"))
             .orderBy(F.desc_nulls_last("total_revenue"), F.asc_nulls_last("seller_id"))
             .limit(n))
+
+
+def payment_mix(stg_payments: DataFrame) -> DataFrame:
+    """Per payment type (NULL is a group): payments, value, share of all value, mean instalments.
+
+    The share is taken over the aggregated rows, one per payment type, so the
+    whole-frame window sees a handful of rows.
+    """
+    agg = stg_payments.groupBy("payment_type").agg(
+        bigint(F.count(F.lit(1))).alias("nb_payments"),
+        F.sum("payment_value").alias("_value"),
+        F.avg("payment_installments").alias("_inst"))
+    total = F.sum("_value").over(Window.partitionBy())
+    return (agg.select("payment_type", "nb_payments",
+                       F.col("_value").cast("double").alias("total_value"),
+                       F.round(pct("_value", total), 6).alias("value_pct"),
+                       round2("_inst").alias("avg_installments"))
+            .orderBy(F.desc_nulls_last("total_value"), F.asc_nulls_last("payment_type")))

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import reports
+from marketlens.operators import logistics, reports
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
 from marketlens.plans.warehouse.jobs import open_warehouse
@@ -89,3 +89,21 @@ def business_analysis_run(spark: SparkSession, base_dir: str,
     """
     m = open_warehouse(spark, warehouse_root) if warehouse_root else _m(spark, base_dir)
     return sections(business_reports(m))
+
+
+def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments, value, value share and mean instalments per payment type."""
+    return reports.payment_mix(_m(spark, base_dir).stg_payments)
+
+
+def delivery_time_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered orders, mean delivery days and late rate per customer state at order time."""
+    m = _m(spark, base_dir)
+    return logistics.delivery_time_by_state(m.fct_orders, m.stg_customers)
+
+
+def delivery_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivered items by seller-to-customer distance band, with delivery days and late rate."""
+    m = _m(spark, base_dir)
+    return logistics.delivery_by_distance(m.fct_order_items, m.fct_orders, m.stg_sellers,
+                                          m.stg_customers, m.stg_geolocation)
