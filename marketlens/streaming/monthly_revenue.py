@@ -1,143 +1,138 @@
 """Monthly live-order revenue kept current while orders and payments stream in.
 
-Orders and payments arrive as two streams, in any relative order: a payment can
-come before its order, and orders can be weeks late. Dropping late rows with a
-watermark would lose revenue, and a stream-stream join without one keeps every
-row in state stores forever. Instead each micro-batch is folded into stored
-tables with the incremental join rule
-
-    delta(orders x payments) = new_orders x all_payments + old_orders x new_payments
-
-using three Parquet stores below ``state_root``:
-
-* ``orders/batch_id=N``: orders first seen in batch N (order id, month, live flag);
-* ``payments/batch_id=N``: payments read in batch N;
-* ``deltas/batch_id=N``: the batch's change per month (orders, revenue);
-
-and ``monthly``, the current result (the sum of all deltas). Every write of
-batch N replaces that batch's own folder, and reads of earlier state only look
-at folders below N, so a batch that is retried after a failure (same id, same
-rows) is neither lost nor counted twice. Restarting from the checkpoint resumes
-after the last committed batch.
+Orders and payments arrive as two streams in any relative order: a payment can
+come before its order, and orders can be weeks late. A watermark would drop
+late rows, and a stream-stream join without one would have to keep both sides
+and re-join them, so the stream is folded per order instead:
+
+1. Both streams become one stream of events keyed by ``order_id``.
+2. ``applyInPandasWithState`` keeps, per order, a small state in Spark's state
+   store: the purchase month, whether the order is live, whether the order row
+   has been seen, and the payments received so far (in cents). For every order
+   touched by a micro-batch it emits the change of that order's contribution to
+   its month: +1 order and its payments when a live order arrives, +value when
+   a payment of a known live order arrives, nothing while a payment waits for
+   its order. A batch therefore costs work in proportion to its own rows, not
+   to the history.
+3. A ``foreachBatch`` sink adds the batch's changes, summed per month, to the
+   previous monthly table and writes the result as a new version
+   ``monthly/batch_id=N``; the current result is the newest version.
+
+Spark commits the state and the source offsets together with the batch. A
+batch that is retried (same id, same rows, same starting state) rewrites only
+its own version folder, so no row is lost or counted twice, and a restart from
+the checkpoint resumes after the last committed batch. On a cluster, use the
+RocksDB state store provider so the per-order state lives on local disk.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import is_live, month_start
 from marketlens.sources.schemas import RAW_SCHEMAS
 
-ORDER_STATE = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("month", T.DateType()),
-    T.StructField("live", T.BooleanType()), T.StructField("batch_id", T.LongType())])
-PAYMENT_STATE = T.StructType([
-    T.StructField("order_id", T.StringType()), T.StructField("payment_value", T.DecimalType(12, 2)),
-    T.StructField("batch_id", T.LongType())])
-DELTA_STATE = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("d_orders", T.LongType()),
-    T.StructField("d_revenue", T.DecimalType(22, 2)), T.StructField("batch_id", T.LongType())])
+ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-EVENT_SCHEMA = "kind string, order_id string, month date, live boolean, payment_value decimal(12,2)"
+STATE_SCHEMA = "month date, live boolean, has_order boolean, cents long"
+CHANGE_SCHEMA = "month date, d_orders long, d_cents long"
+MONTHLY_SCHEMA = T.StructType([
+    T.StructField("month", T.DateType()), T.StructField("nb_orders", T.LongType()),
+    T.StructField("cents", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
 def order_events(orders: DataFrame) -> DataFrame:
     """Raw order rows as events: the month of purchase and whether the order is live."""
-    return orders.select(F.lit("o").alias("kind"), "order_id",
+    return orders.select("order_id", F.lit(True).alias("is_order"),
                          month_start("order_purchase_timestamp").alias("month"),
                          F.coalesce(is_live(), F.lit(False)).alias("live"),
-                         F.lit(None).cast("decimal(12,2)").alias("payment_value"))
+                         F.lit(0).cast("long").alias("cents"))
 
 
 def payment_events(payments: DataFrame) -> DataFrame:
-    return payments.select(F.lit("p").alias("kind"), "order_id",
+    """Raw payment rows as events carrying their value in cents (exact)."""
+    return payments.select("order_id", F.lit(False).alias("is_order"),
                            F.lit(None).cast("date").alias("month"),
-                           F.lit(None).cast("boolean").alias("live"), "payment_value")
+                           F.lit(None).cast("boolean").alias("live"),
+                           F.coalesce((F.col("payment_value") * 100).cast("long"), F.lit(0).cast("long"))
+                           .alias("cents"))
+
+
+def fold_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Fold one order's new events into its state and emit the change of its contribution.
+
+    The first order row of an id fixes its month and live flag; payments add
+    up whether they come before or after it. The order counts in its month
+    once its row has been seen and it is live.
+    """
+    month, live, has_order, cents = state.get if state.exists else (None, False, False, 0)
+    before = (1, cents) if has_order and live else (0, 0)
+    for events in batches:
+        cents += int(events.loc[~events["is_order"], "cents"].sum())
+        orders = events[events["is_order"]]
+        if not has_order and len(orders):
+            first = orders.iloc[0]
+            month, live, has_order = first["month"], bool(first["live"]), True
+    after = (1, cents) if has_order and live else (0, 0)
+    state.update((month, live, has_order, cents))
+    if after != before:
+        yield pd.DataFrame({"month": [month], "d_orders": [after[0] - before[0]],
+                            "d_cents": [after[1] - before[1]]})
 
 
 @dataclass
-class MonthlyRevenueState:
-    """The stores of one monthly revenue stream below ``state_root``."""
+class MonthlyRevenueTable:
+    """The versioned monthly result below ``root``: ``monthly/batch_id=N``."""
 
     spark: SparkSession
-    state_root: str
-
-    def path(self, name: str) -> str:
-        return f"{self.state_root.rstrip('/')}/{name}"
+    root: str
 
     @property
-    def checkpoint(self) -> str:
-        return self.path("checkpoint")
+    def path(self) -> str:
+        return f"{self.root.rstrip('/')}/monthly"
 
     def initialise(self) -> None:
-        """Create the empty stores (a no-op when they already exist)."""
-        for name, schema in (("orders", ORDER_STATE), ("payments", PAYMENT_STATE),
-                             ("deltas", DELTA_STATE)):
-            empty = self.spark.createDataFrame([], schema).drop("batch_id")
-            empty.write.mode("ignore").parquet(f"{self.path(name)}/batch_id=-1")
-
-    def read(self, name: str, schema: T.StructType, before: int | None = None,
-             upto: int | None = None) -> DataFrame:
-        df = self.spark.read.schema(schema).parquet(self.path(name))
+        empty = self.spark.createDataFrame([], MONTHLY_SCHEMA).drop("batch_id")
+        empty.write.mode("ignore").parquet(f"{self.path}/batch_id=-1")
+
+    def _versions(self) -> DataFrame:
+        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path)
+
+    def _version(self, before: int | None = None) -> DataFrame:
+        v = self._versions()
         if before is not None:
-            df = df.where(F.col("batch_id") < before)
-        if upto is not None:
-            df = df.where(F.col("batch_id") <= upto)
-        return df
-
-    def monthly(self) -> DataFrame:
-        """The current result: ``month, nb_orders, revenue`` of live orders, by month."""
-        return self.spark.read.parquet(self.path("monthly")).select(
-            "month", "nb_orders", "revenue").orderBy("month")
-
-    def fold_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Fold one micro-batch of order and payment events into the stores."""
-        batch = batch.persist()
-        try:
-            self._fold(batch, batch_id)
-        finally:
-            batch.unpersist()
-
-    def _fold(self, batch: DataFrame, batch_id: int) -> None:
-        old_orders = self.read("orders", ORDER_STATE, before=batch_id).select("order_id", "month", "live")
-        old_payments = self.read("payments", PAYMENT_STATE, before=batch_id).select(
-            "order_id", "payment_value")
-        new_orders = (batch.where(F.col("kind") == "o").select("order_id", "month", "live")
-                      .dropDuplicates(["order_id"]))
-        fresh_orders = new_orders.join(old_orders.select("order_id"), "order_id", "left_anti")
-        new_payments = batch.where(F.col("kind") == "p").select("order_id", "payment_value")
-
-        fresh_orders.write.mode("overwrite").parquet(f"{self.path('orders')}/batch_id={batch_id}")
-        new_payments.write.mode("overwrite").parquet(f"{self.path('payments')}/batch_id={batch_id}")
-        fresh = self.spark.read.parquet(f"{self.path('orders')}/batch_id={batch_id}")
-        fresh_live = fresh.where("live")
-        known_live = old_orders.where("live").unionByName(fresh_live)
-        paid_new = new_payments.join(known_live, "order_id", "inner").select("month", "payment_value")
-        paid_old = old_payments.join(fresh_live, "order_id", "inner").select("month", "payment_value")
-        revenue = paid_new.unionByName(paid_old).groupBy("month").agg(
-            F.sum("payment_value").cast("decimal(22,2)").alias("d_revenue"))
-        orders = fresh_live.groupBy("month").agg(F.count(F.lit(1)).cast("bigint").alias("d_orders"))
-        delta = orders.join(revenue, "month", "full").select(
-            "month", F.coalesce("d_orders", F.lit(0).cast("bigint")).alias("d_orders"),
-            F.coalesce("d_revenue", F.lit(0).cast("decimal(22,2)")).alias("d_revenue"))
-        delta.write.mode("overwrite").parquet(f"{self.path('deltas')}/batch_id={batch_id}")
-
-        monthly = (self.read("deltas", DELTA_STATE, upto=batch_id).groupBy("month")
-                   .agg(F.sum("d_orders").cast("bigint").alias("nb_orders"),
-                        F.sum("d_revenue").cast("double").alias("revenue"))
-                   .where(F.col("nb_orders") > 0))
-        monthly.coalesce(1).write.mode("overwrite").parquet(self.path("monthly"))
+            v = v.where(F.col("batch_id") < before)
+        newest = v.agg(F.max("batch_id")).collect()[0][0]
+        return self._versions().where(F.col("batch_id") == newest).drop("batch_id")
+
+    def add_changes(self, changes: DataFrame, batch_id: int) -> None:
+        """Write version ``batch_id`` = the version before it plus this batch's changes."""
+        per_month = changes.groupBy("month").agg(F.sum("d_orders").alias("nb_orders"),
+                                                 F.sum("d_cents").alias("cents"))
+        merged = (self._version(before=batch_id).unionByName(per_month)
+                  .groupBy("month").agg(F.sum("nb_orders").cast("long").alias("nb_orders"),
+                                        F.sum("cents").cast("long").alias("cents")))
+        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+
+    def current(self) -> DataFrame:
+        """``month, nb_orders, revenue`` of live orders, by month, as of the newest version."""
+        return (self._version().where(F.col("nb_orders") > 0)
+                .select("month", "nb_orders", (F.col("cents") / F.lit(100.0)).alias("revenue"))
+                .orderBy("month"))
 
 
 def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame, state_root: str,
-                          available_now: bool = False,
-                          processing_time: str | None = None) -> tuple[StreamingQuery, MonthlyRevenueState]:
-    """Start the stream; returns the query and the state whose ``monthly()`` is the result.
+                          available_now: bool = False, processing_time: str | None = None,
+                          rocksdb_state: bool = False) -> tuple[StreamingQuery, MonthlyRevenueTable]:
+    """Start the stream; returns the query and the table whose ``current()`` is the result.
 
     ``orders_stream`` and ``payments_stream`` are streaming frames with the raw
     ``shop_orders`` and ``order_payments`` columns. ``available_now`` processes
@@ -145,16 +140,21 @@ def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame,
     ``"1 minute"``) sets the trigger interval.
     """
     spark = orders_stream.sparkSession
-    state = MonthlyRevenueState(spark, state_root)
-    state.initialise()
+    if rocksdb_state:
+        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
+    table = MonthlyRevenueTable(spark, state_root)
+    table.initialise()
     events = order_events(orders_stream).unionByName(payment_events(payments_stream))
-    writer = events.writeStream.foreachBatch(state.fold_batch).option("checkpointLocation",
-                                                                      state.checkpoint)
+    changes = events.groupBy("order_id").applyInPandasWithState(
+        fold_order, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    writer = (changes.writeStream.outputMode("append")
+              .foreachBatch(lambda df, batch_id: table.add_changes(df, batch_id))
+              .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint"))
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(), state
+    return writer.start(), table
 
 
 def read_streams(spark: SparkSession, orders_path: str, payments_path: str,
@@ -172,8 +172,8 @@ def run_monthly_revenue(spark: SparkSession, orders_path: str, payments_path: st
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Process every file now present under the two paths and return the monthly result."""
     orders, payments = read_streams(spark, orders_path, payments_path, max_files_per_trigger)
-    query, state = start_monthly_revenue(orders, payments, state_root, available_now=True)
+    query, table = start_monthly_revenue(orders, payments, state_root, available_now=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    return state.monthly()
+    return table.current()

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
@@ -13,8 +14,7 @@ from marketlens.operators import reports
 from marketlens.plans.models import Models
 from marketlens.plans.streaming import jobs as streaming_jobs
 from marketlens.streaming.freshness import freshness_check
-from marketlens.streaming.monthly_revenue import (
-    MonthlyRevenueState, order_events, payment_events, run_monthly_revenue)
+from marketlens.streaming.monthly_revenue import MonthlyRevenueTable, fold_order, run_monthly_revenue
 from marketlens.sources.raw import RawTables
 
 SNAPSHOT = "sf0.001"
@@ -74,16 +74,57 @@ def test_out_of_order_batches_and_restart(spark, scratch_dir):
     assert as_rows(resumed) == expected_monthly(spark)
 
 
+class FakeState:
+    """Stands in for Spark's per-key state in a direct call of the fold function."""
+
+    def __init__(self, value=None):
+        self.value = value
+
+    @property
+    def exists(self):
+        return self.value is not None
+
+    @property
+    def get(self):
+        return self.value
+
+    def update(self, value):
+        self.value = value
+
+
+def events(*rows):
+    return pd.DataFrame(rows, columns=["order_id", "is_order", "month", "live", "cents"])
+
+
+def test_fold_order_handles_payments_before_orders():
+    may = dt.date(2018, 5, 1)
+    state = FakeState()
+    assert list(fold_order(("o1",), iter([events(("o1", False, None, None, 500))]), state)) == []
+    out = list(fold_order(("o1",), iter([events(("o1", True, may, True, 0), ("o1", False, None, None, 250))]),
+                          state))
+    assert [tuple(r) for r in out[0].itertuples(index=False)] == [(may, 1, 750)]
+    # a repeated order row changes nothing; a later payment adds its value only
+    out = list(fold_order(("o1",), iter([events(("o1", True, may, True, 0), ("o1", False, None, None, 100))]),
+                          state))
+    assert [tuple(r) for r in out[0].itertuples(index=False)] == [(may, 0, 100)]
+    assert state.value == (may, True, True, 850)
+
+
+def test_fold_order_ignores_dead_orders():
+    state = FakeState()
+    batch = events(("o2", True, dt.date(2018, 5, 1), False, 0), ("o2", False, None, None, 900))
+    assert list(fold_order(("o2",), iter([batch]), state)) == []
+
+
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
-    raw = RawTables(spark, data_dir(SNAPSHOT))
-    state = MonthlyRevenueState(spark, f"{scratch_dir}/state")
-    state.initialise()
-    orders = order_events(raw.shop_orders)
-    pays = payment_events(raw.order_payments)
-    state.fold_batch(pays, 0)
-    state.fold_batch(orders, 1)
-    state.fold_batch(orders, 1)
-    assert as_rows(state.monthly()) == expected_monthly(spark)
+    table = MonthlyRevenueTable(spark, scratch_dir)
+    table.initialise()
+    may = dt.date(2018, 5, 1)
+    changes = spark.createDataFrame([(may, 1, 1000), (may, 0, 250)], "month date, d_orders long, d_cents long")
+    table.add_changes(changes, 0)
+    table.add_changes(changes, 1)
+    table.add_changes(changes, 1)
+    assert [tuple(r) for r in table.current().collect()] == [(may, 2, 25.0)]
 
 
 @pytest.mark.parametrize("as_of,statuses", [
