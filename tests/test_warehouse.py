@@ -64,3 +64,12 @@ def test_invariants_between_models(spark):
                     (m.fct_orders, "total_items_price"), (m.fct_order_items, "price")):
         assert df.agg(F.sum(col)).collect()[0][0] == item_revenue
     assert m.dim_customers.agg(F.sum("nb_orders")).collect()[0][0] == n_orders
+
+
+def test_reports_on_published_warehouse_match_lazy_models(spark, scratch_dir):
+    from marketlens.plans.reports import jobs as report_jobs
+    out = f"{scratch_dir}/wh"
+    warehouse.build_warehouse(spark, data_dir("sf0.01"), out)
+    lazy = report_jobs.business_analysis_run(spark, data_dir("sf0.01")).collect()
+    stored = report_jobs.business_analysis_run(spark, data_dir("sf0.01"), warehouse_root=out).collect()
+    assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored))
