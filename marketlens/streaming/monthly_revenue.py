@@ -2,90 +2,73 @@
 
 Orders and payments arrive as two streams in any relative order: a payment can
 come before its order, and orders can be weeks late. A watermark would drop
-late rows, and a stream-stream join without one would have to keep both sides
-and re-join them, so the stream is folded per order instead:
-
-1. Both streams become one stream of events keyed by ``order_id``.
-2. ``applyInPandasWithState`` keeps, per order, a small state in Spark's state
-   store: the purchase month, whether the order is live, whether the order row
-   has been seen, and the payments received so far (in cents). For every order
-   touched by a micro-batch it emits the change of that order's contribution to
-   its month: +1 order and its payments when a live order arrives, +value when
-   a payment of a known live order arrives, nothing while a payment waits for
-   its order. A batch therefore costs work in proportion to its own rows, not
-   to the history.
-3. A ``foreachBatch`` sink adds the batch's changes, summed per month, to the
-   previous monthly table and writes the result as a new version
-   ``monthly/batch_id=N``; the current result is the newest version.
+late rows, so none is used; both stateful steps below keep their state in
+Spark's state store, keyed by ``order_id``, and look up only the keys of each
+micro-batch, so a batch costs work in proportion to its own rows:
+
+1. An inner stream-stream join of live orders with payments emits every
+   (order, payment) pair exactly once, in the batch where the later of the two
+   arrives; each pair adds the payment's value to the order's month.
+2. ``dropDuplicates`` on live order ids emits each order once; it adds one
+   order to its month.
+
+Both change streams are unioned and a ``foreachBatch`` sink adds the batch's
+changes, summed per month, to the previous monthly table, writing the result
+as a new version ``monthly/batch_id=N``; the current result is the newest
+version. Payment rows count as often as they occur and order rows as often as
+they occur in the revenue, exactly like the batch report over the order fact.
 
 Spark commits the state and the source offsets together with the batch. A
 batch that is retried (same id, same rows, same starting state) rewrites only
 its own version folder, so no row is lost or counted twice, and a restart from
 the checkpoint resumes after the last committed batch. On a cluster, use the
-RocksDB state store provider so the per-order state lives on local disk.
+RocksDB state store provider (``rocksdb_state=True``) so the join and
+deduplication state lives on local disk rather than executor memory.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from marketlens.functions.expressions import is_live, month_start
 from marketlens.sources.schemas import RAW_SCHEMAS
 
 ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-STATE_SCHEMA = "month date, live boolean, has_order boolean, cents long"
-CHANGE_SCHEMA = "month date, d_orders long, d_cents long"
 MONTHLY_SCHEMA = T.StructType([
     T.StructField("month", T.DateType()), T.StructField("nb_orders", T.LongType()),
     T.StructField("cents", T.LongType()), T.StructField("batch_id", T.LongType())])
 
 
-def order_events(orders: DataFrame) -> DataFrame:
-    """Raw order rows as events: the month of purchase and whether the order is live."""
-    return orders.select("order_id", F.lit(True).alias("is_order"),
-                         month_start("order_purchase_timestamp").alias("month"),
-                         F.coalesce(is_live(), F.lit(False)).alias("live"),
-                         F.lit(0).cast("long").alias("cents"))
+def live_orders(orders: DataFrame) -> DataFrame:
+    """Live raw order rows as ``order_id, month`` (the month of purchase)."""
+    return (orders.where(F.coalesce(is_live(), F.lit(False)))
+            .select("order_id", month_start("order_purchase_timestamp").alias("month")))
 
 
-def payment_events(payments: DataFrame) -> DataFrame:
-    """Raw payment rows as events carrying their value in cents (exact)."""
-    return payments.select("order_id", F.lit(False).alias("is_order"),
-                           F.lit(None).cast("date").alias("month"),
-                           F.lit(None).cast("boolean").alias("live"),
-                           F.coalesce((F.col("payment_value") * 100).cast("long"), F.lit(0).cast("long"))
-                           .alias("cents"))
+def payment_cents(payments: DataFrame) -> DataFrame:
+    """Raw payment rows as ``order_id, cents`` (the exact value in cents)."""
+    return payments.select("order_id", F.coalesce((F.col("payment_value") * 100).cast("long"),
+                                                  F.lit(0).cast("long")).alias("cents"))
 
 
-def fold_order(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Fold one order's new events into its state and emit the change of its contribution.
+def monthly_changes(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per-month changes ``month, d_orders, d_cents`` produced by new order and payment rows.
 
-    The first order row of an id fixes its month and live flag; payments add
-    up whether they come before or after it. The order counts in its month
-    once its row has been seen and it is live.
+    Works on streaming and static frames alike; on streams each output row is
+    produced once, in the batch where it becomes known.
     """
-    month, live, has_order, cents = state.get if state.exists else (None, False, False, 0)
-    before = (1, cents) if has_order and live else (0, 0)
-    for events in batches:
-        cents += int(events.loc[~events["is_order"], "cents"].sum())
-        orders = events[events["is_order"]]
-        if not has_order and len(orders):
-            first = orders.iloc[0]
-            month, live, has_order = first["month"], bool(first["live"]), True
-    after = (1, cents) if has_order and live else (0, 0)
-    state.update((month, live, has_order, cents))
-    if after != before:
-        yield pd.DataFrame({"month": [month], "d_orders": [after[0] - before[0]],
-                            "d_cents": [after[1] - before[1]]})
+    live = live_orders(orders)
+    paid = live.join(payment_cents(payments), "order_id", "inner").select(
+        "month", F.lit(0).cast("long").alias("d_orders"), F.col("cents").alias("d_cents"))
+    counted = live.dropDuplicates(["order_id"]).select(
+        "month", F.lit(1).cast("long").alias("d_orders"), F.lit(0).cast("long").alias("d_cents"))
+    return paid.unionByName(counted)
 
 
 @dataclass
@@ -144,9 +127,7 @@ def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame,
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     table = MonthlyRevenueTable(spark, state_root)
     table.initialise()
-    events = order_events(orders_stream).unionByName(payment_events(payments_stream))
-    changes = events.groupBy("order_id").applyInPandasWithState(
-        fold_order, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+    changes = monthly_changes(orders_stream, payments_stream)
     writer = (changes.writeStream.outputMode("append")
               .foreachBatch(lambda df, batch_id: table.add_changes(df, batch_id))
               .option("checkpointLocation", f"{state_root.rstrip('/')}/checkpoint"))

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from decimal import Decimal
 
-import pandas as pd
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 import pytest
 
 from conftest import data_dir
@@ -14,7 +15,7 @@ from marketlens.operators import reports
 from marketlens.plans.models import Models
 from marketlens.plans.streaming import jobs as streaming_jobs
 from marketlens.streaming.freshness import freshness_check
-from marketlens.streaming.monthly_revenue import MonthlyRevenueTable, fold_order, run_monthly_revenue
+from marketlens.streaming.monthly_revenue import MonthlyRevenueTable, monthly_changes, run_monthly_revenue
 from marketlens.sources.raw import RawTables
 
 SNAPSHOT = "sf0.001"
@@ -74,46 +75,18 @@ def test_out_of_order_batches_and_restart(spark, scratch_dir):
     assert as_rows(resumed) == expected_monthly(spark)
 
 
-class FakeState:
-    """Stands in for Spark's per-key state in a direct call of the fold function."""
-
-    def __init__(self, value=None):
-        self.value = value
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def events(*rows):
-    return pd.DataFrame(rows, columns=["order_id", "is_order", "month", "live", "cents"])
-
-
-def test_fold_order_handles_payments_before_orders():
-    may = dt.date(2018, 5, 1)
-    state = FakeState()
-    assert list(fold_order(("o1",), iter([events(("o1", False, None, None, 500))]), state)) == []
-    out = list(fold_order(("o1",), iter([events(("o1", True, may, True, 0), ("o1", False, None, None, 250))]),
-                          state))
-    assert [tuple(r) for r in out[0].itertuples(index=False)] == [(may, 1, 750)]
-    # a repeated order row changes nothing; a later payment adds its value only
-    out = list(fold_order(("o1",), iter([events(("o1", True, may, True, 0), ("o1", False, None, None, 100))]),
-                          state))
-    assert [tuple(r) for r in out[0].itertuples(index=False)] == [(may, 0, 100)]
-    assert state.value == (may, True, True, 850)
-
-
-def test_fold_order_ignores_dead_orders():
-    state = FakeState()
-    batch = events(("o2", True, dt.date(2018, 5, 1), False, 0), ("o2", False, None, None, 900))
-    assert list(fold_order(("o2",), iter([batch]), state)) == []
+def test_changes_count_duplicates_like_the_batch_report(spark):
+    # made-up rows: a payment repeated twice and an order row repeated twice
+    from marketlens.sources.schemas import RAW_SCHEMAS
+    may = dt.datetime(2018, 5, 3)
+    orders = spark.createDataFrame([("o1", "c1", "delivered", may, None, None, None, None)] * 2
+                                   + [("o2", "c2", "canceled", may, None, None, None, None)],
+                                   RAW_SCHEMAS["shop_orders"])
+    pays = spark.createDataFrame([("o1", 1, "boleto", 1, Decimal("10.00"))] * 2
+                                 + [("o2", 1, "boleto", 1, Decimal("99.00")),
+                                    ("o9", 1, "boleto", 1, Decimal("5.00"))], RAW_SCHEMAS["order_payments"])
+    got = monthly_changes(orders, pays).groupBy("month").agg(F.sum("d_orders"), F.sum("d_cents")).collect()
+    assert [tuple(r) for r in got] == [(dt.date(2018, 5, 1), 1, 4000)]
 
 
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
