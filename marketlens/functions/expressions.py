@@ -7,7 +7,6 @@ generation; none calls back into Python.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -120,7 +119,3 @@ def count_where(cond: Column) -> Column:
 
 def bigint(c: str | Column) -> Column:
     return col(c).cast("bigint")
-
-
-def in_list(c: str | Column, values: Iterable[str]) -> Column:
-    return col(c).isin(*list(values))

@@ -18,10 +18,6 @@ ORDER_COLUMNS = (
     "order_delivered_carrier_at", "order_delivered_customer_at", "order_estimated_delivery_at",
     "has_date_anomaly", "is_late_delivery")
 
-FCT_ORDERS_COLUMNS = ORDER_COLUMNS + (
-    "nb_items", "total_items_price", "total_freight_value", "nb_payments", "total_payment_value",
-    "avg_review_score", "nb_reviews", "delivery_days")
-
 
 def latest_non_null(value: str, ts: str = "order_purchased_at", tie: str = "order_id") -> Column:
     """The ``value`` of the row with the greatest ``(ts, tie)`` among rows where it is not NULL."""

@@ -44,8 +44,8 @@ def person_revenue(stg_customers: DataFrame, fct_orders: DataFrame,
     one aggregation: the orders are joined to their customer row once, then
     grouped by person, so a hot person is pre-aggregated map-side instead of
     being joined row by row. ``in_scope`` (a predicate on the order) limits the
-    revenue, order-row count and ``_in_scope`` flag without changing the
-    lifetime figures.
+    revenue (``_rev``) and the count of order rows (``_n_rows``) without
+    changing the lifetime figures.
     """
     scope = F.lit(True) if in_scope is None else F.coalesce(in_scope, F.lit(False))
     rows = customer_orders(stg_customers, fct_orders).withColumn("_scope", scope)

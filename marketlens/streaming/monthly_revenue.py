@@ -46,8 +46,8 @@ MONTHLY_SCHEMA = T.StructType([
 
 
 def live_orders(orders: DataFrame) -> DataFrame:
-    """Live raw order rows as ``order_id, month`` (the month of purchase)."""
-    return (orders.where(F.coalesce(is_live(), F.lit(False)))
+    """Live raw order rows with an id, as ``order_id, month`` (the month of purchase)."""
+    return (orders.where(F.coalesce(is_live(), F.lit(False)) & F.col("order_id").isNotNull())
             .select("order_id", month_start("order_purchase_timestamp").alias("month")))
 
 
