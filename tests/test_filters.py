@@ -10,15 +10,15 @@ import pytest
 from conftest import data_dir
 from marketlens.plans.dashboard import jobs as dashboard
 
-SNAPSHOT = "sf0.01"
+SNAPSHOTS = ["sf0.01", "odd"]
 
 
-def raw(name: str) -> pd.DataFrame:
-    return pd.read_parquet(f"{data_dir(SNAPSHOT)}/{name}.parquet")
+def raw(snapshot: str, name: str) -> pd.DataFrame:
+    return pd.read_parquet(f"{data_dir(snapshot)}/{name}.parquet")
 
 
-def brute_force_filter(start: dt.date, end: dt.date, states: list[str]) -> set[str]:
-    o, c = raw("shop_orders"), raw("shop_customers")
+def brute_force_filter(snapshot: str, start: dt.date, end: dt.date, states: list[str]) -> set[str]:
+    o, c = raw(snapshot, "shop_orders"), raw(snapshot, "shop_customers")
     lo, hi = pd.Timestamp(start), pd.Timestamp(end) + pd.Timedelta(days=1)
     keep = o[(o.order_purchase_timestamp >= lo) & (o.order_purchase_timestamp < hi)]
     if states:
@@ -27,8 +27,8 @@ def brute_force_filter(start: dt.date, end: dt.date, states: list[str]) -> set[s
     return set(keep.order_id)
 
 
-def revenue_per_order() -> pd.Series:
-    p = raw("order_payments")
+def revenue_per_order(snapshot: str) -> pd.Series:
+    p = raw(snapshot, "order_payments")
     return p.groupby("order_id").payment_value.sum().astype(float)
 
 
@@ -40,31 +40,33 @@ CASES = [
 ]
 
 
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("start,end,states", CASES)
-def test_filter_orders(spark, start, end, states):
-    got = {r.order_id for r in dashboard.filter_orders(spark, data_dir(SNAPSHOT), start, end, states)
+def test_filter_orders(spark, snapshot, start, end, states):
+    got = {r.order_id for r in dashboard.filter_orders(spark, data_dir(snapshot), start, end, states)
            .select("order_id").collect()}
-    assert got == brute_force_filter(start, end, states)
+    assert got == brute_force_filter(snapshot, start, end, states)
 
 
+@pytest.mark.parametrize("snapshot", SNAPSHOTS)
 @pytest.mark.parametrize("start,end,states", CASES)
-def test_status_breakdown_and_loyalty(spark, start, end, states):
-    ids = brute_force_filter(start, end, states)
-    o = raw("shop_orders").set_index("order_id")
-    rev = revenue_per_order()
+def test_status_breakdown_and_loyalty(spark, snapshot, start, end, states):
+    ids = brute_force_filter(snapshot, start, end, states)
+    o = raw(snapshot, "shop_orders").set_index("order_id")
+    rev = revenue_per_order(snapshot)
     sel = o.loc[sorted(ids)] if ids else o.iloc[0:0]
     expected = {}
     for oid, row in sel.iterrows():
         n, r = expected.get(row.order_status, (0, 0.0))
         expected[row.order_status] = (n + 1, r + float(rev.get(oid, 0.0)))
     got = {r.order_status: (r.nb_orders, r.revenue)
-           for r in dashboard.status_breakdown(spark, data_dir(SNAPSHOT), start, end, states).collect()}
+           for r in dashboard.status_breakdown(spark, data_dir(snapshot), start, end, states).collect()}
     assert set(got) == set(expected)
     for k, (n, r) in expected.items():
         assert got[k][0] == n and got[k][1] == pytest.approx(r)
 
-    c = raw("shop_customers").set_index("customer_id")
-    all_orders = raw("shop_orders")
+    c = raw(snapshot, "shop_customers").set_index("customer_id")
+    all_orders = raw(snapshot, "shop_orders")
     person_of = c.customer_unique_id
     lifetime = all_orders.assign(p=all_orders.customer_id.map(person_of)).dropna(subset=["p"])
     lifetime_n = lifetime.groupby("p").order_id.nunique()
@@ -78,7 +80,7 @@ def test_status_breakdown_and_loyalty(spark, start, end, states):
         ppl.add(p)
         people[kind] = (ppl, r + float(rev.get(oid, 0.0)))
     seg = {r.customer_type: (r.nb_customers, r.revenue)
-           for r in dashboard.loyalty_segments(spark, data_dir(SNAPSHOT), start, end, states).collect()}
+           for r in dashboard.loyalty_segments(spark, data_dir(snapshot), start, end, states).collect()}
     assert set(seg) == set(people)
     for k, (ppl, r) in people.items():
         assert seg[k][0] == len(ppl) and seg[k][1] == pytest.approx(r)
@@ -86,5 +88,5 @@ def test_status_breakdown_and_loyalty(spark, start, end, states):
 
 def test_customers_by_state_follows_state_list(spark):
     got = {r.customer_state: r.nb_customers
-           for r in dashboard.customers_by_state(spark, data_dir(SNAPSHOT), ["PR", "MG"]).collect()}
+           for r in dashboard.customers_by_state(spark, data_dir("sf0.01"), ["PR", "MG"]).collect()}
     assert set(got) == {"PR", "MG"} and sum(got.values()) > 0
