@@ -8,6 +8,7 @@ one-row count, all unioned into a single result.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -138,10 +139,48 @@ def violations(check: Check, models: Mapping[str, DataFrame]) -> DataFrame:
     raise ValueError(f"unknown check kind {check.kind}")
 
 
-def _report_row(check: Check, failures) -> list:
-    return [F.lit(check.model).alias("model"), F.lit(check.kind).alias("check"),
-            F.lit(check.label).alias("columns"), F.lit(check.severity).alias("severity"),
-            bigint(failures).alias("failures")]
+def _quote(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
+def _literal(value) -> str:
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return repr(value)
+
+
+def _check_sql(check: Check, view: dict[str, str]) -> str:
+    """One SELECT giving the check's failure count, as the matching ``check_*`` defines it."""
+    head = (f"SELECT {_literal(check.model)} AS `model`, {_literal(check.kind)} AS `check`, "
+            f"{_literal(check.label)} AS `columns`, {_literal(check.severity)} AS `severity`, "
+            f"CAST(COUNT(*) AS BIGINT) AS `failures` FROM ")
+    t = view[check.model]
+    cols = [_quote(c) for c in check.columns]
+    if check.kind == "unique":
+        return head + f"(SELECT {cols[0]} FROM {t} WHERE {cols[0]} IS NOT NULL GROUP BY {cols[0]} HAVING COUNT(*) > 1)"
+    if check.kind == "unique_combination":
+        keys = ", ".join(cols)
+        return head + f"(SELECT {keys} FROM {t} GROUP BY {keys} HAVING COUNT(*) > 1)"
+    if check.kind == "accepted_values":
+        allowed = ", ".join(_literal(v) for v in check.values)
+        return head + (f"(SELECT {cols[0]} FROM {t} WHERE {cols[0]} IS NOT NULL "
+                       f"AND {cols[0]} NOT IN ({allowed}) GROUP BY {cols[0]})")
+    if check.kind == "relationships":
+        parent, field = view[check.parent], _quote(check.parent_field)
+        return head + (f"{t} AS child LEFT ANTI JOIN (SELECT {field} AS k FROM {parent} "
+                       f"WHERE {field} IS NOT NULL) AS parent ON child.{cols[0]} = parent.k "
+                       f"WHERE child.{cols[0]} IS NOT NULL")
+    raise ValueError(f"unknown check kind {check.kind}")
+
+
+def _not_null_sql(model: str, checks: list[Check], view: dict[str, str]) -> str:
+    """All not-null rules of one model counted in one pass, one output row per rule."""
+    counts = ", ".join(f"CAST(COUNT_IF({_quote(c.columns[0])} IS NULL) AS BIGINT) AS f{i}"
+                       for i, c in enumerate(checks))
+    rows = ", ".join(f"{_literal(c.model)}, {_literal(c.kind)}, {_literal(c.label)}, "
+                     f"{_literal(c.severity)}, f{i}" for i, c in enumerate(checks))
+    return (f"SELECT stack({len(checks)}, {rows}) AS (`model`, `check`, `columns`, `severity`, "
+            f"`failures`) FROM (SELECT {counts} FROM {view[model]})")
 
 
 def quality_report(models: Mapping[str, DataFrame],
@@ -149,27 +188,31 @@ def quality_report(models: Mapping[str, DataFrame],
     """One row per check: ``model, check, columns, severity, failures, status``.
 
     ``status`` is ``pass`` with no failure, else the check's severity. The
-    not-null rules of one model are counted in a single pass over it.
+    suite becomes one statement: the not-null rules of a model are counted in a
+    single pass over it, every other check is one aggregate, and all are
+    unioned, so Spark analyses and runs the whole suite as one query. The
+    models are exposed to it under temporary view names that are dropped once
+    the statement is planned.
     """
-    parts: list[DataFrame] = []
-    by_model: dict[str, list[Check]] = {}
-    for c in checks:
-        if c.kind == "not_null":
-            by_model.setdefault(c.model, []).append(c)
-    for model, nn in by_model.items():
-        counts = models[model].agg(*[count_where(F.col(c.columns[0]).isNull()).alias(f"_f{i}")
-                                     for i, c in enumerate(nn)])
-        rows = F.explode(F.array(*[F.struct(*_report_row(c, F.col(f"_f{i}")))
-                                   for i, c in enumerate(nn)]))
-        parts.append(counts.select(rows.alias("_r")).select("_r.*"))
-    for c in checks:
-        if c.kind != "not_null":
-            parts.append(violations(c, models).agg(*_report_row(c, F.count(F.lit(1)))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
-    return out.withColumn("status", status)
+    spark = next(iter(models.values())).sparkSession
+    tag = uuid.uuid4().hex[:12]
+    used = {c.model for c in checks} | {c.parent for c in checks if c.parent}
+    view = {name: f"quality_{tag}_{name}" for name in used}
+    for name in used:
+        models[name].createOrReplaceTempView(view[name])
+    try:
+        by_model: dict[str, list[Check]] = {}
+        for c in checks:
+            if c.kind == "not_null":
+                by_model.setdefault(c.model, []).append(c)
+        parts = [_not_null_sql(m, nn, view) for m, nn in by_model.items()]
+        parts += [_check_sql(c, view) for c in checks if c.kind != "not_null"]
+        report = spark.sql("\nUNION ALL\n".join(parts))
+        status = F.when(F.col("failures") == 0, F.lit("pass")).otherwise(F.col("severity"))
+        return report.withColumn("status", status)
+    finally:
+        for name in used:
+            spark.catalog.dropTempView(view[name])
 
 
 def has_errors(report: DataFrame) -> bool:

@@ -8,6 +8,8 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pytest
+
 from conftest import data_dir
 from marketlens.operators import quality as q
 from marketlens.plans.quality import jobs as quality_jobs
@@ -76,3 +78,12 @@ def test_business_rules(spark):
     out = {r.rule: (r.failures, r.status) for r in q.business_rule_checks(orders, items, pays).collect()}
     assert out == {"delivery_after_purchase": (1, "error"), "non_negative_item_amounts": (1, "error"),
                    "non_negative_payments": (0, "pass")}
+
+
+@pytest.mark.parametrize("snapshot", ["sf0.01", "odd"])
+def test_report_agrees_with_single_checks(spark, snapshot):
+    from marketlens.plans.models import Models
+    models = Models.from_dir(spark, data_dir(snapshot)).all()
+    report = {(r.model, r.check, r.columns): r.failures for r in q.quality_report(models).collect()}
+    for check in q.WAREHOUSE_CHECKS:
+        assert report[(check.model, check.kind, check.label)] == q.violations(check, models).count(), check
