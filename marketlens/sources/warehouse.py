@@ -61,10 +61,18 @@ def read_table(spark: SparkSession, path: str, columns: list[str] | None = None)
 
 
 def write_model(spark: SparkSession, name: str, df: DataFrame, root: str) -> DataFrame:
-    """Store one model under ``root`` and return it read back from storage."""
+    """Store one model under ``root`` and return it read back from storage.
+
+    The read uses the schema the model was written with, so no job has to
+    open the new files' footers to learn it.
+    """
     path = model_path(root, name)
-    write_table(df, path, FACT_PARTITIONS.get(name))
-    return read_table(spark, path, df.columns)
+    partition_ts = FACT_PARTITIONS.get(name)
+    write_table(df, path, partition_ts)
+    schema = df.schema
+    if partition_ts:
+        schema = schema.add(PARTITION_COLUMN, T.StringType())
+    return spark.read.schema(schema).parquet(path).select(*df.columns)
 
 
 def publish_views(models: Mapping[str, DataFrame]) -> None:
