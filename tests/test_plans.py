@@ -26,7 +26,14 @@ JOBS = [report_jobs.monthly_revenue, report_jobs.top_customers, report_jobs.cate
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan, with scan metadata (pushed and partition filters) printed in full."""
+    conf = df.sparkSession.conf
+    before = conf.get("spark.sql.maxMetadataStringLength")
+    conf.set("spark.sql.maxMetadataStringLength", "100000")
+    try:
+        return df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        conf.set("spark.sql.maxMetadataStringLength", before)
 
 
 @pytest.mark.parametrize("job", JOBS, ids=lambda j: j.__name__)
