@@ -186,3 +186,27 @@ def payment_mix(stg_payments: DataFrame) -> DataFrame:
                        F.round(pct("_value", total), 6).alias("value_pct"),
                        round2("_inst").alias("avg_installments"))
             .orderBy(F.desc_nulls_last("total_value"), F.asc_nulls_last("payment_type")))
+
+
+def review_response_time(stg_reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Per review score: distinct answered reviews and mean and median hours to answer.
+
+    A review covering several orders appears once per order in the source, so
+    reviews are first made distinct on (id, score, creation, answer). The
+    median comes from a bounded quantile sketch (``percentile_approx``; exact
+    while a score has fewer reviews than ``accuracy``), so the most common
+    score never has to fit in one task.
+    """
+    reviews = (stg_reviews
+               .where(F.col("review_created_at").isNotNull() & F.col("review_answered_at").isNotNull())
+               .select("review_id", "review_score", "review_created_at", "review_answered_at")
+               .distinct())
+    hours = (F.timestamp_diff("MICROSECOND", F.col("review_created_at"), F.col("review_answered_at"))
+             .cast("double") / F.lit(3_600_000_000.0))
+    agg = reviews.withColumn("_hours", hours).groupBy("review_score").agg(
+        bigint(F.count(F.lit(1))).alias("nb_reviews"),
+        F.avg("_hours").alias("_mean"),
+        F.percentile_approx("_hours", 0.5, accuracy).alias("_median"))
+    return (agg.select("review_score", "nb_reviews", round2("_mean").alias("avg_response_hours"),
+                       round2("_median").alias("median_response_hours"))
+            .orderBy(F.asc_nulls_last("review_score")))

@@ -107,3 +107,8 @@ def delivery_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
     m = _m(spark, base_dir)
     return logistics.delivery_by_distance(m.fct_order_items, m.fct_orders, m.stg_sellers,
                                           m.stg_customers, m.stg_geolocation)
+
+
+def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct answered reviews and mean and median hours to answer, per review score."""
+    return reports.review_response_time(_m(spark, base_dir).stg_reviews)

@@ -1,0 +1,17 @@
+WITH reviews AS (
+    SELECT DISTINCT review_id, review_score, review_creation_date, review_answer_timestamp
+    FROM order_reviews
+    WHERE review_creation_date IS NOT NULL AND review_answer_timestamp IS NOT NULL
+),
+timed AS (
+    SELECT review_score,
+           date_diff('microsecond', review_creation_date, review_answer_timestamp) / 3600000000.0 AS hours
+    FROM reviews
+)
+SELECT review_score,
+       COUNT(*)::BIGINT AS nb_reviews,
+       ROUND(AVG(hours), 2) AS avg_response_hours,
+       ROUND(quantile_disc(hours, 0.5), 2) AS median_response_hours
+FROM timed
+GROUP BY review_score
+ORDER BY review_score
