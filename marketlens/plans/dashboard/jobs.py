@@ -17,12 +17,16 @@ from marketlens.operators import dashboard as d
 from marketlens.operators import insights
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
+from marketlens.plans.warehouse.jobs import open_warehouse
 
 DEFAULT_START = dt.date(2017, 1, 1)
 DEFAULT_END = dt.date(2018, 8, 31)
 
 
-def _m(spark: SparkSession, base_dir: str) -> Models:
+def _m(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> Models:
+    """Models of the published warehouse at ``warehouse_root`` if given, else planned from raw inputs."""
+    if warehouse_root:
+        return open_warehouse(spark, warehouse_root)
     return Models.from_dir(spark, base_dir)
 
 
@@ -163,9 +167,13 @@ def abbreviate_ids(spark: SparkSession, base_dir: str, width: int = 8) -> DataFr
 
 
 def dashboard_overview_page(spark: SparkSession, base_dir: str, start=DEFAULT_START,
-                            end=DEFAULT_END, states: Sequence[str] = ()) -> DataFrame:
-    """Headline figures, monthly trend and revenue by labelled status for the filter."""
-    m, f = _m(spark, base_dir), _flt(start, end, states)
+                            end=DEFAULT_END, states: Sequence[str] = (),
+                            warehouse_root: str | None = None) -> DataFrame:
+    """Headline figures, monthly trend and revenue by labelled status for the filter.
+
+    Each page reads the published warehouse at ``warehouse_root`` when given.
+    """
+    m, f = _m(spark, base_dir, warehouse_root), _flt(start, end, states)
     by_status = d.status_breakdown(m.fct_orders, m.stg_customers, f)
     by_status = by_status.withColumn("status_label",
                                      labels.code_label("order_status", labels.STATUS_LABELS_FR))
@@ -177,9 +185,10 @@ def dashboard_overview_page(spark: SparkSession, base_dir: str, start=DEFAULT_ST
 
 
 def dashboard_loyalty_page(spark: SparkSession, base_dir: str, start=DEFAULT_START,
-                           end=DEFAULT_END, states: Sequence[str] = ()) -> DataFrame:
+                           end=DEFAULT_END, states: Sequence[str] = (),
+                           warehouse_root: str | None = None) -> DataFrame:
     """Segment counts and shares, the headline, ranked top customers and people per state."""
-    m, f = _m(spark, base_dir), _flt(start, end, states)
+    m, f = _m(spark, base_dir, warehouse_root), _flt(start, end, states)
     segments = d.loyalty_segments(m.stg_customers, m.fct_orders, f)
     shares = insights.segment_shares(segments).withColumn(
         "label", labels.code_label("customer_type", labels.CUSTOMER_TYPE_LABELS_FR, keep_unknown=False))
@@ -194,9 +203,10 @@ def dashboard_loyalty_page(spark: SparkSession, base_dir: str, start=DEFAULT_STA
     })
 
 
-def dashboard_products_page(spark: SparkSession, base_dir: str) -> DataFrame:
+def dashboard_products_page(spark: SparkSession, base_dir: str,
+                            warehouse_root: str | None = None) -> DataFrame:
     """Top categories with labels, catalogue totals, the top-three share and the best products."""
-    products = _m(spark, base_dir).dim_products
+    products = _m(spark, base_dir, warehouse_root).dim_products
     cats = d.category_revenue(products)
     cats_labelled = cats.withColumn("label", labels.category_label("product_category_name",
                                                                      labels.CATEGORY_LABELS_FR))
@@ -212,9 +222,10 @@ def dashboard_products_page(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def dashboard_delivery_page(spark: SparkSession, base_dir: str) -> DataFrame:
+def dashboard_delivery_page(spark: SparkSession, base_dir: str,
+                            warehouse_root: str | None = None) -> DataFrame:
     """Late rate and score per category, the worst fifteen, their correlation and the scores."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     per_category = d.category_delivery_all(m.fct_order_items, m.dim_products, m.fct_orders)
     worst = insights.worst_late_categories(per_category).withColumn(
         "label", labels.category_label("product_category_name", labels.CATEGORY_LABELS_FR))
@@ -227,9 +238,10 @@ def dashboard_delivery_page(spark: SparkSession, base_dir: str) -> DataFrame:
     })
 
 
-def dashboard_sellers_page(spark: SparkSession, base_dir: str) -> DataFrame:
+def dashboard_sellers_page(spark: SparkSession, base_dir: str,
+                           warehouse_root: str | None = None) -> DataFrame:
     """Top sellers with shortened ids, their most common state, and revenue per state."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     board = d.seller_leaderboard(m.stg_sellers, m.stg_order_items, m.stg_orders)
     per_state = d.sellers_by_state(m.dim_sellers)
     return sections({

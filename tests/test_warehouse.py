@@ -73,3 +73,10 @@ def test_reports_on_published_warehouse_match_lazy_models(spark, scratch_dir):
     lazy = report_jobs.business_analysis_run(spark, data_dir("sf0.01")).collect()
     stored = report_jobs.business_analysis_run(spark, data_dir("sf0.01"), warehouse_root=out).collect()
     assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored))
+    from marketlens.plans.dashboard import jobs as dashboard_jobs
+    for page in ("dashboard_overview_page", "dashboard_loyalty_page", "dashboard_products_page",
+                 "dashboard_delivery_page", "dashboard_sellers_page"):
+        job = getattr(dashboard_jobs, page)
+        lazy = job(spark, data_dir("sf0.01")).collect()
+        stored = job(spark, data_dir("sf0.01"), warehouse_root=out).collect()
+        assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored)), page
