@@ -69,10 +69,10 @@ def write_model(spark: SparkSession, name: str, df: DataFrame, root: str) -> Dat
     path = model_path(root, name)
     partition_ts = FACT_PARTITIONS.get(name)
     write_table(df, path, partition_ts)
-    schema = df.schema
+    fields = list(df.schema.fields)
     if partition_ts:
-        schema = schema.add(PARTITION_COLUMN, T.StringType())
-    return spark.read.schema(schema).parquet(path).select(*df.columns)
+        fields.append(T.StructField(PARTITION_COLUMN, T.StringType(), True))
+    return spark.read.schema(T.StructType(fields)).parquet(path).select(*df.columns)
 
 
 def publish_views(models: Mapping[str, DataFrame]) -> None:
