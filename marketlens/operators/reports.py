@@ -43,12 +43,15 @@ def person_revenue(stg_customers: DataFrame, fct_orders: DataFrame,
     This is the customer dimension joined back to its own orders, computed in
     one aggregation: the orders are joined to their customer row once, then
     grouped by person, so a hot person is pre-aggregated map-side instead of
-    being joined row by row. ``in_scope`` (a predicate on the order) limits the
+    being joined row by row. Rows without a person id belong to no person and
+    are left out. ``in_scope`` (a predicate on the order) limits the
     revenue (``_rev``) and the count of order rows (``_n_rows``) without
     changing the lifetime figures.
     """
     scope = F.lit(True) if in_scope is None else F.coalesce(in_scope, F.lit(False))
-    rows = customer_orders(stg_customers, fct_orders).withColumn("_scope", scope)
+    rows = (customer_orders(stg_customers, fct_orders)
+            .where(F.col("customer_unique_id").isNotNull())
+            .withColumn("_scope", scope))
     return rows.groupBy("customer_unique_id").agg(
         bigint(F.count_distinct("order_id")).alias("nb_orders"),
         latest_non_null("customer_state").alias("customer_state"),
