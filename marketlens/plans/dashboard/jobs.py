@@ -36,75 +36,93 @@ def _flt(start, end, states) -> d.PageFilter:
 
 def filter_orders(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                   states: Sequence[str] = ()) -> DataFrame:
+    """Order facts purchased in the period (both end days included).
+
+    With ``states``, only orders whose own customer row lies in one of them.
+    """
     m = _m(spark, base_dir)
     return d.filter_orders(m.fct_orders, m.stg_customers, _flt(start, end, states))
 
 
 def customer_states(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The latest known customer states, ascending: the choices of the state filter."""
     return d.customer_states(_m(spark, base_dir).dim_customers)
 
 
 def overview_kpis(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                   states: Sequence[str] = ()) -> DataFrame:
+    """Live orders, payment revenue, mean basket and late rate under the page filter."""
     m = _m(spark, base_dir)
     return d.overview_kpis(m.fct_orders, m.stg_customers, _flt(start, end, states))
 
 
 def monthly_trend(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                   states: Sequence[str] = ()) -> DataFrame:
+    """Live orders and payment revenue per purchase month under the page filter."""
     m = _m(spark, base_dir)
     return d.monthly_trend(m.fct_orders, m.stg_customers, _flt(start, end, states))
 
 
 def status_breakdown(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                      states: Sequence[str] = ()) -> DataFrame:
+    """Orders and payment revenue per status under the page filter."""
     m = _m(spark, base_dir)
     return d.status_breakdown(m.fct_orders, m.stg_customers, _flt(start, end, states))
 
 
 def loyalty_segments(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                      states: Sequence[str] = ()) -> DataFrame:
+    """People and payment revenue per lifetime loyalty type under the page filter."""
     m = _m(spark, base_dir)
     return d.loyalty_segments(m.stg_customers, m.fct_orders, _flt(start, end, states))
 
 
 def top_customers_filtered(spark: SparkSession, base_dir: str, start=DEFAULT_START,
                            end=DEFAULT_END, states: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """Lifetime orders, latest state and filtered revenue of the ``n`` best people, ids hidden."""
     m = _m(spark, base_dir)
     return d.top_customers_filtered(m.stg_customers, m.fct_orders, _flt(start, end, states), n)
 
 
 def customers_by_state(spark: SparkSession, base_dir: str, states: Sequence[str] = ()) -> DataFrame:
+    """People per latest state, following ``states`` but not the period."""
     return d.customers_by_state(_m(spark, base_dir).dim_customers, states)
 
 
 def category_revenue(spark: SparkSession, base_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` named categories with the most item revenue."""
     return d.category_revenue(_m(spark, base_dir).dim_products, n)
 
 
 def catalog_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Item revenue and product count of the whole catalogue."""
     return d.catalog_totals(_m(spark, base_dir).dim_products)
 
 
 def top_products(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` products with the most item revenue."""
     return d.top_products(_m(spark, base_dir).dim_products, n)
 
 
 def category_delivery_all(spark: SparkSession, base_dir: str, min_orders: int = 100) -> DataFrame:
+    """Late rate and mean score of every named category with more than ``min_orders`` delivered orders."""
     m = _m(spark, base_dir)
     return d.category_delivery_all(m.fct_order_items, m.dim_products, m.fct_orders, min_orders)
 
 
 def review_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review and order pairs per review score."""
     return d.review_distribution(_m(spark, base_dir).stg_reviews)
 
 
 def seller_leaderboard(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the most item revenue, with their late rate over delivered lines."""
     m = _m(spark, base_dir)
     return d.seller_leaderboard(m.stg_sellers, m.stg_order_items, m.stg_orders, n)
 
 
 def sellers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers and their item revenue per seller state."""
     return d.sellers_by_state(_m(spark, base_dir).dim_sellers)
 
 
@@ -113,34 +131,41 @@ def sellers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def segment_shares(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                    states: Sequence[str] = ()) -> DataFrame:
+    """Each loyalty segment's share of people and of revenue under the page filter."""
     return insights.segment_shares(loyalty_segments(spark, base_dir, start, end, states))
 
 
 def ranked_customers(spark: SparkSession, base_dir: str, start=DEFAULT_START, end=DEFAULT_END,
                      states: Sequence[str] = (), n: int = 10) -> DataFrame:
+    """The filtered top customers numbered 1, 2, 3 ... without shared ranks."""
     m = _m(spark, base_dir)
     top = d.top_customers_ranked(m.stg_customers, m.fct_orders, _flt(start, end, states), n)
     return insights.ranked_customers(top)
 
 
 def top_category_share(spark: SparkSession, base_dir: str, k: int = 3) -> DataFrame:
+    """Share of all item revenue taken by the ``k`` best named categories."""
     products = _m(spark, base_dir).dim_products
     return insights.top_category_share(d.category_revenue(products, k), d.catalog_totals(products), k)
 
 
 def worst_late_categories(spark: SparkSession, base_dir: str, n: int = 15) -> DataFrame:
+    """The ``n`` highest category late rates, listed in ascending order."""
     return insights.worst_late_categories(category_delivery_all(spark, base_dir), n)
 
 
 def top_seller_state(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The most common state among the top sellers and how many are based there."""
     return insights.top_seller_state(seller_leaderboard(spark, base_dir))
 
 
 def leading_state_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The seller state with the most item revenue and its share of all seller revenue."""
     return insights.leading_state_share(sellers_by_state(spark, base_dir))
 
 
 def late_score_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Correlation of category late rate and score, with a verdict."""
     return insights.late_score_correlation(category_delivery_all(spark, base_dir))
 
 

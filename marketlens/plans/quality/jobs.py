@@ -55,5 +55,6 @@ def quality_report(spark: SparkSession, base_dir: str, out_root: str | None = No
 
 
 def business_rule_checks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Two business rules: delivery never precedes purchase; amounts are never negative."""
     r = RawTables(spark, base_dir)
     return q.business_rule_checks(r.shop_orders, r.order_lines, r.order_payments)

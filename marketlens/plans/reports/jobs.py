@@ -20,38 +20,46 @@ def _m(spark: SparkSession, base_dir: str) -> Models:
 
 
 def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Live orders, payment revenue and mean basket per purchase month."""
     return reports.monthly_revenue(_m(spark, base_dir).fct_orders)
 
 
 def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and payment revenue per order status."""
     return reports.revenue_by_status(_m(spark, base_dir).fct_orders)
 
 
 def revenue_by_customer_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    """People, payment revenue and mean basket per lifetime loyalty type."""
     m = _m(spark, base_dir)
     return reports.revenue_by_customer_type(m.stg_customers, m.fct_orders)
 
 
 def top_customers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` people with the most payment revenue."""
     m = _m(spark, base_dir)
     return reports.top_customers(m.stg_customers, m.fct_orders, n)
 
 
 def top_categories(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` categories with the most item revenue."""
     return reports.top_categories(_m(spark, base_dir).dim_products, n)
 
 
 def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products never sold and their share of the catalogue."""
     return reports.unsold_products(_m(spark, base_dir).dim_products)
 
 
 def category_delivery(spark: SparkSession, base_dir: str, min_orders: int = 100,
                       n: int = 15) -> DataFrame:
+    """The ``n`` worst category late rates among delivered items."""
     m = _m(spark, base_dir)
     return reports.category_delivery(m.fct_order_items, m.dim_products, m.fct_orders, min_orders, n)
 
 
 def top_sellers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` sellers with the most item revenue and their late rate."""
     m = _m(spark, base_dir)
     return reports.top_sellers(m.stg_sellers, m.stg_order_items, m.stg_orders, n)
 

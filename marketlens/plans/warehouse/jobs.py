@@ -32,34 +32,42 @@ def _models(spark: SparkSession, base_dir: str) -> Models:
 
 
 def stg_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Cleaned orders with date flags."""
     return _models(spark, base_dir).stg_orders
 
 
 def stg_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer rows, one per order."""
     return _models(spark, base_dir).stg_customers
 
 
 def stg_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines."""
     return _models(spark, base_dir).stg_order_items
 
 
 def stg_payments(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments with the zero-value voucher flag."""
     return _models(spark, base_dir).stg_payments
 
 
 def stg_reviews(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Review and order pairs."""
     return _models(spark, base_dir).stg_reviews
 
 
 def stg_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Products with translated categories."""
     return _models(spark, base_dir).stg_products
 
 
 def stg_sellers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sellers."""
     return _models(spark, base_dir).stg_sellers
 
 
 def stg_geolocation(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct location points."""
     return _models(spark, base_dir).stg_geolocation
 
 
