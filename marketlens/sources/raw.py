@@ -65,7 +65,9 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 def check_csv_header(spark: SparkSession, path: str, name: str) -> None:
     """Fail when the first line of a CSV input is not the declared column names."""
     first = spark.read.text(path).first()
-    found = (first[0] if first else "").lstrip("\ufeff").rstrip("\r").split(",")
+    line = (first[0] if first else "").lstrip("\ufeff").rstrip("\r")
+    found = [h[1:-1].replace('""', '"') if len(h) > 1 and h[0] == h[-1] == '"' else h
+             for h in line.split(",")]
     expected = [f.name for f in RAW_SCHEMAS[name].fields]
     if found != expected:
         raise ValueError(f"{name}: header {found} differs from declared {expected}")

@@ -66,3 +66,14 @@ def test_malformed_record_fails(spark, scratch_dir):
     from marketlens.sources.raw import read_raw_csv
     with pytest.raises(Exception):
         read_raw_csv(spark, path, "order_lines").collect()
+
+
+def test_quoted_header_is_accepted(spark, scratch_dir):
+    path = f"{scratch_dir}/order_reviews.csv"
+    df = pd.read_parquet(f"{data_dir(SNAPSHOT)}/order_reviews.parquet", dtype_backend="numpy_nullable")
+    import csv
+    df.to_csv(path, index=False, encoding="utf-8-sig", lineterminator="\r\n", quoting=csv.QUOTE_NONNUMERIC,
+              date_format="%Y-%m-%d %H:%M:%S.%f")
+    from marketlens.sources.raw import read_raw_csv
+    got = read_raw_csv(spark, path, "order_reviews")
+    assert sorted_rows(got) == sorted_rows(read_raw(spark, data_dir(SNAPSHOT), "order_reviews"))
