@@ -21,8 +21,8 @@ from marketlens.sources.raw import RawTables
 SNAPSHOT = "sf0.001"
 
 
-def expected_monthly(spark):
-    m = Models.from_dir(spark, data_dir(SNAPSHOT))
+def expected_monthly(spark, snapshot=SNAPSHOT):
+    m = Models.from_dir(spark, data_dir(snapshot))
     return sorted((r.month, r.nb_orders, round(r.revenue, 2))
                   for r in reports.monthly_revenue(m.fct_orders).collect())
 
@@ -47,9 +47,10 @@ def split(name: str, parts: int, folder: str, reverse: bool = False) -> list[str
     return paths
 
 
-def test_stream_job_equals_batch(spark):
-    out = streaming_jobs.stream_monthly_revenue(spark, data_dir(SNAPSHOT))
-    assert as_rows(out) == expected_monthly(spark)
+@pytest.mark.parametrize("snapshot", [SNAPSHOT, "odd"])
+def test_stream_job_equals_batch(spark, snapshot):
+    out = streaming_jobs.stream_monthly_revenue(spark, data_dir(snapshot))
+    assert as_rows(out) == expected_monthly(spark, snapshot)
 
 
 def test_out_of_order_batches_and_restart(spark, scratch_dir):
