@@ -100,7 +100,16 @@ def purchase_period(ts: str | Column, start: dt.date, end: dt.date) -> Column:
     lo = dt.datetime.combine(start, dt.time())
     hi = dt.datetime.combine(end + dt.timedelta(days=1), dt.time())
     c = col(ts)
-    return (c >= F.lit(lo).cast("timestamp_ntz")) & (c < F.lit(hi).cast("timestamp_ntz"))
+    return (c >= ntz_literal(lo)) & (c < ntz_literal(hi))
+
+
+def ntz_literal(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with exactly the wall-clock time of ``value``.
+
+    Built from ISO text, so neither the Python process's time zone nor the
+    session's can shift it.
+    """
+    return F.lit(value.replace(tzinfo=None).isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def as_date(value: dt.date | str) -> dt.date:

@@ -15,6 +15,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.functions.expressions import ntz_literal
+
 MICROS_PER_HOUR = 3_600_000_000.0
 
 
@@ -36,7 +38,7 @@ def freshness_check(tables: Mapping[str, tuple[DataFrame, str]], as_of: dt.datet
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    ref = F.lit(as_of).cast("timestamp_ntz")
+    ref = ntz_literal(as_of)
     age = F.timestamp_diff("MICROSECOND", F.col("latest_at"), ref).cast("double") / MICROS_PER_HOUR
     out = out.withColumn("age_hours", age)
     status = (F.when(F.col("latest_at").isNull() | (F.col("age_hours") > error_after_hours), F.lit("error"))

@@ -219,3 +219,16 @@ def test_state_filter_uses_order_time_state(spark):
     top = dashboard.top_customers_filtered(customers, fct, flt).collect()
     # lifetime figures: two orders, latest state RJ, although only the SP order is in the filter
     assert [tuple(r) for r in top] == [(2, "RJ", 0.0)]
+
+
+def test_period_bounds_ignore_time_zones(spark):
+    rows = [order("in", T(2018, 8, 31, 23, 59, 59)), order("out", T(2018, 9, 1))]
+    o = staging.stg_orders(frame(spark, "shop_orders", rows))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for zone in ("America/Los_Angeles", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            kept = {r.order_id for r in o.where(dashboard.PageFilter().period()).collect()}
+            assert kept == {"in"}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
