@@ -77,3 +77,16 @@ def test_quoted_header_is_accepted(spark, scratch_dir):
     from marketlens.sources.raw import read_raw_csv
     got = read_raw_csv(spark, path, "order_reviews")
     assert sorted_rows(got) == sorted_rows(read_raw(spark, data_dir(SNAPSHOT), "order_reviews"))
+
+
+def test_folder_of_csv_parts(spark, scratch_dir):
+    """Inputs delivered as several files, each with its own header line."""
+    folder = f"{scratch_dir}/order_reviews.csv"
+    os.makedirs(folder)
+    df = pd.read_parquet(f"{data_dir(SNAPSHOT)}/order_reviews.parquet", dtype_backend="numpy_nullable")
+    step = len(df) // 3 + 1
+    for i in range(3):
+        write_csv(df.iloc[i * step:(i + 1) * step], f"{folder}/part-{i}.csv")
+    from marketlens.sources.raw import read_raw_csv
+    got = read_raw_csv(spark, folder, "order_reviews")
+    assert sorted_rows(got) == sorted_rows(read_raw(spark, data_dir(SNAPSHOT), "order_reviews"))
