@@ -25,7 +25,12 @@ DISTANCE_BANDS_KM = (50, 200, 500, 1000)
 
 
 def zip_centroids(stg_geolocation: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Median latitude and longitude of each zip prefix's distinct points."""
+    """Median latitude and longitude of each zip prefix's distinct points.
+
+    The medians are exact while a prefix has fewer than ``accuracy`` points;
+    beyond that they are real coordinates whose rank is within
+    ``count / accuracy`` of the middle.
+    """
     located = stg_geolocation.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
     return located.groupBy("zip_code_prefix").agg(
         F.percentile_approx("latitude", 0.5, accuracy).alias("lat"),

@@ -192,13 +192,14 @@ def payment_mix(stg_payments: DataFrame) -> DataFrame:
 
 
 def review_response_time(stg_reviews: DataFrame, accuracy: int = 10000) -> DataFrame:
-    """Per review score: distinct answered reviews and mean and median hours to answer.
+    """Per review score: distinct answered reviews, mean and approximate median hours to answer.
 
     A review covering several orders appears once per order in the source, so
     reviews are first made distinct on (id, score, creation, answer). The
-    median comes from a bounded quantile sketch (``percentile_approx``; exact
-    while a score has fewer reviews than ``accuracy``), so the most common
-    score never has to fit in one task.
+    median comes from a bounded quantile sketch (``percentile_approx``): it is
+    a real answer time whose rank is within ``count / accuracy`` of the middle
+    (exact while a score has fewer reviews than ``accuracy``), so the most
+    common score never has to fit in one task.
     """
     reviews = (stg_reviews
                .where(F.col("review_created_at").isNotNull() & F.col("review_answered_at").isNotNull())
@@ -211,5 +212,5 @@ def review_response_time(stg_reviews: DataFrame, accuracy: int = 10000) -> DataF
         F.avg("_hours").alias("_mean"),
         F.percentile_approx("_hours", 0.5, accuracy).alias("_median"))
     return (agg.select("review_score", "nb_reviews", round2("_mean").alias("avg_response_hours"),
-                       round2("_median").alias("median_response_hours"))
+                       round2("_median").alias("approx_median_response_hours"))
             .orderBy(F.asc_nulls_last("review_score")))

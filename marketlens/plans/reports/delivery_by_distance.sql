@@ -1,3 +1,6 @@
+-- Zip centroids are exact medians here; the Spark job's median sketch returns the same
+-- value while a zip prefix has fewer than 10,000 distinct points, and a value within
+-- 1/10,000 of the middle rank beyond that.
 WITH points AS (
     SELECT DISTINCT geolocation_zip_code_prefix AS zip, geolocation_lat AS lat, geolocation_lng AS lng,
            geolocation_city, geolocation_state

@@ -118,5 +118,5 @@ def delivery_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct answered reviews and mean and median hours to answer, per review score."""
+    """Distinct answered reviews and mean and approximate median hours to answer, per review score."""
     return reports.review_response_time(_m(spark, base_dir).stg_reviews)
