@@ -6,17 +6,18 @@ late rows, so none is used; both stateful steps below keep their state in
 Spark's state store, keyed by ``order_id``, and look up only the keys of each
 micro-batch, so a batch costs work in proportion to its own rows:
 
-1. An inner stream-stream join of live orders with payments emits every
+1. ``dropDuplicates`` on live order ids emits each order once, in the batch
+   where it first arrives; it adds one order to its month.
+2. An inner stream-stream join of those orders with payments emits every
    (order, payment) pair exactly once, in the batch where the later of the two
-   arrives; each pair adds the payment's value to the order's month.
-2. ``dropDuplicates`` on live order ids emits each order once; it adds one
-   order to its month.
+   arrives; each pair adds the payment's value to the order's month. As the
+   orders are unique, this is one row per payment: a repeated order row can
+   never multiply its payments.
 
 Both change streams are unioned and a ``foreachBatch`` sink adds the batch's
 changes, summed per month, to the previous monthly table, writing the result
 as a new version ``monthly/batch_id=N``; the current result is the newest
-version. Payment rows count as often as they occur and order rows as often as
-they occur in the revenue, exactly like the batch report over the order fact.
+version. Every payment row counts, as often as it occurs.
 
 Spark commits the state and the source offsets together with the batch. A
 batch that is retried (same id, same rows, same starting state) rewrites only
@@ -63,10 +64,10 @@ def monthly_changes(orders: DataFrame, payments: DataFrame) -> DataFrame:
     Works on streaming and static frames alike; on streams each output row is
     produced once, in the batch where it becomes known.
     """
-    live = live_orders(orders)
+    live = live_orders(orders).dropDuplicates(["order_id"])
     paid = live.join(payment_cents(payments), "order_id", "inner").select(
         "month", F.lit(0).cast("long").alias("d_orders"), F.col("cents").alias("d_cents"))
-    counted = live.dropDuplicates(["order_id"]).select(
+    counted = live.select(
         "month", F.lit(1).cast("long").alias("d_orders"), F.lit(0).cast("long").alias("d_cents"))
     return paid.unionByName(counted)
 

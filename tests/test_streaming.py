@@ -76,8 +76,9 @@ def test_out_of_order_batches_and_restart(spark, scratch_dir):
     assert as_rows(resumed) == expected_monthly(spark)
 
 
-def test_changes_count_duplicates_like_the_batch_report(spark):
-    # made-up rows: a payment repeated twice and an order row repeated twice
+def test_changes_count_each_payment_once_per_order(spark):
+    # made-up rows: a payment repeated twice and an order row repeated twice; the repeated
+    # payment counts twice, the repeated order row neither adds an order nor multiplies payments
     from marketlens.sources.schemas import RAW_SCHEMAS
     may = dt.datetime(2018, 5, 3)
     orders = spark.createDataFrame([("o1", "c1", "delivered", may, None, None, None, None)] * 2
@@ -87,7 +88,7 @@ def test_changes_count_duplicates_like_the_batch_report(spark):
                                  + [("o2", 1, "boleto", 1, Decimal("99.00")),
                                     ("o9", 1, "boleto", 1, Decimal("5.00"))], RAW_SCHEMAS["order_payments"])
     got = monthly_changes(orders, pays).groupBy("month").agg(F.sum("d_orders"), F.sum("d_cents")).collect()
-    assert [tuple(r) for r in got] == [(dt.date(2018, 5, 1), 1, 4000)]
+    assert [tuple(r) for r in got] == [(dt.date(2018, 5, 1), 1, 2000)]
 
 
 def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
