@@ -90,3 +90,21 @@ def test_folder_of_csv_parts(spark, scratch_dir):
     from marketlens.sources.raw import read_raw_csv
     got = read_raw_csv(spark, folder, "order_reviews")
     assert sorted_rows(got) == sorted_rows(read_raw(spark, data_dir(SNAPSHOT), "order_reviews"))
+
+
+def test_parquet_with_wrong_type_fails(spark, scratch_dir):
+    import shutil
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    raw = f"{scratch_dir}/raw_in"
+    os.makedirs(raw)
+    for name in RAW_TABLES:
+        shutil.copy(f"{data_dir(SNAPSHOT)}/{name}.parquet", f"{raw}/{name}.parquet")
+    lines = pq.read_table(f"{raw}/order_lines.parquet")
+    # made-up corruption: prices stored as text
+    i = lines.schema.get_field_index("price")
+    as_text = lines.set_column(i, "price", pa.array([str(v) for v in lines.column(i).to_pylist()]))
+    pq.write_table(as_text, f"{raw}/order_lines.parquet")
+    with pytest.raises(Exception):
+        warehouse.load_raw_sources(spark, raw, f"{scratch_dir}/out").collect()

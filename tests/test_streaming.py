@@ -105,9 +105,14 @@ def test_retried_batch_is_not_counted_twice(spark, scratch_dir):
 @pytest.mark.parametrize("as_of,statuses", [
     (dt.datetime(2018, 10, 1), None),
     (dt.datetime(2030, 1, 1), {"shop_orders": "error", "order_reviews": "error"}),
+    ("latest+30h", {"shop_orders": "warn"}),
+    ("latest+1h", {"shop_orders": "pass"}),
 ])
 def test_freshness(spark, as_of, statuses):
     raw = RawTables(spark, data_dir(SNAPSHOT))
+    if isinstance(as_of, str):
+        newest = max(r.order_purchase_timestamp for r in raw.shop_orders.collect())
+        as_of = newest + dt.timedelta(hours=int(as_of.split("+")[1][:-1]))
     out = {r.table_name: r for r in freshness_check(
         {"shop_orders": (raw.shop_orders, "order_purchase_timestamp"),
          "order_reviews": (raw.order_reviews, "review_creation_date")}, as_of, 24, 72).collect()}
@@ -115,4 +120,4 @@ def test_freshness(spark, as_of, statuses):
     assert out["shop_orders"].latest_at == latest
     assert out["shop_orders"].age_hours == pytest.approx((as_of - latest).total_seconds() / 3600)
     if statuses:
-        assert {k: v.status for k, v in out.items()} == statuses
+        assert {k: out[k].status for k in statuses} == statuses
