@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import labels
 from marketlens.operators import dashboard as d
-from marketlens.operators import insights
+from marketlens.operators import insights, rollups
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
-from marketlens.plans.warehouse.jobs import open_warehouse
+from marketlens.plans.warehouse.jobs import open_daily_rollup, open_warehouse
 
 DEFAULT_START = dt.date(2017, 1, 1)
 DEFAULT_END = dt.date(2018, 8, 31)
@@ -121,6 +121,12 @@ def seller_leaderboard(spark: SparkSession, base_dir: str, n: int = 10) -> DataF
     return d.seller_leaderboard(m.stg_sellers, m.stg_order_items, m.stg_orders, n)
 
 
+def daily_order_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders, payment revenue, late and delivered orders per purchase day, order-time state and status."""
+    m = _m(spark, base_dir)
+    return rollups.daily_order_rollup(m.fct_orders, m.stg_customers)
+
+
 def sellers_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sellers and their item revenue per seller state."""
     return d.sellers_by_state(_m(spark, base_dir).dim_sellers)
@@ -196,15 +202,24 @@ def dashboard_overview_page(spark: SparkSession, base_dir: str, start=DEFAULT_ST
                             warehouse_root: str | None = None) -> DataFrame:
     """Headline figures, monthly trend and revenue by labelled status for the filter.
 
-    Each page reads the published warehouse at ``warehouse_root`` when given.
+    Each page reads the published warehouse at ``warehouse_root`` when given;
+    this one then answers from the stored daily order rollup, whose size does
+    not grow with the number of orders.
     """
-    m, f = _m(spark, base_dir, warehouse_root), _flt(start, end, states)
-    by_status = d.status_breakdown(m.fct_orders, m.stg_customers, f)
+    f = _flt(start, end, states)
+    if warehouse_root:
+        daily = open_daily_rollup(spark, warehouse_root)
+        kpis, trend = rollups.overview_kpis(daily, f), rollups.monthly_trend(daily, f)
+        by_status = rollups.status_breakdown(daily, f)
+    else:
+        m = _m(spark, base_dir)
+        kpis, trend = d.overview_kpis(m.fct_orders, m.stg_customers, f), d.monthly_trend(m.fct_orders, m.stg_customers, f)
+        by_status = d.status_breakdown(m.fct_orders, m.stg_customers, f)
     by_status = by_status.withColumn("status_label",
                                      labels.code_label("order_status", labels.STATUS_LABELS_FR))
     return sections({
-        "kpis": (d.overview_kpis(m.fct_orders, m.stg_customers, f), []),
-        "monthly_trend": (d.monthly_trend(m.fct_orders, m.stg_customers, f), ["month"]),
+        "kpis": (kpis, []),
+        "monthly_trend": (trend, ["month"]),
         "status_breakdown": (by_status, [F.desc("revenue"), F.asc_nulls_last("order_status")]),
     })
 

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlens.operators import rollups
 from marketlens.operators.quality import has_errors, quality_report
 from marketlens.plans.concurrency import run_all
 from marketlens.plans.models import ALL_MODELS, Models
@@ -20,6 +21,8 @@ from marketlens.sources import warehouse as wh
 from marketlens.sources.raw import check_columns, read_raw, read_raw_csv, row_count_frame, table_path
 from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
+DAILY_ROLLUP = "daily_order_rollup"
+
 MODEL_COUNTS_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
                                     T.StructField("nb_rows", T.LongType())])
 
@@ -166,21 +169,30 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = N
     All models are written once, side by side, into a new version folder of
     ``out_root`` and the fifty checks run on the stored tables. If an
     error-severity check fails nothing is published and the result is empty.
-    Otherwise the version is marked published (readers of ``out_root`` switch
-    to it whole), each model is registered as a view under its name, and one
-    row per model gives its row count.
+    Otherwise the daily order rollup that serves the overview page is stored
+    beside the models, the version is marked published (readers of
+    ``out_root`` switch to it whole), each model is registered as a view under
+    its name, and one row per model gives its row count.
     """
     root = out_root or new_run_folder(spark, "warehouse")
     version = wh.new_version()
     built = build_models(spark, _models(spark, base_dir), wh.version_root(root, version))
     if has_errors(quality_report(built)):
         return spark.createDataFrame([], MODEL_COUNTS_SCHEMA)
+    rollup = rollups.daily_order_rollup(built["fct_orders"], built["stg_customers"])
+    wh.write_table(rollup, wh.model_path(wh.version_root(root, version), DAILY_ROLLUP))
     wh.mark_published(spark, root, version)
     wh.publish_views(built)
     counts = row_count_frame(built)
     return counts.select(F.col("table_name").alias("model"), "nb_rows")
 
 
+def open_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
+    """The daily order rollup stored with the newest published version under ``root``."""
+    version = wh.version_root(root, wh.current_version(spark, root))
+    return spark.read.parquet(wh.model_path(version, DAILY_ROLLUP))
+
+
 def open_warehouse(spark: SparkSession, root: str, register_views: bool = False) -> Models:
     """The newest published models under ``root``, as ``Models`` for the reports."""
     tables = wh.open_published(spark, root, list(ALL_MODELS))
