@@ -22,7 +22,9 @@ JOBS = [report_jobs.monthly_revenue, report_jobs.top_customers, report_jobs.cate
         dashboard_jobs.ranked_customers, dashboard_jobs.top_category_share,
         dashboard_jobs.late_score_correlation, dashboard_jobs.dashboard_products_page,
         dashboard_jobs.label_categories, profiling_jobs.exploratory_analysis_run,
-        profiling_jobs.approx_geolocation_cardinality, warehouse_jobs.stg_geolocation]
+        profiling_jobs.approx_geolocation_cardinality, warehouse_jobs.stg_geolocation,
+        dashboard_jobs.daily_order_rollup, report_jobs.delivery_by_distance,
+        report_jobs.review_response_time, report_jobs.payment_mix, report_jobs.delivery_time_by_state]
 
 
 def plan_text(df) -> str:
