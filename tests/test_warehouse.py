@@ -80,3 +80,13 @@ def test_reports_on_published_warehouse_match_lazy_models(spark, scratch_dir):
         lazy = job(spark, data_dir("sf0.01")).collect()
         stored = job(spark, data_dir("sf0.01"), warehouse_root=out).collect()
         assert sorted(map(tuple, lazy)) == sorted(map(tuple, stored)), page
+
+
+def test_fact_files_are_written_per_month(spark, scratch_dir):
+    root = f"{scratch_dir}/marts"
+    warehouse.fct_orders(spark, data_dir("sf0.01"), root)
+    months = [d for d in os.listdir(f"{root}/fct_orders") if d.startswith("purchase_month=")]
+    files = {m: [f for f in os.listdir(f"{root}/fct_orders/{m}") if f.endswith(".parquet")] for m in months}
+    assert len(months) > 12
+    # a rebalance on the month gives each month its own task(s), not one file per task per month
+    assert sum(len(v) for v in files.values()) <= 2 * len(months)
