@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, hilbert_shards, language_mixture, license_scan, packing, quality_rules, url_filter
+from marketlens.llm import bpe, hilbert_shards, language_mixture, license_scan, packing, parity_join, quality_rules, url_filter
 from marketlens.llm.common import read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -61,3 +61,8 @@ def identify_document_languages(spark: SparkSession, base_dir: str) -> DataFrame
 def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find the licences that every document names."""
     return license_scan.scan_licenses(read_table(spark, base_dir, "documents"))
+
+
+def link_near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents whose three-word shingles are at least 90 percent alike."""
+    return parity_join.similar_documents(read_table(spark, base_dir, "documents"), width=3, similarity=0.9)
