@@ -24,13 +24,14 @@ import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 #: Distinct words whose ids one worker keeps; beyond it the memory starts anew.
 MEMORY_WORDS = 600_000
 #: Below this code point every engine agrees on what a letter is.
 SETTLED = 0x530
-ENCODED_SCHEMA = "doc_id long, n_tokens long, ids binary, decoded string"
+ENCODED_SCHEMA = "doc_id string, n_tokens long, ids binary, decoded string"
 
 
 def byte_letters() -> list[str]:
@@ -207,10 +208,11 @@ def token_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
             yield pd.DataFrame(rows, columns=["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"])
 
     return _over_texts(docs, vocabulary_path, "doc_id", "text", run,
-                       "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+                       "doc_id string, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
 
 def _over_texts(docs: DataFrame, vocabulary_path: str, id_col: str, text_col: str, run, schema: str) -> DataFrame:
     content = docs.sparkSession.sparkContext.broadcast(vocabulary(vocabulary_path))
-    slim = docs.select(docs[id_col].cast("long").alias("d"), docs[text_col].alias("t"))
-    return slim.mapInPandas(lambda batches: run(batches, content), schema)
+    slim = docs.select(docs[id_col].cast("string").alias("d")  # as text, since nulls would turn numbers into floats
+                       , docs[text_col].alias("t"))
+    return slim.mapInPandas(lambda batches: run(batches, content), schema).withColumn("doc_id", F.col("doc_id").cast("long"))

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.bpe import LibraryCodec, codec_for, vocabulary
 from marketlens.llm.common import global_positions
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id string, piece int, start long, length long, ids_crc32 long"
 PLACE_SCHEMA = "sequence_id long, offset long"
 
 
@@ -128,7 +128,8 @@ def cut_pieces(docs: DataFrame, vocabulary_path: str, capacity: int, end_id: int
                     rows.append((doc_id, piece, at // 4, len(part) // 4, zlib.crc32(part)))
             yield pd.DataFrame(rows, columns=["doc_id", "piece", "start", "length", "ids_crc32"])
 
-    return docs.select(docs[id_col].cast("long").alias("d"), docs[text_col].alias("t")).mapInPandas(run, PIECE_SCHEMA)
+    pieces = docs.select(docs[id_col].cast("string").alias("d"), docs[text_col].alias("t")).mapInPandas(run, PIECE_SCHEMA)
+    return pieces.withColumn("doc_id", F.col("doc_id").cast("long"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -179,7 +179,7 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     form no link; equal texts always do, also very short ones. Rows without an id keep
     a null id unless linked to one with an id.
     """
-    texts = docs.select(docs[id_col].cast("long").alias("d"), docs[text_col].alias("t"))
+    texts = docs.select(docs[id_col].cast("string").alias("d"), docs[text_col].alias("t"))
     groups = stored(candidate_groups(texts.select("t"), width, similarity))
     busy = docs.sparkSession.sparkContext.broadcast(node_filter(groups.select("node")))
 
@@ -192,10 +192,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
                 place = 0 if node is None else node & ((1 << FILTER_BITS) - 1)
                 compared = node is not None and int(busy.value[place >> 6]) >> (place & 63) & 1
                 rows.append((doc_id, len(shingles), node, shingles.tobytes() if compared else None))
-            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "shingles"])
-            yield frame.astype({"doc_id": "Int64", "node": "Int64"})
+            frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "shingles"], dtype=object)
+            yield frame.assign(node=pd.array([r[2] for r in rows], "Int64"))
 
-    described = stored(texts.mapInPandas(describe, "doc_id long, n_shingles long, node long, shingles binary"))
+    described = stored(texts.mapInPandas(describe, "doc_id string, n_shingles long, node long, shingles binary")
+                       .withColumn("doc_id", F.col("doc_id").cast("long")))
     sets = (described.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles"))
             .join(groups, "node"))
     # a large group is compared in pairs of parts of bounded size

@@ -93,22 +93,24 @@ def clean_lines(docs: DataFrame, text_col: str = "text", cleaned: str = "clean_t
         share, F.coalesce(F.try_divide(F.length(cleaned), F.length(text)), F.lit(0.0)))
 
 
-def judge_documents(docs: DataFrame, min_share: float = 0.5) -> DataFrame:
+def judge_documents(docs: DataFrame, min_share: float = 0.5, carry: list[str] | None = None) -> DataFrame:
     """Count what a text is made of and decide whether to keep it.
 
     Per row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``kept_share``. A null text has no
     words and fails. ``kept`` needs a document that does not fail by its counts and keeps
-    ``min_share`` of its text once its failing lines are gone.
+    ``min_share`` of its text once its failing lines are gone. Columns named in ``carry`` follow.
     """
+    carried = F.struct("doc_id", *(carry or [])).alias("_row")
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
     counted = docs.select(
-        "doc_id", F.col("text"),
+        carried, F.col("text"),
         let(words_of(text), lambda w: F.struct(F.size(w).cast("long").alias("n_words"), repeated_words(w).alias("n_repeat_words"))).alias("w"),
         length_without(text, BLANKS).alias("word_chars"), length_without(text, SYMBOLS).alias("n_symbols"),
         let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"))
     failed = (F.col("w.n_words") < 10) | (100 * F.col("w.n_repeat_words") > 20 * F.col("w.n_words"))
     return (clean_lines(counted, cleaned="_clean")
-            .select("doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-                    failed.alias("base_failed"), (~failed & (F.col("kept_share") >= min_share)).alias("kept"), "kept_share"))
+            .select("_row.doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+                    failed.alias("base_failed"), (~failed & (F.col("kept_share") >= min_share)).alias("kept"), "kept_share",
+                    *[f"_row.{c}" for c in carry or []]))

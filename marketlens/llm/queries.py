@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, hilbert_shards, language_mixture, license_scan, packing, parity_join, quality_rules, url_filter
+from marketlens.llm import bpe, hilbert_shards, html_wrapper, language_mixture, license_scan, neighbour_graph, packing, parity_join, quality_rules, url_filter
 from marketlens.llm.common import read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -66,3 +66,14 @@ def scan_document_licenses(spark: SparkSession, base_dir: str) -> DataFrame:
 def link_near_documents(spark: SparkSession, base_dir: str) -> DataFrame:
     """Group documents whose three-word shingles are at least 90 percent alike."""
     return parity_join.similar_documents(read_table(spark, base_dir, "documents"), width=3, similarity=0.9)
+
+
+def extract_page_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Extract the article of every page."""
+    return html_wrapper.extract_articles(read_table(spark, base_dir, "pages"))
+
+
+def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    vectors = read_table(spark, base_dir, "embeddings")
+    return neighbour_graph.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
