@@ -32,7 +32,8 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position") ->
     keys are spread over partitions by a row id. Only one count per partition
     is gathered to place each partition behind the ones before it.
     """
-    tied = df.withColumn("_tie", F.monotonically_increasing_id())
+    # stored first: finding the ranges reads the rows once more than sorting them
+    tied = stored(df.withColumn("_tie", F.monotonically_increasing_id()))
     ranged = tied.repartitionByRange(*order, "_tie").sortWithinPartitions(*order, "_tie").drop("_tie")
     # a generated id is (partition << 33) + the row's place in its partition
     kept = stored(ranged.withColumn("_row", F.monotonically_increasing_id()))
