@@ -21,12 +21,8 @@ def col(c: str | Column) -> Column:
 
 
 def round2(x: str | Column) -> Column:
-    """Round a double half away from zero to 2 decimals.
-
-    Rounds ``x * 100`` to a whole number and divides once, so a value such as
-    1.005, stored as 1.00499..., gives 1.0, the same as most SQL engines.
-    """
-    return F.round(col(x) * F.lit(100.0)) / F.lit(100.0)
+    """Round a double half away from zero to 2 decimals, by its shortest decimal form: 1.005 gives 1.01."""
+    return F.round(col(x), 2)
 
 
 def round6(x: str | Column) -> Column:

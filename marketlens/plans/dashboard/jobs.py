@@ -183,7 +183,7 @@ def label_categories(spark: SparkSession, base_dir: str,
 
 
 def label_codes(spark: SparkSession, base_dir: str,
-                mapping: Mapping[str, str] = labels.STATUS_LABELS_FR,
+                mapping: Mapping[str, str] = labels.STATUS_LABELS,
                 keep_unknown: bool = True) -> DataFrame:
     """Display label of every order status (unknown codes pass through by default)."""
     return labels.label_codes(_m(spark, base_dir).stg_orders, "order_status", mapping, keep_unknown)
@@ -216,7 +216,7 @@ def dashboard_overview_page(spark: SparkSession, base_dir: str, start=DEFAULT_ST
         kpis, trend = d.overview_kpis(m.fct_orders, m.stg_customers, f), d.monthly_trend(m.fct_orders, m.stg_customers, f)
         by_status = d.status_breakdown(m.fct_orders, m.stg_customers, f)
     by_status = by_status.withColumn("status_label",
-                                     labels.code_label("order_status", labels.STATUS_LABELS_FR))
+                                     labels.code_label("order_status", labels.STATUS_LABELS))
     return sections({
         "kpis": (kpis, []),
         "monthly_trend": (trend, ["month"]),
@@ -231,7 +231,7 @@ def dashboard_loyalty_page(spark: SparkSession, base_dir: str, start=DEFAULT_STA
     m, f = _m(spark, base_dir, warehouse_root), _flt(start, end, states)
     segments = d.loyalty_segments(m.stg_customers, m.fct_orders, f)
     shares = insights.segment_shares(segments).withColumn(
-        "label", labels.code_label("customer_type", labels.CUSTOMER_TYPE_LABELS_FR, keep_unknown=False))
+        "label", labels.readable_code("customer_type"))
     ranked = insights.ranked_customers(d.top_customers_ranked(m.stg_customers, m.fct_orders, f))
     return sections({
         "segments": (segments, ["customer_type"]),
@@ -244,16 +244,17 @@ def dashboard_loyalty_page(spark: SparkSession, base_dir: str, start=DEFAULT_STA
 
 
 def dashboard_products_page(spark: SparkSession, base_dir: str,
-                            warehouse_root: str | None = None) -> DataFrame:
+                            warehouse_root: str | None = None,
+                            category_labels: Mapping[str, str] | None = None) -> DataFrame:
     """Top categories with labels, catalogue totals, the top-three share and the best products."""
     products = _m(spark, base_dir, warehouse_root).dim_products
     cats = d.category_revenue(products)
     cats_labelled = cats.withColumn("label", labels.category_label("product_category_name",
-                                                                     labels.CATEGORY_LABELS_FR))
+                                                                     category_labels))
     totals = d.catalog_totals(products)
     best = labels.abbreviate_ids(d.top_products(products), "product_id")
     best = best.withColumn("category_label", labels.category_label("product_category_name",
-                                                                   labels.CATEGORY_LABELS_FR))
+                                                                   category_labels))
     return sections({
         "category_revenue": (cats_labelled, [F.desc("revenue"), "product_category_name"]),
         "catalog_totals": (totals, []),
@@ -263,12 +264,13 @@ def dashboard_products_page(spark: SparkSession, base_dir: str,
 
 
 def dashboard_delivery_page(spark: SparkSession, base_dir: str,
-                            warehouse_root: str | None = None) -> DataFrame:
+                            warehouse_root: str | None = None,
+                            category_labels: Mapping[str, str] | None = None) -> DataFrame:
     """Late rate and score per category, the worst fifteen, their correlation and the scores."""
     m = _m(spark, base_dir, warehouse_root)
     per_category = d.category_delivery_all(m.fct_order_items, m.dim_products, m.fct_orders)
     worst = insights.worst_late_categories(per_category).withColumn(
-        "label", labels.category_label("product_category_name", labels.CATEGORY_LABELS_FR))
+        "label", labels.category_label("product_category_name", category_labels))
     return sections({
         "category_delivery": (per_category, [F.desc("late_pct"), "product_category_name"]),
         "worst_late_categories": (worst, ["late_pct", "product_category_name"]),

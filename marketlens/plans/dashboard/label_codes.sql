@@ -1,7 +1,5 @@
-SELECT order_status,
-       CASE order_status
-           WHEN 'delivered' THEN 'Livrée' WHEN 'shipped' THEN 'Expédiée' WHEN 'canceled' THEN 'Annulée'
-           WHEN 'unavailable' THEN 'Indisponible' WHEN 'invoiced' THEN 'Facturée'
-           WHEN 'processing' THEN 'En préparation' WHEN 'created' THEN 'Créée' WHEN 'approved' THEN 'Approuvée'
-           ELSE order_status END AS status_label
-FROM (SELECT DISTINCT order_status FROM shop_orders)
+SELECT s.order_status, COALESCE(l.label, s.order_status) AS status_label
+FROM (SELECT DISTINCT order_status FROM shop_orders) s
+LEFT JOIN (VALUES ('created', 'Order placed'), ('approved', 'Payment accepted'), ('invoiced', 'Invoice issued'),
+                  ('processing', 'Being packed'), ('shipped', 'On its way'), ('delivered', 'Arrived'),
+                  ('canceled', 'Called off'), ('unavailable', 'Out of stock')) l(code, label) ON l.code = s.order_status

@@ -28,7 +28,7 @@ def section(name: str, df: DataFrame, order: Sequence | None = ()) -> DataFrame:
         position = F.row_number().over(Window.orderBy(*cols))
     return df.select(F.lit(name).alias("section"),
                      position.alias("position"),
-                     F.to_json(F.struct(*[F.col(c) for c in df.columns])).alias("payload"))
+                     F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"}).alias("payload"))
 
 
 def sections(parts: Mapping[str, tuple[DataFrame, Sequence | None]]) -> DataFrame:

@@ -40,11 +40,12 @@ def stream_source(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{{{name}.parquet}}"
 
 
-def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime = DEFAULT_AS_OF,
+def freshness_check(spark: SparkSession, base_dir: str, as_of: dt.datetime | str = DEFAULT_AS_OF,
                     warn_after: float = DEFAULT_WARN_HOURS,
                     error_after: float = DEFAULT_ERROR_HOURS) -> DataFrame:
     """Age of the newest order purchase and review creation compared with ``as_of``."""
     r = RawTables(spark, base_dir)
     return _freshness({"shop_orders": (r.shop_orders, "order_purchase_timestamp"),
                        "order_reviews": (r.order_reviews, "review_creation_date")},
-                      as_of, warn_after, error_after)
+                      dt.datetime.fromisoformat(as_of) if isinstance(as_of, str) else as_of,
+                      float(warn_after), float(error_after))

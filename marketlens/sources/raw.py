@@ -49,7 +49,8 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
               .option("quote", '"')
               .option("escape", '"')
               .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss[.SSSSSS]")
-              .option("nullValue", ""))
+              # no field holds this mark, so a blank field is NULL and a quoted empty one stays empty
+              .option("nullValue", "\u0001").option("emptyValue", ""))
     if name not in MULTILINE_TABLES:
         return reader.schema(schema).option("enforceSchema", False).csv(path)
     check_csv_header(spark, path, name)
@@ -63,14 +64,14 @@ def read_raw_csv(spark: SparkSession, path: str, name: str) -> DataFrame:
 
 
 def check_csv_header(spark: SparkSession, path: str, name: str) -> None:
-    """Fail when the first line of a CSV input is not the declared column names."""
-    first = spark.read.text(path).first()
-    line = (first[0] if first else "").lstrip("\ufeff").rstrip("\r")
-    found = [h[1:-1].replace('""', '"') if len(h) > 1 and h[0] == h[-1] == '"' else h
-             for h in line.split(",")]
-    expected = [f.name for f in RAW_SCHEMAS[name].fields]
-    if found != expected:
-        raise ValueError(f"{name}: header {found} differs from declared {expected}")
+    """Fail when the first line of any file of a CSV input is not the declared column names."""
+    quoted_or_not = ",".join(f'"?{f.name}"?' for f in RAW_SCHEMAS[name].fields)
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"), F.struct(
+        F.col("_metadata.file_block_start"), F.monotonically_increasing_id()).alias("place"))
+    wrong = (lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+             .where(~F.col("header").rlike(f"^\ufeff?{quoted_or_not}\r?$")).first())
+    if wrong:
+        raise ValueError(f"{name}: header of {wrong['file']} is {wrong['header']!r}, declared are {RAW_SCHEMAS[name].fieldNames()}")
 
 
 def check_columns(df: DataFrame, name: str) -> DataFrame:

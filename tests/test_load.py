@@ -76,7 +76,9 @@ def test_quoted_header_is_accepted(spark, scratch_dir):
               date_format="%Y-%m-%d %H:%M:%S.%f")
     from marketlens.sources.raw import read_raw_csv
     got = read_raw_csv(spark, path, "order_reviews")
-    assert sorted_rows(got) == sorted_rows(read_raw(spark, data_dir(SNAPSHOT), "order_reviews"))
+    # this writer quotes missing texts too, and a quoted empty field is an empty text
+    expected = read_raw(spark, data_dir(SNAPSHOT), "order_reviews").fillna("", ["review_comment_title", "review_comment_message"])
+    assert sorted_rows(got) == sorted_rows(expected)
 
 
 def test_folder_of_csv_parts(spark, scratch_dir):
@@ -100,7 +102,7 @@ def test_parquet_with_wrong_type_fails(spark, scratch_dir):
     raw = f"{scratch_dir}/raw_in"
     os.makedirs(raw)
     for name in RAW_TABLES:
-        shutil.copy(f"{data_dir(SNAPSHOT)}/{name}.parquet", f"{raw}/{name}.parquet")
+        shutil.copyfile(f"{data_dir(SNAPSHOT)}/{name}.parquet", f"{raw}/{name}.parquet")
     lines = pq.read_table(f"{raw}/order_lines.parquet")
     # made-up corruption: prices stored as text
     i = lines.schema.get_field_index("price")
@@ -108,3 +110,18 @@ def test_parquet_with_wrong_type_fails(spark, scratch_dir):
     pq.write_table(as_text, f"{raw}/order_lines.parquet")
     with pytest.raises(Exception):
         warehouse.load_raw_sources(spark, raw, f"{scratch_dir}/out").collect()
+
+
+def test_swapped_header_in_a_later_review_file_fails(spark, scratch_dir):
+    # made-up reviews; the second file swaps title and message
+    header = "review_id,order_id,review_score,review_comment_title,review_comment_message,review_creation_date,review_answer_timestamp"
+    swapped = header.replace("title", "x").replace("message", "title").replace("comment_x", "comment_message")
+    os.makedirs(f"{scratch_dir}/order_reviews.csv")
+    for i, names in enumerate((header, swapped)):
+        with open(f"{scratch_dir}/order_reviews.csv/{i}.csv", "w", encoding="utf-8", newline="") as f:
+            f.write(f'{names}\r\nr{i},o{i},5,"",,2018-01-01 00:00:00,2018-01-02 00:00:00\r\n')
+    from marketlens.sources.raw import read_raw_csv
+    with pytest.raises(ValueError, match="1.csv"):
+        read_raw_csv(spark, f"{scratch_dir}/order_reviews.csv", "order_reviews")
+    row = read_raw_csv(spark, f"{scratch_dir}/order_reviews.csv/0.csv", "order_reviews").first()
+    assert (row.review_comment_title, row.review_comment_message) == ("", None)

@@ -28,7 +28,7 @@ def sections_of(df) -> dict[str, list[dict]]:
 
 
 def as_json_rows(df) -> list[dict]:
-    return [json.loads(r[0]) for r in df.select(F.to_json(F.struct(*df.columns))).collect()]
+    return [json.loads(r[0]) for r in df.select(F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"})).collect()]
 
 
 def same_rows(section_rows, standalone_rows):

@@ -137,7 +137,7 @@ def test_latest_city_and_state_chosen_separately(spark):
     assert dim["u1"].first_order_at == T(2018, 1, 1) and dim["u1"].last_order_at == T(2018, 2, 1)
 
 
-@pytest.mark.parametrize("value,expected", [(1.005, 1.0), (2.675, 2.68), (0.125, 0.13),
+@pytest.mark.parametrize("value,expected", [(1.005, 1.01), (2.675, 2.68), (0.125, 0.13),
                                             (-0.125, -0.13), (12.345, 12.35), (None, None)])
 def test_round2_half_away_from_zero(spark, value, expected):
     df = spark.createDataFrame([Row(x=value)], "x double")

@@ -41,7 +41,7 @@ def test_failed_error_check_publishes_nothing(spark, scratch_dir):
     raw = f"{scratch_dir}/raw"
     os.makedirs(raw)
     for name in RAW_TABLES:
-        shutil.copy(f"{data_dir(SNAPSHOT)}/{name}.parquet", f"{raw}/{name}.parquet")
+        shutil.copyfile(f"{data_dir(SNAPSHOT)}/{name}.parquet", f"{raw}/{name}.parquet")
     lines = pq.read_table(f"{raw}/order_lines.parquet")
     # a made-up line pointing to an order that does not exist
     orphan = lines.slice(0, 1).set_column(0, "order_id", pa.array(["0" * 32]))
