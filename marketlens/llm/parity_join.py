@@ -74,6 +74,15 @@ def most_different(size: float, similarity: float) -> int:
     return int((1 - similarity) / (1 + similarity) * 2 * size + 1e-9)
 
 
+def spare_blocks(differ: int, similarity: float) -> int:
+    """How many blocks to add so that a document's empty ones can be left out.
+
+    Twice the empty blocks expected of the smallest sets at a level, and one more.
+    """
+    per_block = similarity ** 2 * (1 + similarity) / (1 - similarity) / 2
+    return math.ceil(2 * differ * math.exp(-per_block)) + 1
+
+
 def block_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
     """The document's block values at its own size band and the next larger one.
 
@@ -85,12 +94,14 @@ def block_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
         differ = most_different(similarity ** -(level + 1), similarity)
         if not differ:
             continue  # only equal sets are alike, and those share their fingerprint
-        blocks = differ + 2  # two equal blocks at least, so one empty block can be left out
+        # similar sets share more than ``spare`` blocks, so one at least that is not empty
+        spare = spare_blocks(differ, similarity)
+        blocks = differ + 1 + spare
         owner = (shingles % np.uint64(blocks)).astype(np.uint16 if blocks < 1 << 16 else np.uint32)
         order = np.argsort(owner, kind="stable")
         held, first = np.unique(owner[order], return_index=True)
         values = np.bitwise_xor.reduceat(mix(shingles[order]), first)
-        if blocks - len(held) > 1:
+        if blocks - len(held) > spare:
             held, values = np.arange(blocks), _spread(held, values, blocks)
         keys.append(mix(values + held.astype(np.uint64) * ODD + np.uint64(level)))
     return np.concatenate(keys) if keys else np.empty(0, np.uint64)
@@ -155,7 +166,8 @@ def candidate_groups(texts: DataFrame, width: int, similarity: float) -> DataFra
                     yield pd.DataFrame({"key": np.concatenate(keys), "node": np.concatenate(nodes)})
 
     blocks = texts.mapInPandas(emit, "key long, node long")
-    pairs = blocks.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.collect_set("node").alias("nodes"))
+    # dealt out before grouping, since few keys occur twice in one task
+    pairs = blocks.repartition("key").groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"), F.collect_set("node").alias("nodes"))
     edges = pairs.where("low != high").select("low", F.explode("nodes").alias("node")).where("low != node")
     return connected_components(edges.select(F.col("low").alias("a"), F.col("node").alias("b")))
 
