@@ -74,6 +74,11 @@ def most_different(size: float, similarity: float) -> int:
     return int((1 - similarity) / (1 + similarity) * 2 * size + 1e-9)
 
 
+def size_band(size: int, similarity: float) -> int:
+    """Sets in bands further apart than one differ too much in size to be similar."""
+    return int(math.log(size) / -math.log(similarity) + 1e-9)
+
+
 def spare_blocks(differ: int, similarity: float) -> int:
     """How many blocks to add so that a document's empty ones can be left out.
 
@@ -88,7 +93,7 @@ def block_keys(shingles: np.ndarray, similarity: float) -> np.ndarray:
 
     Similar sets lie in one band or in neighbouring ones, so they meet in the larger set's band.
     """
-    band = int(math.log(len(shingles)) / -math.log(similarity) + 1e-9)
+    band = size_band(len(shingles), similarity)
     keys = []
     for level in (band, band + 1):
         differ = most_different(similarity ** -(level + 1), similarity)
@@ -120,17 +125,30 @@ def bit_sketches(sets: list[np.ndarray], words: int) -> np.ndarray:
     return np.packbits(np.array(bits, np.uint8), axis=1).view(np.uint64)
 
 
-def similar_links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
-    """Links that join all sets connected by pairs of at least ``similarity``.
+def linked_by_sketch(nodes: np.ndarray, held: list[bytes], side: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between sets whose sketches do not rule out that they are similar; each sketch follows its set's size."""
+    rows = np.frombuffer(b"".join(held), np.uint64).reshape(len(held), -1)
+    yield from _links(nodes, rows[:, 0].astype(np.int64), rows[:, 1:], side, similarity, None)
+
+
+def linked_by_sets(nodes: np.ndarray, held: list[bytes], side: np.ndarray, similarity: float) -> Iterator[tuple[int, int]]:
+    """Links between sets that are at least ``similarity`` alike."""
+    sets = [np.frombuffer(x, np.uint64) for x in held]
+    sizes = np.array([len(s) for s in sets])
+    sketches = bit_sketches(sets, max(4, most_different(sizes.max(), similarity) // 16))
+    yield from _links(nodes, sizes, sketches, side, similarity, sets)
+
+
+def _links(nodes: np.ndarray, sizes: np.ndarray, sketches: np.ndarray, side: np.ndarray, similarity: float,
+           sets: list[np.ndarray] | None) -> Iterator[tuple[int, int]]:
+    """Links that join all sets connected by similar pairs.
 
     With two sides, only pairs across them are compared. Pairs already joined are
     skipped, so there are fewer links than sets.
     """
-    sizes = np.array([len(s) for s in sets])
-    sketches = bit_sketches(sets, max(4, most_different(sizes.max(), similarity) // 16))
-    root = np.arange(len(sets))
+    root = np.arange(len(sizes))
     across = len(np.unique(side)) > 1
-    for i in range(len(sets) - 1):
+    for i in range(len(sizes) - 1):
         small, large = np.minimum(sizes[i], sizes[i + 1:]), np.maximum(sizes[i], sizes[i + 1:])
         open_ = (root[i + 1:] != root[i]) & (small >= similarity * large - 1e-6)
         if across:
@@ -140,10 +158,60 @@ def similar_links(nodes: np.ndarray, sets: list[np.ndarray], side: np.ndarray, s
         for j in rest[apart <= (1 - similarity) / (1 + similarity) * (sizes[i] + sizes[rest]) + 1e-6]:
             if root[i] == root[j]:
                 continue
-            shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
-            if 100 * shared >= round(100 * similarity) * (sizes[i] + sizes[j] - shared):
-                root[root == root[j]] = root[i]
-                yield int(nodes[i]), int(nodes[j])
+            if sets is not None:
+                shared = len(np.intersect1d(sets[i], sets[j], assume_unique=True))
+                if 100 * shared < round(100 * similarity) * (sizes[i] + sizes[j] - shared):
+                    continue
+            root[root == root[j]] = root[i]
+            yield int(nodes[i]), int(nodes[j])
+
+
+def sketched(described: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """``component``, ``node`` and ``held`` (size and bit sketch) of all grouped sets, per size band.
+
+    Like the blocks, a sketch is made for a set's own band and the next, whose bits are as many for all sets.
+    """
+    def sketch(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = []
+            for node, held in zip(batch["node"], batch["shingles"], strict=True):
+                shingles = np.frombuffer(held, np.uint64)
+                for level in (band := size_band(len(shingles), similarity), band + 1):
+                    bits = bit_sketches([shingles], 4 + int(similarity ** -(level + 1) / 16))[0]
+                    rows.append((node, level, np.array([len(shingles)], np.uint64).tobytes() + bits.tobytes()))
+            yield pd.DataFrame(rows, columns=["node", "level", "held"])
+
+    rows = described.where("shingles is not null").select("node", "shingles").mapInPandas(sketch, "node long, level int, held binary")
+    # copies of one set have one sketch
+    return rows.groupBy("node", "level").agg(F.first("held").alias("held")).join(groups, "node").select(
+        F.xxhash64("component", "level").alias("component"), "node", "held")
+
+
+def compare_parts(held: DataFrame, similarity: float, links) -> DataFrame:
+    """Links (``a``, ``b``) within each ``component`` of ``held``, a large one compared in pairs of parts of bounded size."""
+    parts = held.groupBy("component").agg(F.ceil(F.sum(F.length("held")) / BLOCK_BYTES).cast("int").alias("parts"), F.count("*").alias("n")).where("n > 1")
+    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
+    dealt = (held.join(parts, "component").withColumn("part", part)
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+             .select("component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "node", "held"))
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        def found(rows: list[tuple]) -> pd.DataFrame:
+            sides, nodes, values = zip(*rows, strict=True)
+            return pd.DataFrame(list(links(np.array(nodes), list(values), np.array(sides), similarity)), columns=["a", "b"], dtype="int64")
+
+        last, rows = None, []
+        for batch in batches:
+            for component, p, q, *row in batch.itertuples(index=False):
+                if (component, p, q) != last and rows:
+                    yield found(rows)
+                    rows = []
+                last = (component, p, q)
+                rows.append(row)
+        if rows:
+            yield found(rows)
+
+    return dealt.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q").mapInPandas(compare, "a long, b long")
 
 
 def candidate_groups(texts: DataFrame, width: int, similarity: float) -> DataFrame:
@@ -209,35 +277,11 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
 
     described = stored(texts.mapInPandas(describe, "doc_id string, n_shingles long, node long, shingles binary")
                        .withColumn("doc_id", F.col("doc_id").cast("long")))
-    sets = (described.where("shingles is not null").groupBy("node").agg(F.first("shingles").alias("shingles"))
-            .join(groups, "node"))
-    # a large group is compared in pairs of parts of bounded size
-    parts = groups.join(sets.select("node", F.length("shingles").alias("size")), "node").groupBy("component").agg(
-        F.ceil(F.sum("size") / BLOCK_BYTES).cast("int").alias("parts"))
-    part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    dealt = (sets.join(parts, "component").withColumn("part", part)
-             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-             .select("component", F.least("part", "other").alias("p"), F.greatest("part", "other").alias("q"), "part", "node", "shingles"))
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        def links(rows: list[tuple]) -> pd.DataFrame:
-            nodes, sides = np.array([r[1] for r in rows]), np.array([r[0] for r in rows])
-            held = [np.frombuffer(r[2], np.uint64) for r in rows]
-            return pd.DataFrame(list(similar_links(nodes, held, sides, similarity)), columns=["a", "b"], dtype="int64")
-
-        last, rows = None, []
-        for batch in batches:
-            for component, p, q, *row in batch.itertuples(index=False):
-                if (component, p, q) != last and rows:
-                    yield links(rows)
-                    rows = []
-                last = (component, p, q)
-                rows.append(row)
-        if rows:
-            yield links(rows)
-
-    ordered = dealt.repartition("component", "p", "q").sortWithinPartitions("component", "p", "q")
-    joined = connected_components(ordered.mapInPandas(compare, "a long, b long"))
+    # sketches are a small part of the sets' size, and split loosely linked groups before any set moves
+    close = connected_components(compare_parts(sketched(described, groups, similarity), similarity, linked_by_sketch))
+    held = (described.where("shingles is not null").select("node", "shingles").join(close, "node")
+            .groupBy("node").agg(F.first("component").alias("component"), F.first("shingles").alias("held")))
+    joined = connected_components(compare_parts(held, similarity, linked_by_sets))
     rooted = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left").withColumn("root", F.coalesce("component", "node"))
     lowest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
     return rooted.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
