@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.session import durable_root
 
+FILTER_BITS = 26
+
 
 def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """The table ``name`` of ``base_dir``, stored as ``<name>.parquet``."""
@@ -47,3 +50,21 @@ def global_positions(df: DataFrame, order: list[str], name: str = "position") ->
     return (kept.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(name, F.col("_start") + F.col("_row").bitwiseAND(F.lit((1 << 33) - 1)))
             .drop("_part", "_start", "_row"))
+
+
+def hash_filter(hashes: DataFrame) -> np.ndarray:
+    """A bit array of fixed size that holds all values of the one column of ``hashes``, and few others."""
+    h = F.col(hashes.columns[0])
+    bits = 1 << FILTER_BITS
+    place = F.pmod(h, F.lit(bits))
+    words = hashes.groupBy(F.shiftright(place, 6).cast("int").alias("w")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), (place % 64).cast("int"))).alias("bits")).where("w is not null").toPandas()
+    out = np.zeros(bits >> 6, np.int64)
+    out[words["w"]] = words["bits"]
+    return out
+
+
+def may_hold(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    """Which of ``hashes`` are in the filter ``bits``, or look as if they were."""
+    place = hashes & ((1 << FILTER_BITS) - 1)
+    return (bits[place >> 6] >> (place & 63)) & 1 == 1
