@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from marketlens.llm.common import read_table
 from marketlens.llm.language_mixture import UNKNOWN, identify_languages
 from marketlens.llm.packing import pack_documents
-from marketlens.llm.parity_join import similar_documents
+from marketlens.llm.parity_join import without_near_copies
 from marketlens.llm.quality_rules import judge_documents
 from marketlens.llm.queries import word_vocabulary
 from marketlens.session import new_run_folder
@@ -31,13 +31,8 @@ def keep_clean_text(spark: SparkSession, docs: DataFrame, base_dir: str) -> Data
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group (five-word shingles, 0.8 alike).
-
-    Documents without an id have nothing to be told apart by and stay.
-    """
-    groups = similar_documents(docs, width=5, similarity=0.8)
-    copies = groups.where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*COLUMNS)
+    """Keep the document with the smallest id of each near-duplicate group (five-word shingles, 0.8 alike)."""
+    return without_near_copies(docs, width=5, similarity=0.8).select(*COLUMNS)
 
 
 def pack_for_training(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:

@@ -17,17 +17,16 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.components import connected_components
-from marketlens.llm.common import stored
+from marketlens.llm.common import hash_filter, may_hold, stored
 
 #: Words whose hashes one worker keeps at a time.
 MEMORY_WORDS = 500_000
 #: Bytes of shingle sets compared within one task at a time.
 BLOCK_BYTES = 4_000_000
-FILTER_BITS = 26
 ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -240,28 +239,19 @@ def candidate_groups(texts: DataFrame, width: int, similarity: float) -> DataFra
     return connected_components(edges.select(F.col("low").alias("a"), F.col("node").alias("b")))
 
 
-def node_filter(nodes: DataFrame) -> np.ndarray:
-    """A bit array of fixed size that holds all ``nodes`` and few others."""
-    place = F.pmod("node", F.lit(1 << FILTER_BITS))
-    words = nodes.groupBy(F.shiftright(place, 6).cast("int").alias("w")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(node, {1 << FILTER_BITS}) & 63 as int))")).alias("bits")).toPandas()
-    out = np.zeros(1 << (FILTER_BITS - 6), np.int64)
-    out[words["w"]] = words["bits"]
-    return out
-
-
 def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
                       similarity: float = 0.8) -> DataFrame:
     """Group all documents connected by pairs whose shingle sets are at least ``similarity`` alike.
 
-    Returns one row per input row: ``doc_id``, ``n_shingles`` and ``component_id``,
-    the smallest ``doc_id`` that links lead to. Texts that are null or have no word
+    Returns one row per input row: ``doc_id``, ``n_shingles``, ``component_id``
+    (the smallest ``doc_id`` that links lead to), ``group_key`` (the same number for all
+    rows of a group, null without words) and ``text_hash``. Texts that are null or have no word
     form no link; equal texts always do, also very short ones. Rows without an id keep
     a null id unless linked to one with an id.
     """
     texts = docs.select(docs[id_col].cast("string").alias("d"), docs[text_col].alias("t"))
     groups = stored(candidate_groups(texts.select("t"), width, similarity))
-    busy = docs.sparkSession.sparkContext.broadcast(node_filter(groups.select("node")))
+    busy = docs.sparkSession.sparkContext.broadcast(hash_filter(groups.select("node")))
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -269,19 +259,44 @@ def similar_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
             for doc_id, text in zip(batch["d"], batch["t"], strict=True):
                 shingles = shingle_set(text, width)
                 node = fingerprint(shingles)
-                place = 0 if node is None else node & ((1 << FILTER_BITS) - 1)
-                compared = node is not None and int(busy.value[place >> 6]) >> (place & 63) & 1
+                compared = node is not None and may_hold(busy.value, np.int64(node))
                 rows.append((doc_id, len(shingles), node, shingles.tobytes() if compared else None))
             frame = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "shingles"], dtype=object)
-            yield frame.assign(node=pd.array([r[2] for r in rows], "Int64"))
+            yield frame.assign(node=pd.array([r[2] for r in rows], "Int64"), text_hash=batch["h"].to_numpy())
 
-    described = stored(texts.mapInPandas(describe, "doc_id string, n_shingles long, node long, shingles binary")
+    described = stored(texts.withColumn("h", F.xxhash64("t"))
+                       .mapInPandas(describe, "doc_id string, n_shingles long, node long, shingles binary, text_hash long")
                        .withColumn("doc_id", F.col("doc_id").cast("long")))
     # sketches are a small part of the sets' size, and split loosely linked groups before any set moves
     close = connected_components(compare_parts(sketched(described, groups, similarity), similarity, linked_by_sketch))
     held = (described.where("shingles is not null").select("node", "shingles").join(close, "node")
             .groupBy("node").agg(F.first("component").alias("component"), F.first("shingles").alias("held")))
     joined = connected_components(compare_parts(held, similarity, linked_by_sets))
-    rooted = described.select("doc_id", "n_shingles", "node").join(joined, "node", "left").withColumn("root", F.coalesce("component", "node"))
+    rooted = described.select("doc_id", "n_shingles", "node", "text_hash").join(joined, "node", "left").withColumn("root", F.coalesce("component", "node"))
     lowest = rooted.where("root is not null").groupBy("root").agg(F.min("doc_id").alias("lowest"))
-    return rooted.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
+    return rooted.join(lowest, "root", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"),
+                                                      F.col("root").alias("group_key"), "text_hash")
+
+
+def without_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", width: int = 5,
+                        similarity: float = 0.8) -> DataFrame:
+    """Keep one row of each group that ``similar_documents`` finds, with all its columns.
+
+    That with the smallest id stays, one without an id only where no other has one;
+    between equal ids the text's hash decides, and of rows equal in both any one stays.
+    Different texts that share an id are told apart. Rows without words all stay.
+    """
+    def key(doc_id: Column, text_hash: Column) -> Column:
+        return F.struct(doc_id.isNull().alias("no_id"), F.coalesce(doc_id, F.lit(0)).alias("id"), text_hash.alias("text_hash"))
+
+    groups = similar_documents(docs, id_col, text_col, width, similarity).where("group_key is not null")
+    rows = stored(groups.groupBy("group_key", key(F.col("doc_id"), F.col("text_hash")).alias("_key")).agg(F.count("*").alias("n")))
+    first = rows.groupBy("group_key").agg(F.min("_key").alias("first"))
+    marked = stored(rows.join(first, "group_key").select("_key", (F.col("_key") == F.col("first")).alias("stays"), "n")
+                    .where("not stays or n > 1"))
+    keyed = docs.withColumn("_key", key(docs[id_col].cast("long"), F.xxhash64(docs[text_col])))
+    single = keyed.join(marked.select("_key"), "_key", "left_anti").drop("_key")
+    repeated = marked.where("stays").select("_key")
+    if repeated.isEmpty():
+        return single
+    return single.unionByName(keyed.join(repeated, "_key").dropDuplicates(["_key"]).drop("_key"))

@@ -114,3 +114,15 @@ def test_near_copies_equal_all_pairs(spark):
     rows = parity_join.similar_documents(docs, width=3, similarity=0.9).orderBy("doc_id").collect()
     assert [(r.component_id, r.n_shingles) for r in rows] == [(a, len(s)) for a, s in zip(lowest, sets, strict=True)]
     assert parity_join.similar_documents(docs.limit(0)).count() == 0
+
+
+def test_one_row_of_each_group_stays(spark):
+    # made-up rows: a repeated row, two texts that share an id, a copy without an id, and texts without words
+    a, b = "one two three four five six seven", "red green blue black white grey pink"
+    rows = [(1, a), (1, a), (2, a), (None, a), (3, b), (1, b), (4, None), (4, " "), (3, "alone in this small table")]
+    docs = spark.createDataFrame([(*r, "x") for r in rows], "doc_id long, text string, n_shingles string")
+    kept = parity_join.without_near_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(1, a), (1, b), (4, None), (4, " "), (3, "alone in this small table")], key=str)
+    assert parity_join.without_near_copies(docs.limit(0)).count() == 0
