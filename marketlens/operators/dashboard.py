@@ -178,9 +178,9 @@ def top_products(dim_products: DataFrame, n: int = 10) -> DataFrame:
 
 
 def category_delivery_all(fct_order_items: DataFrame, dim_products: DataFrame,
-                          fct_orders: DataFrame, min_orders: int = 100) -> DataFrame:
+                          order_scores: DataFrame, min_orders: int = 100) -> DataFrame:
     """Late rate and score of every named category with enough delivered orders."""
-    items = reports.delivered_item_scores(fct_order_items, dim_products, fct_orders)
+    items = reports.delivered_item_scores(fct_order_items, dim_products, order_scores)
     items = items.where(F.col("product_category_name").isNotNull())
     return (reports.category_delivery_stats(items, min_orders)
             .orderBy(F.desc_nulls_last("late_pct"), F.asc("product_category_name")))

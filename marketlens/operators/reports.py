@@ -103,9 +103,11 @@ def unsold_products(dim_products: DataFrame) -> DataFrame:
 
 
 def delivered_item_scores(fct_order_items: DataFrame, dim_products: DataFrame,
-                          fct_orders: DataFrame) -> DataFrame:
+                          order_scores: DataFrame) -> DataFrame:
     """Delivered items with their product category, lateness and order review score.
 
+    ``order_scores`` has each reviewed order's ``avg_review_score``: the order
+    fact, or the review totals alone, which spares reading the orders again.
     Both order-side inputs join on ``order_id`` and share one partitioning. The
     product join is on ``product_id``; a hot product becomes a skewed partition
     there, which adaptive execution splits at run time when the product side is
@@ -113,9 +115,9 @@ def delivered_item_scores(fct_order_items: DataFrame, dim_products: DataFrame,
     """
     items = fct_order_items.where(F.col("order_status") == F.lit("delivered")).select(
         "order_id", "product_id", "is_late_delivery")
-    scores = fct_orders.select("order_id", "avg_review_score")
+    scores = order_scores.select("order_id", "avg_review_score")
     cats = dim_products.select("product_id", "product_category_name")
-    return items.join(scores, "order_id", "inner").join(cats, "product_id", "inner")
+    return items.join(scores, "order_id", "left").join(cats, "product_id", "inner")
 
 
 def category_delivery_stats(items: DataFrame, min_orders: int) -> DataFrame:
@@ -134,9 +136,9 @@ def category_delivery_stats(items: DataFrame, min_orders: int) -> DataFrame:
 
 
 def category_delivery(fct_order_items: DataFrame, dim_products: DataFrame,
-                      fct_orders: DataFrame, min_orders: int = 100, n: int = 15) -> DataFrame:
+                      order_scores: DataFrame, min_orders: int = 100, n: int = 15) -> DataFrame:
     """Worst late rates among delivered items by category (NULL category included)."""
-    items = delivered_item_scores(fct_order_items, dim_products, fct_orders)
+    items = delivered_item_scores(fct_order_items, dim_products, order_scores)
     return (category_delivery_stats(items, min_orders)
             .orderBy(F.desc_nulls_last("late_pct"), F.asc_nulls_last("product_category_name"))
             .limit(n))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import quality as q
 from marketlens.plans.models import Models
-from marketlens.plans.warehouse.jobs import build_models
+from marketlens.plans.warehouse.jobs import build_models, open_warehouse
 from marketlens.session import new_run_folder
 from marketlens.sources.raw import RawTables
 
@@ -48,8 +48,14 @@ def check_unique_combination(spark: SparkSession, base_dir: str, model: str = "s
     return q.check_unique_combination(_m(spark, base_dir).get(model), columns)
 
 
-def quality_report(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
-    """The fifty checks, evaluated on the models stored once under ``out_root``."""
+def quality_report(spark: SparkSession, base_dir: str, out_root: str | None = None,
+                   warehouse_root: str | None = None) -> DataFrame:
+    """The fifty checks, on the published models of ``warehouse_root`` if given.
+
+    Otherwise the models are built from the raw inputs and stored once under ``out_root``.
+    """
+    if warehouse_root:
+        return q.quality_report(open_warehouse(spark, warehouse_root).all())
     built = build_models(spark, _m(spark, base_dir), out_root or new_run_folder(spark, "checked"))
     return q.quality_report(built)
 

@@ -1,5 +1,7 @@
 """Business report jobs: each reads the raw inputs of ``base_dir`` and returns one report.
 
+Given ``warehouse_root``, a report reads the published models there instead.
+
 ``business_analysis_run`` runs all eight at once on the published (stored)
 marts, as a batch would after the warehouse build.
 """
@@ -10,57 +12,67 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import logistics, reports
+from marketlens.operators.marts import reviews_per_order_totals
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
 from marketlens.plans.warehouse.jobs import open_warehouse
 
 
-def _m(spark: SparkSession, base_dir: str) -> Models:
-    return Models.from_dir(spark, base_dir)
+def _m(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> Models:
+    """Models of the published warehouse at ``warehouse_root`` if given, else planned from raw inputs."""
+    return open_warehouse(spark, warehouse_root) if warehouse_root else Models.from_dir(spark, base_dir)
 
 
-def monthly_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+def monthly_revenue(spark: SparkSession, base_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
     """Live orders, payment revenue and mean basket per purchase month."""
-    return reports.monthly_revenue(_m(spark, base_dir).fct_orders)
+    return reports.monthly_revenue(_m(spark, base_dir, warehouse_root).fct_orders)
 
 
-def revenue_by_status(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_status(spark: SparkSession, base_dir: str,
+                      warehouse_root: str | None = None) -> DataFrame:
     """Orders and payment revenue per order status."""
-    return reports.revenue_by_status(_m(spark, base_dir).fct_orders)
+    return reports.revenue_by_status(_m(spark, base_dir, warehouse_root).fct_orders)
 
 
-def revenue_by_customer_type(spark: SparkSession, base_dir: str) -> DataFrame:
+def revenue_by_customer_type(spark: SparkSession, base_dir: str,
+                             warehouse_root: str | None = None) -> DataFrame:
     """People, payment revenue and mean basket per lifetime loyalty type."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return reports.revenue_by_customer_type(m.stg_customers, m.fct_orders)
 
 
-def top_customers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def top_customers(spark: SparkSession, base_dir: str, n: int = 10,
+                  warehouse_root: str | None = None) -> DataFrame:
     """The ``n`` people with the most payment revenue."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return reports.top_customers(m.stg_customers, m.fct_orders, n)
 
 
-def top_categories(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def top_categories(spark: SparkSession, base_dir: str, n: int = 10,
+                   warehouse_root: str | None = None) -> DataFrame:
     """The ``n`` categories with the most item revenue."""
-    return reports.top_categories(_m(spark, base_dir).dim_products, n)
+    return reports.top_categories(_m(spark, base_dir, warehouse_root).dim_products, n)
 
 
-def unsold_products(spark: SparkSession, base_dir: str) -> DataFrame:
+def unsold_products(spark: SparkSession, base_dir: str,
+                    warehouse_root: str | None = None) -> DataFrame:
     """Products never sold and their share of the catalogue."""
-    return reports.unsold_products(_m(spark, base_dir).dim_products)
+    return reports.unsold_products(_m(spark, base_dir, warehouse_root).dim_products)
 
 
 def category_delivery(spark: SparkSession, base_dir: str, min_orders: int = 100,
-                      n: int = 15) -> DataFrame:
+                      n: int = 15, warehouse_root: str | None = None) -> DataFrame:
     """The ``n`` worst category late rates among delivered items."""
-    m = _m(spark, base_dir)
-    return reports.category_delivery(m.fct_order_items, m.dim_products, m.fct_orders, min_orders, n)
+    m = _m(spark, base_dir, warehouse_root)
+    return reports.category_delivery(m.fct_order_items, m.dim_products,
+                                     reviews_per_order_totals(m.stg_reviews), min_orders, n)
 
 
-def top_sellers(spark: SparkSession, base_dir: str, n: int = 10) -> DataFrame:
+def top_sellers(spark: SparkSession, base_dir: str, n: int = 10,
+                warehouse_root: str | None = None) -> DataFrame:
     """The ``n`` sellers with the most item revenue and their late rate."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return reports.top_sellers(m.stg_sellers, m.stg_order_items, m.stg_orders, n)
 
 
@@ -78,7 +90,7 @@ def business_reports(m: Models) -> dict[str, tuple[DataFrame, list]]:
                            [F.desc("revenue"), F.asc_nulls_last("product_category_name")]),
         "unsold_products": (reports.unsold_products(m.dim_products), []),
         "category_delivery": (reports.category_delivery(m.fct_order_items, m.dim_products,
-                                                        m.fct_orders),
+                                                        reviews_per_order_totals(m.stg_reviews)),
                               [F.desc("late_pct"), F.asc_nulls_last("product_category_name")]),
         "top_sellers": (reports.top_sellers(m.stg_sellers, m.stg_order_items, m.stg_orders),
                         [F.desc("total_revenue"), "seller_id"]),
@@ -95,28 +107,31 @@ def business_analysis_run(spark: SparkSession, base_dir: str,
     its shuffle output for every report that needs it. ``position`` numbers
     each report's rows in its own order; ``payload`` is the row as JSON.
     """
-    m = open_warehouse(spark, warehouse_root) if warehouse_root else _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return sections(business_reports(m))
 
 
-def payment_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+def payment_mix(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
     """Payments, value, value share and mean instalments per payment type."""
-    return reports.payment_mix(_m(spark, base_dir).stg_payments)
+    return reports.payment_mix(_m(spark, base_dir, warehouse_root).stg_payments)
 
 
-def delivery_time_by_state(spark: SparkSession, base_dir: str) -> DataFrame:
+def delivery_time_by_state(spark: SparkSession, base_dir: str,
+                           warehouse_root: str | None = None) -> DataFrame:
     """Delivered orders, mean delivery days and late rate per customer state at order time."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return logistics.delivery_time_by_state(m.fct_orders, m.stg_customers)
 
 
-def delivery_by_distance(spark: SparkSession, base_dir: str) -> DataFrame:
+def delivery_by_distance(spark: SparkSession, base_dir: str,
+                         warehouse_root: str | None = None) -> DataFrame:
     """Delivered items by seller-to-customer distance band, with delivery days and late rate."""
-    m = _m(spark, base_dir)
+    m = _m(spark, base_dir, warehouse_root)
     return logistics.delivery_by_distance(m.fct_order_items, m.fct_orders, m.stg_sellers,
                                           m.stg_customers, m.stg_geolocation)
 
 
-def review_response_time(spark: SparkSession, base_dir: str) -> DataFrame:
+def review_response_time(spark: SparkSession, base_dir: str,
+                         warehouse_root: str | None = None) -> DataFrame:
     """Distinct answered reviews and mean and approximate median hours to answer, per review score."""
-    return reports.review_response_time(_m(spark, base_dir).stg_reviews)
+    return reports.review_response_time(_m(spark, base_dir, warehouse_root).stg_reviews)

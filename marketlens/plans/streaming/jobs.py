@@ -19,10 +19,10 @@ DEFAULT_ERROR_HOURS = 72.0
 
 
 def stream_monthly_revenue(spark: SparkSession, base_dir: str, state_root: str | None = None,
-                           max_files_per_trigger: int | None = 1) -> DataFrame:
+                           max_files_per_trigger: int | None = 1000) -> DataFrame:
     """Stream ``shop_orders`` and ``order_payments`` of ``base_dir`` into the monthly result.
 
-    Every file present is processed (one file per micro-batch by default) and
+    Every file present is processed (up to 1,000 files per micro-batch by default) and
     the stored monthly table is returned. A later call with the same
     ``state_root`` resumes after the files already processed.
     """

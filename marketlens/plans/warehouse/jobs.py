@@ -22,6 +22,7 @@ from marketlens.sources.raw import check_columns, read_raw, read_raw_csv, row_co
 from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 DAILY_ROLLUP = "daily_order_rollup"
+CHECK_REPORT = "quality_report"
 
 MODEL_COUNTS_SCHEMA = T.StructType([T.StructField("model", T.StringType()),
                                     T.StructField("nb_rows", T.LongType())])
@@ -167,7 +168,8 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = N
     """Build, check and publish the thirteen models.
 
     All models are written once, side by side, into a new version folder of
-    ``out_root`` and the fifty checks run on the stored tables. If an
+    ``out_root`` and the fifty checks run on the stored tables; their report is
+    stored beside them (see ``open_check_reports``). If an
     error-severity check fails nothing is published and the result is empty.
     Otherwise the daily order rollup that serves the overview page is stored
     beside the models, the version is marked published (readers of
@@ -177,7 +179,9 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = N
     root = out_root or new_run_folder(spark, "warehouse")
     version = wh.new_version()
     built = build_models(spark, _models(spark, base_dir), wh.version_root(root, version))
-    if has_errors(quality_report(built)):
+    report_path = wh.model_path(wh.version_root(root, version), CHECK_REPORT)
+    wh.write_table(quality_report(built), report_path)
+    if has_errors(spark.read.parquet(report_path)):
         return spark.createDataFrame([], MODEL_COUNTS_SCHEMA)
     rollup = rollups.daily_order_rollup(built["fct_orders"], built["stg_customers"])
     wh.write_table(rollup, wh.model_path(wh.version_root(root, version), DAILY_ROLLUP))
@@ -187,6 +191,12 @@ def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = N
     return counts.select(F.col("table_name").alias("model"), "nb_rows")
 
 
+def open_check_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The check reports of all builds under ``root``, also of those not published, with their ``version``."""
+    reports = spark.read.parquet(f"{root.rstrip('/')}/versions/*/{CHECK_REPORT}")
+    return reports.withColumn("version", F.regexp_extract("_metadata.file_path", f"([^/]+)/{CHECK_REPORT}/", 1))
+
+
 def open_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     """The daily order rollup stored with the newest published version under ``root``."""
     version = wh.version_root(root, wh.current_version(spark, root))
@@ -216,7 +226,11 @@ ORDER BY revenue DESC
 
 
 def run_ad_hoc_sql(spark: SparkSession, base_dir: str, text: str = EXAMPLE_AD_HOC_SQL,
-                   args: dict | None = None) -> DataFrame:
-    """Publish the thirteen models as views over the raw inputs and run ``text`` on them."""
-    wh.publish_views(_models(spark, base_dir).all())
-    return wh.run_sql(spark, text, args)
+                   args: dict | None = None, warehouse_root: str | None = None) -> DataFrame:
+    """Run ``text`` on the thirteen models, each a view under its name.
+
+    They are the published ones of ``warehouse_root`` if given, else planned from
+    the raw inputs. Views that were registered before stay as they were.
+    """
+    models = open_warehouse(spark, warehouse_root) if warehouse_root else _models(spark, base_dir)
+    return wh.run_sql_on(spark, models.all(), text, args)

@@ -81,6 +81,20 @@ def publish_views(models: Mapping[str, DataFrame]) -> None:
         df.createOrReplaceTempView(name)
 
 
+def run_sql_on(spark: SparkSession, models: Mapping[str, DataFrame], text: str,
+               args: Mapping[str, object] | None = None) -> DataFrame:
+    """Run SQL on ``models`` by name; views that already had these names are put back."""
+    before = {name: spark.table(name) for name in models
+              if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary}
+    publish_views(models)
+    try:
+        return run_sql(spark, text, args)
+    finally:
+        for name in models:
+            spark.catalog.dropTempView(name)
+        publish_views(before)
+
+
 def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None = None) -> DataFrame:
     """Run an analyst's SQL on the published views; ``args`` fills named ``:markers``."""
     return spark.sql(text, args=dict(args) if args else None)

@@ -90,18 +90,19 @@ class MonthlyRevenueTable:
     def _versions(self) -> DataFrame:
         return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path)
 
-    def _version(self, before: int | None = None) -> DataFrame:
-        v = self._versions()
-        if before is not None:
-            v = v.where(F.col("batch_id") < before)
-        newest = v.agg(F.max("batch_id")).collect()[0][0]
+    def _version(self) -> DataFrame:
+        newest = self._versions().agg(F.max("batch_id")).collect()[0][0]
         return self._versions().where(F.col("batch_id") == newest).drop("batch_id")
 
     def add_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` = the version before it plus this batch's changes."""
+        """Write version ``batch_id`` = the version before it plus this batch's changes.
+
+        Batches are numbered without gaps, so only that one version is read, however many there are.
+        """
+        before = self.spark.read.schema(T.StructType(MONTHLY_SCHEMA.fields[:-1])).parquet(f"{self.path}/batch_id={batch_id - 1}")
         per_month = changes.groupBy("month").agg(F.sum("d_orders").alias("nb_orders"),
                                                  F.sum("d_cents").alias("cents"))
-        merged = (self._version(before=batch_id).unionByName(per_month)
+        merged = (before.unionByName(per_month)
                   .groupBy("month").agg(F.sum("nb_orders").cast("long").alias("nb_orders"),
                                         F.sum("cents").cast("long").alias("cents")))
         merged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")

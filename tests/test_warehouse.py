@@ -50,6 +50,9 @@ def test_failed_error_check_publishes_nothing(spark, scratch_dir):
     assert warehouse.build_warehouse(spark, raw, out).count() == 0
     with pytest.raises(Exception):
         wh.current_version(spark, out)
+    # the stored report names the failed check without another build
+    failed = warehouse.open_check_reports(spark, out).where("status = 'error'").collect()
+    assert failed and all(r.version for r in failed)
 
 
 def test_invariants_between_models(spark):
@@ -90,3 +93,24 @@ def test_fact_files_are_written_per_month(spark, scratch_dir):
     assert len(months) > 12
     # a rebalance on the month gives each month its own task(s), not one file per task per month
     assert sum(len(v) for v in files.values()) <= 2 * len(months)
+
+
+def test_single_queries_read_the_published_warehouse(spark, scratch_dir):
+    from marketlens.plans.dashboard import jobs as dashboard_jobs
+    from marketlens.plans.reports import jobs as report_jobs
+    base, out = data_dir("sf0.01"), f"{scratch_dir}/wh"
+    warehouse.build_warehouse(spark, base, out)
+    spark.createDataFrame([(1,)], "kept int").createOrReplaceTempView("fct_orders")
+    for job in (dashboard_jobs.overview_kpis, dashboard_jobs.segment_shares, dashboard_jobs.late_score_correlation,
+                report_jobs.category_delivery, report_jobs.top_sellers, warehouse.run_ad_hoc_sql):
+        served = job(spark, base, warehouse_root=out)
+        assert all(f"{out}/versions/" in path for path in served.inputFiles()), job.__name__
+        assert sorted(served.collect(), key=str) == sorted(job(spark, base).collect(), key=str), job.__name__
+    assert spark.table("fct_orders").columns == ["kept"]
+    spark.catalog.dropTempView("fct_orders")
+
+
+def test_category_delivery_reads_orders_once(spark):
+    from marketlens.plans.reports import jobs as report_jobs
+    plan = report_jobs.category_delivery(spark, data_dir("sf0.01"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("sf0.01/shop_orders.parquet") == 1
