@@ -74,7 +74,7 @@ def delivery_time_by_state(fct_orders: DataFrame, stg_customers: DataFrame) -> D
             .orderBy(F.desc_nulls_last("avg_delivery_days"), F.asc_nulls_last("customer_state")))
 
 
-def delivery_by_distance(fct_order_items: DataFrame, fct_orders: DataFrame, stg_sellers: DataFrame,
+def delivery_by_distance(stg_order_items: DataFrame, fct_orders: DataFrame, stg_sellers: DataFrame,
                          stg_customers: DataFrame, stg_geolocation: DataFrame) -> DataFrame:
     """Delivered items by seller-to-customer distance band: orders, items, mean days, late rate.
 
@@ -90,10 +90,9 @@ def delivery_by_distance(fct_order_items: DataFrame, fct_orders: DataFrame, stg_
     customer_at = stg_customers.join(
         cent, stg_customers["customer_zip_code_prefix"] == cent["zip_code_prefix"], "left").select(
         "customer_id", F.col("lat").alias("c_lat"), F.col("lng").alias("c_lng"))
-    items = fct_order_items.where(F.col("order_status") == "delivered").select(
-        "order_id", "seller_id", "customer_id", "is_late_delivery")
-    days = fct_orders.select("order_id", "delivery_days")
-    rows = (items.join(days, "order_id", "left")
+    delivered = fct_orders.where(F.col("order_status") == "delivered").select(
+        "order_id", "customer_id", "is_late_delivery", "delivery_days")
+    rows = (stg_order_items.select("order_id", "seller_id").join(delivered, "order_id")
             .join(seller_at, "seller_id", "left")
             .join(customer_at, "customer_id", "left"))
     km = haversine_km(F.col("s_lat"), F.col("s_lng"), F.col("c_lat"), F.col("c_lng"))

@@ -16,6 +16,7 @@ from marketlens.operators.marts import reviews_per_order_totals
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
 from marketlens.plans.warehouse.jobs import open_warehouse
+from marketlens.session import new_run_folder
 
 
 def _m(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> Models:
@@ -102,13 +103,23 @@ def business_analysis_run(spark: SparkSession, base_dir: str,
     """The eight business reports in one result: ``section, position, payload``.
 
     With ``warehouse_root`` the reports read the published marts there;
-    otherwise the marts are planned from the raw inputs of ``base_dir`` inside
-    the same query, where Spark computes each shared aggregate once and reuses
-    its shuffle output for every report that needs it. ``position`` numbers
-    each report's rows in its own order; ``payload`` is the row as JSON.
+    otherwise the marts they share are built from the raw inputs of ``base_dir``
+    and stored once for this run. ``position`` numbers each report's rows in its
+    own order; ``payload`` is the row as JSON.
     """
-    m = _m(spark, base_dir, warehouse_root)
-    return sections(business_reports(m))
+    if warehouse_root:
+        return sections(business_reports(open_warehouse(spark, warehouse_root)))
+    return sections(business_reports(_with_stored_marts(spark, Models.from_dir(spark, base_dir))))
+
+
+def _with_stored_marts(spark: SparkSession, m: Models) -> Models:
+    """``m`` with the marts that several reports read written to the shared folder and read from there."""
+    folder = new_run_folder(spark, "business_analysis_run")
+    tables = m.all()
+    for name in ("fct_orders", "fct_order_items", "dim_products"):
+        tables[name].write.parquet(f"{folder}/{name}")
+        tables[name] = spark.read.parquet(f"{folder}/{name}")
+    return Models.from_tables(tables)
 
 
 def payment_mix(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
@@ -127,7 +138,7 @@ def delivery_by_distance(spark: SparkSession, base_dir: str,
                          warehouse_root: str | None = None) -> DataFrame:
     """Delivered items by seller-to-customer distance band, with delivery days and late rate."""
     m = _m(spark, base_dir, warehouse_root)
-    return logistics.delivery_by_distance(m.fct_order_items, m.fct_orders, m.stg_sellers,
+    return logistics.delivery_by_distance(m.stg_order_items, m.fct_orders, m.stg_sellers,
                                           m.stg_customers, m.stg_geolocation)
 
 

@@ -22,9 +22,9 @@ version. Every payment row counts, as often as it occurs.
 Spark commits the state and the source offsets together with the batch. A
 batch that is retried (same id, same rows, same starting state) rewrites only
 its own version folder, so no row is lost or counted twice, and a restart from
-the checkpoint resumes after the last committed batch. On a cluster, use the
-RocksDB state store provider (``rocksdb_state=True``) so the join and
-deduplication state lives on local disk rather than executor memory.
+the checkpoint resumes after the last committed batch. The join and
+deduplication state lives in RocksDB on local disk rather than in executor
+memory, unless ``rocksdb_state=False`` is given.
 """
 
 from __future__ import annotations
@@ -116,7 +116,7 @@ class MonthlyRevenueTable:
 
 def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame, state_root: str,
                           available_now: bool = False, processing_time: str | None = None,
-                          rocksdb_state: bool = False) -> tuple[StreamingQuery, MonthlyRevenueTable]:
+                          rocksdb_state: bool = True) -> tuple[StreamingQuery, MonthlyRevenueTable]:
     """Start the stream; returns the query and the table whose ``current()`` is the result.
 
     ``orders_stream`` and ``payments_stream`` are streaming frames with the raw

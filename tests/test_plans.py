@@ -50,6 +50,11 @@ def test_unused_children_are_pruned(spark):
     assert "order_lines" not in text and "order_reviews" not in text
 
 
+def test_distance_report_reads_orders_once(spark):
+    text = plan_text(report_jobs.delivery_by_distance(spark, data_dir("sf0.001")))
+    assert text.count("shop_orders.parquet") == 1
+
+
 def test_period_filter_reaches_stored_fact(spark, scratch_dir):
     root = f"{scratch_dir}/wh"
     warehouse_jobs.build_warehouse(spark, data_dir("sf0.001"), root)

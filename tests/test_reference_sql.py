@@ -1,11 +1,14 @@
 """Every query that has reference SQL returns what the SQL returns, on two snapshots.
 
 The SQL is run by DuckDB over the raw tables, independently of Spark. The
-``odd`` snapshot adds NULLs, repeated rows and repeated keys.
+``odd`` snapshot adds NULLs, repeated rows and repeated keys. Where a statement
+ends with an order, the rows must come in that order.
 """
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from compare import assert_same_rows, duckdb_rows
@@ -20,6 +23,8 @@ from marketlens.plans.warehouse import jobs as warehouse
 
 JOB_MODULES = (warehouse, reports, dashboard, profiling, quality, streaming)
 SQL = reference_sql()
+#: An order of the whole result, not one inside a subquery or window.
+FINAL_ORDER = re.compile(r"\bORDER BY[^()]*$", re.IGNORECASE)
 
 
 def job_for(name: str):
@@ -37,4 +42,4 @@ def test_matches_reference_sql(spark, name, snapshot):
     df = job_for(name)(spark, base)
     cols, expected = duckdb_rows(base, SQL[name])
     assert df.columns == cols
-    assert_same_rows([tuple(r) for r in df.collect()], expected)
+    assert_same_rows([tuple(r) for r in df.collect()], expected, ordered=bool(FINAL_ORDER.search(SQL[name])))
