@@ -42,6 +42,13 @@ def test_article_text(spark):
     assert [r.text for r in rows] == ["A & B One two three four", *[f"Text {i}" for i in range(1, 9)], "", ""]
 
 
+def test_classes_of_the_whole_page_mark_no_side_part():
+    # a made-up page
+    page = ("<html class='cookies'><body class='has-sidebar'><main id=social><article class='post social'><p>Long read</p>"
+            "<div class='social'>Share</div></article></main><div class=sidebar>Links</div>")
+    assert [text for _, text, aside in html_wrapper.slots_of(page) if not aside] == ["Long read"]
+
+
 def test_neighbours_are_found_with_exact_distances(spark):
     draw = np.random.default_rng(3)
     points = draw.normal(size=(600, 8)).astype(np.float32)
