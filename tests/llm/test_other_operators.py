@@ -42,6 +42,14 @@ def test_article_text(spark):
     assert [r.text for r in rows] == ["A & B One two three four", *[f"Text {i}" for i in range(1, 9)], "", ""]
 
 
+def test_pages_without_an_article_element_keep_their_text(spark):
+    # made-up pages of one host with two layouts, and of no host
+    marked, plain = "<body><article>Story {}</article><div>All about us</div>", "<body><div>Site name</div><p>Text {}</p>"
+    pages = [(i, url, (plain if i % 5 == 0 else marked).format(i)) for url in ("http://a.org/", None) for i in range(60)]
+    rows = html_wrapper.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()
+    assert len(rows) == 120 and {(r.page_id, r.text) for r in rows} == {(i, f"Story {i}" if i % 5 else f"Text {i}") for i in range(60)}
+
+
 def test_classes_of_the_whole_page_mark_no_side_part():
     # a made-up page
     page = ("<html class='cookies'><body class='has-sidebar'><main id=social><article class='post social'><p>Long read</p>"
