@@ -50,6 +50,18 @@ def test_pages_without_an_article_element_keep_their_text(spark):
     assert len(rows) == 120 and {(r.page_id, r.text) for r in rows} == {(i, f"Story {i}" if i % 5 else f"Text {i}") for i in range(60)}
 
 
+def test_template_is_what_different_pages_repeat():
+    # made-up pages: a notice on some pages, three near copies of one story, and a host of two pages
+    page = "<body><div>Site name</div>{}<p>{}</p><p>{} ends this long and quite different story.</p>"
+    notice, story = "<div>Closed on Monday</div>", "The same long story about a river, told again and again on this host."
+    pages = [page.format(notice if i % 2 else "", f"Story {i} begins here and goes on for a while.", i) for i in range(8)]
+    copies = [page.format("", story, f"Copy {i}") for i in range(3)]
+    template = html_wrapper.read_template(pages + copies)
+    assert [text for _, text in template] == ["Closed on Monday", "Site name"]
+    assert html_wrapper.article_text(pages[1], set(template)) == "Story 1 begins here and goes on for a while. 1 ends this long and quite different story."
+    assert html_wrapper.read_template(copies[:2]) == []
+
+
 def test_classes_of_the_whole_page_mark_no_side_part():
     # a made-up page
     page = ("<html class='cookies'><body class='has-sidebar'><main id=social><article class='post social'><p>Long read</p>"
