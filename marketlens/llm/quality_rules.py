@@ -21,6 +21,10 @@ BOILERPLATE = ("accept cookies|uses cookies|cookie policy|privacy policy|terms o
                "|enable javascript|skip to (main )?content|sign up for our newsletter|click here to"
                "|alle rechte vorbehalten|verwendet cookies|tous droits réservés|utilise des cookies"
                "|todos los derechos reservados|utiliza cookies")
+#: Letters that one such phrase accounts for at most, about a long sentence.
+PHRASE_REACH = 200
+#: Letters of the longest menu item.
+ITEM_LENGTH = 40
 
 
 def let(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -65,13 +69,28 @@ def repeated_words(words: Column, width: int = 5) -> Column:
     return let(windows_of(words, width), covered).cast("long")
 
 
+def total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0), lambda a, b: a + b)
+
+
+def standard_letters(line: Column) -> Column:
+    """Letters in sentences with standard page text, up to ``PHRASE_REACH`` for each phrase."""
+    return total(F.transform(F.split(line, r"(?<=[.!?])\s+"), lambda s: F.least(
+        F.length(s), PHRASE_REACH * (F.size(F.split(s, f"(?i){BOILERPLATE}")) - 1))))
+
+
+def menu_letters(items: Column) -> Column:
+    """Letters in short items, each with its separator."""
+    return total(F.transform(items, lambda i: F.when(F.length(i) <= ITEM_LENGTH, F.length(i) + 3).otherwise(0)))
+
+
 def line_kept(line: Column, max_symbols: float, max_capitals: float, min_distinct: float) -> Column:
     """True for a line that reads as running text; see ``clean_lines`` for the rules."""
     size = F.length(line)
     prose = (F.length(F.regexp_replace(line, SYMBOLS, "")) <= max_symbols * size)
     calm = (F.length(F.regexp_replace(line, r"[^\p{Lu}]+", "")) <= max_capitals * size) | (size < 20)
-    menu = F.size(F.split(line, r" [|»·>] ")) > 4
-    boilerplate = line.rlike(f"(?i){BOILERPLATE}")
+    menu = let(F.split(line, r" [|»·>] "), lambda items: (F.size(items) > 4) & (2 * menu_letters(items) > size))
+    boilerplate = line.rlike(f"(?i){BOILERPLATE}") & (2 * standard_letters(line) > size)
     varied = let(F.split(line, BLANKS), lambda w: F.size(F.array_distinct(w)) >= min_distinct * F.sqrt(F.size(w).cast("double")))
     return prose & calm & ~menu & ~boilerplate & varied
 
@@ -82,8 +101,9 @@ def clean_lines(docs: DataFrame, text_col: str = "text", cleaned: str = "clean_t
 
     A line fails when symbols (``#*$%&|<>``) make up more than ``max_symbols`` of it,
     capitals more than ``max_capitals`` (from 20 letters on), when it has more than
-    four items parted by ``|``, ``»``, ``·`` or ``>``, holds standard page text, or has
-    fewer distinct words than ``min_distinct`` times the root of its words. Lines
+    four items parted by ``|``, ``»``, ``·`` or ``>`` and short ones make up most of it,
+    when sentences with standard page text make up most of it, or when it has fewer
+    distinct words than ``min_distinct`` times the root of its words. Lines
     without a final full stop stay, as headings and lists need none. Null gives
     null and 0; a text without letters gives 0. All columns of ``docs`` stay.
     """

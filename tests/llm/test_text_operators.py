@@ -74,6 +74,17 @@ def test_line_cleaning_keeps_prose_and_drops_menus(spark):
     assert row.clean_text == f"{PROSE}\nA heading"
 
 
+def test_one_phrase_or_a_few_separators_do_not_fail_a_long_line(spark):
+    # made-up documents of one line: prose with a phrase or separators, also without full stops, and standard text or a menu alone
+    prose = " ".join(f"In year {i} the miller of village {i * 7} sold {i * 3} sacks of flour to baker number {i * 11}." for i in range(12))
+    menu = " | ".join(f"Item {i}" for i in range(60))
+    good = [f"{prose} Read our privacy policy.", f"{prose} Home | News | Sport | Shop | Help", f"{prose} click here to go on".replace(".", ""),
+            prose.replace(". In year", " | In year")]
+    bad = ["We use it as our privacy policy says. " * 9, "Read the cookie policy and privacy policy and terms of use, all rights reserved " * 9, menu]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    assert [r.kept_share for r in quality_rules.clean_lines(rows, min_distinct=0).collect()] == [1.0] * 4 + [0.0] * 3
+
+
 def test_licences(docs):
     rows = {i: r for i, r in enumerate(license_scan.scan_licenses(docs).collect())}
     assert (rows[10].base_labels, rows[10].labels, rows[10].first_word, rows[10].score) == ("apache", "apache", 3, 1.0)
