@@ -2,13 +2,15 @@
 
 Vectors first meet in small groups around sampled anchors. Then rounds of
 NN-descent join each vector's neighbours, and those it is a neighbour of, with
-one another: neighbours of neighbours are likely neighbours. A query walks the
-graph from its own node, always on from its nearest nodes not yet visited, and
-the nodes it ends with are ranked by their exact distance.
+one another: neighbours of neighbours are likely neighbours. They go on until few
+neighbours still change. A query walks the graph from its own node, always on from
+its nearest nodes not yet visited, until none of them is left, and the nodes it
+ends with are ranked by their exact distance.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -96,16 +98,28 @@ def merge_lists(found: DataFrame, keep: int) -> DataFrame:
     return lists.select("node", nearest("i", "g").alias("n")).select("node", "n.*")
 
 
-def build_graph(nodes: DataFrame, degree: int, rounds: int, anchors: int = 512, group_rows: int = 256) -> DataFrame:
-    """A neighbour list (``node``, ``ids``, ``gaps``) for every row of ``nodes`` (``node``, ``code``)."""
+def share_changed(before: DataFrame, after: DataFrame) -> float:
+    """The share of neighbours in the lists of ``after`` that those of ``before`` lack."""
+    pairs = after.select("node", "ids").join(before.select("node", F.col("ids").alias("old")), "node", "left")
+    new = F.size(F.array_except("ids", F.coalesce("old", F.array().cast("array<long>"))))
+    return pairs.agg(F.try_divide(F.sum(new), F.sum(F.size("ids")))).first()[0] or 0.0
+
+
+def build_graph(nodes: DataFrame, degree: int, settled: float, anchors: int = 512, group_rows: int = 256) -> DataFrame:
+    """A neighbour list (``node``, ``ids``, ``gaps``) for every row of ``nodes`` (``node``, ``code``).
+
+    Rounds of NN-descent end once at most the share ``settled`` of all neighbours is new. There are
+    ``anchors`` anchors, and more in large tables, as their number grows with the root of the rows.
+    """
     total = nodes.count()
-    sample = nodes.orderBy(F.xxhash64("node")).limit(max(1, min(anchors, total // 64))).toPandas()
+    sample = nodes.orderBy(F.xxhash64("node")).limit(max(1, min(max(anchors, 4 * math.isqrt(total)), total // 64))).toPandas()
     centres = matrix(sample["code"]) if total else None
 
     @F.pandas_udf("array<int>")
     def closest(codes: pd.Series) -> pd.Series:
-        gaps = gaps_between(matrix(codes), centres)
-        return pd.Series(list(np.argsort(gaps, axis=1)[:, :4].astype(np.int32)))
+        vectors, k = matrix(codes), min(4, len(centres))
+        parts = np.array_split(vectors, -(-len(vectors) * len(centres) // 4_000_000) or 1)
+        return pd.Series([near for part in parts for near in np.argpartition(gaps_between(part, centres), k - 1, axis=1)[:, :k].astype(np.int32)])
 
     near = stored(nodes.select("node", "code", F.explode(closest("code")).alias("anchor")))
     sizes = near.groupBy("anchor").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
@@ -113,24 +127,40 @@ def build_graph(nodes: DataFrame, degree: int, rounds: int, anchors: int = 512,
     groups = near.join(F.broadcast(sizes), "anchor").select(
         F.xxhash64("anchor", F.pmod(F.xxhash64("node", "anchor"), "parts")).alias("g"), "node", "code")
     graph = stored(merge_lists(join_locally(groups, degree), degree))
-    for _ in range(rounds):
+    changed = 1.0
+    while changed > settled:
         forward = graph.select("node", F.posexplode("ids").alias("rank", "other"))
         by_rank = Window.partitionBy("other").orderBy("rank", "node")
         back = forward.withColumn("n", F.row_number().over(by_rank)).where(F.col("n") <= degree // 2).select(F.col("other").alias("g"), "node")
         around = forward.select(F.col("node").alias("g"), F.col("other").alias("node")).union(back).distinct()
         found = join_locally(around.join(nodes, "node").select("g", "node", "code"), degree // 3)
-        graph = stored(merge_lists(graph.union(found), degree))
+        better = stored(merge_lists(graph.union(found), degree))
+        changed = share_changed(graph, better)
+        graph = better
     return graph
 
 
-def walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, steps: int) -> DataFrame:
+def both_ways(graph: DataFrame, degree: int) -> DataFrame:
+    """``graph`` with up to ``degree`` links back to the nodes nearest among those that list a node.
+
+    Without them a walk cannot reach nodes that no list holds.
+    """
+    links = graph.select("node", F.explode(F.arrays_zip("ids", "gaps")).alias("to")).select(F.col("to.ids").alias("other"), "node", F.col("to.gaps").alias("gap"))
+    by_gap = Window.partitionBy("other").orderBy("gap", "node")
+    back = (links.withColumn("n", F.row_number().over(by_gap)).where(F.col("n") <= degree)
+            .select(F.col("other").alias("node"), F.array("node").alias("ids"), F.array("gap").alias("gaps")))
+    return stored(merge_lists(graph.union(back), 2 * degree))
+
+
+def walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
     """Walk the graph from each query's node; returns ``node`` (the query's) and the ``ids`` it ends with.
 
     Each step visits the neighbours of the nearest nodes not yet visited and keeps the ``width`` nearest.
+    The walk ends when all of them have been visited.
     """
     pool = stored(queries.select("node", "code").join(graph, "node")
                   .withColumn("seen", F.array("node")))
-    for _ in range(steps):
+    while True:
         ahead = F.slice(F.array_except("ids", "seen"), 1, width // 2)
         open_ = pool.select("node", "code", F.explode(ahead).alias("at"))
         reached = (open_.join(graph.select(F.col("node").alias("at"), F.col("ids").alias("next")), "at")
@@ -141,9 +171,8 @@ def walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int, ste
                  .agg(F.collect_list("id").alias("ids"), F.collect_list("gap").alias("gaps")))
         merged = merge_lists(pool.select("node", "ids", "gaps").union(found), width)
         pool = stored(merged.join(pool.select("node", "code", F.array_union("seen", ahead).alias("seen")), "node"))
-        if pool.where(F.size(F.array_except(F.slice("ids", 1, width // 2), "seen")) > 0).isEmpty():
-            break
-    return pool.select("node", "ids")
+        if pool.where(F.size(F.array_except("ids", "seen")) > 0).isEmpty():
+            return pool.select("node", "ids")
 
 
 @F.pandas_udf(FloatType())
@@ -153,7 +182,7 @@ def _pair_gap(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col: str = "vec_id", vector_col: str = "embedding",
-                       degree: int = 30, rounds: int = 3, width: int = 160, steps: int = 8) -> DataFrame:
+                       degree: int = 30, settled: float = 0.01, width: int = 160) -> DataFrame:
     """The ``k`` nearest rows found for each row of ``vectors`` where ``queries`` holds.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the Euclidean distance in
@@ -167,9 +196,9 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     first = rows.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
     nodes = stored(first.groupBy("v").agg(F.min("id").alias("node"), F.collect_list("id").alias("members")).withColumn("code", packed("v")))
     codes = nodes.select("node", "code")
-    graph = build_graph(codes, degree, rounds)
+    graph = both_ways(build_graph(codes, degree, settled), degree)
     asked = stored(rows.where("asks").join(nodes.select("v", "node", "code"), "v").select("id", "v", "node", "code"))
-    ended = walk(asked.dropDuplicates(["node"]), graph, codes, width, steps)
+    ended = walk(asked.dropDuplicates(["node"]), graph, codes, width)
     # the query's own node may hold copies of it
     reached = asked.join(ended, "node", "left").select(
         F.col("id").alias("query_id"), F.col("v").alias("q"),

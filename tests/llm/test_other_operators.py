@@ -86,6 +86,14 @@ def test_neighbours_are_found_with_exact_distances(spark):
     assert out[out["query_id"] == 0].sort_values("rank")["vec_id"].tolist() == list(range(100, 110))
 
 
+def test_walk_goes_on_until_nothing_nearer_is_left(spark):
+    # node 0 knows only the far end of a chain whose nodes know the next ones
+    known = [(0, [14], [196.0])] + [(i, [max(i - 1, 1), min(i + 1, 14)], [1.0, 1.0]) for i in range(1, 15)]
+    graph = spark.createDataFrame(known, neighbour_graph.FOUND_SCHEMA)
+    nodes = spark.createDataFrame([(i, [float(i)]) for i in range(15)], "node long, v array<double>").select("node", neighbour_graph.packed("v").alias("code"))
+    assert neighbour_graph.walk(nodes.where("node = 0"), graph, nodes, width=4).first().ids[:3] == [1, 2, 3]
+
+
 def test_pipeline_keeps_one_clean_copy(spark, scratch_dir):
     # made-up documents: one prose text three times, a near-empty one and a null one
     prose = "The river rises in the hills and runs past three old mills before it meets the sea near the town."
