@@ -14,11 +14,12 @@ from pyspark.sql import types as T
 
 from marketlens.operators import rollups
 from marketlens.operators.quality import has_errors, quality_report
+from marketlens.operators.status_history import status_periods
 from marketlens.plans.concurrency import run_all
 from marketlens.plans.models import ALL_MODELS, Models
 from marketlens.session import new_run_folder
 from marketlens.sources import warehouse as wh
-from marketlens.sources.raw import check_columns, read_raw, read_raw_csv, row_count_frame, table_path
+from marketlens.sources.raw import RawTables, check_columns, read_raw, read_raw_csv, row_count_frame, table_path
 from marketlens.sources.schemas import RAW_SCHEMAS, RAW_TABLES
 
 DAILY_ROLLUP = "daily_order_rollup"
@@ -164,37 +165,81 @@ def store_models(spark: SparkSession, models: dict[str, DataFrame], root: str) -
                     for name, df in models.items()})
 
 
+def publish_checked(spark: SparkSession, models: dict[str, DataFrame], root: str, version: str,
+                    parts: dict[str, list[wh.Part]] | None = None) -> bool:
+    """Check the stored ``models`` of ``version`` and publish them unless an error-severity check fails.
+
+    The report of the fifty checks is kept with the version either way (see
+    ``open_check_reports``). A published version also gets the daily order rollup
+    that serves the overview page, and readers of ``root`` switch to it whole.
+    """
+    folder = wh.version_root(root, version)
+    wh.write_table(quality_report(models), wh.model_path(folder, CHECK_REPORT))
+    if has_errors(spark.read.parquet(wh.model_path(folder, CHECK_REPORT))):
+        return False
+    rollup = rollups.daily_order_rollup(models["fct_orders"], models["stg_customers"])
+    wh.write_table(rollup, wh.model_path(folder, DAILY_ROLLUP))
+    wh.mark_published(spark, root, version, parts)
+    return True
+
+
+def attempt_build(spark: SparkSession, models: Models, root: str) -> tuple[str, dict[str, DataFrame] | None]:
+    """Write all thirteen models into a new version of ``root``, check them and publish them.
+
+    Returns the version and its stored models, or None in their place when a check rejected them.
+    """
+    version = wh.new_version()
+    built = build_models(spark, models, wh.version_root(root, version))
+    return version, built if publish_checked(spark, built, root, version) else None
+
+
 def build_warehouse(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
     """Build, check and publish the thirteen models.
 
     All models are written once, side by side, into a new version folder of
-    ``out_root`` and the fifty checks run on the stored tables; their report is
-    stored beside them (see ``open_check_reports``). If an
+    ``out_root`` and the fifty checks run on the stored tables. If an
     error-severity check fails nothing is published and the result is empty.
-    Otherwise the daily order rollup that serves the overview page is stored
-    beside the models, the version is marked published (readers of
-    ``out_root`` switch to it whole), each model is registered as a view under
-    its name, and one row per model gives its row count.
+    Otherwise each model is registered as a view under its name, and one row
+    per model gives its row count.
     """
     root = out_root or new_run_folder(spark, "warehouse")
-    version = wh.new_version()
-    built = build_models(spark, _models(spark, base_dir), wh.version_root(root, version))
-    report_path = wh.model_path(wh.version_root(root, version), CHECK_REPORT)
-    wh.write_table(quality_report(built), report_path)
-    if has_errors(spark.read.parquet(report_path)):
+    _, built = attempt_build(spark, _models(spark, base_dir), root)
+    if built is None:
         return spark.createDataFrame([], MODEL_COUNTS_SCHEMA)
-    rollup = rollups.daily_order_rollup(built["fct_orders"], built["stg_customers"])
-    wh.write_table(rollup, wh.model_path(wh.version_root(root, version), DAILY_ROLLUP))
-    wh.mark_published(spark, root, version)
     wh.publish_views(built)
     counts = row_count_frame(built)
     return counts.select(F.col("table_name").alias("model"), "nb_rows")
 
 
 def open_check_reports(spark: SparkSession, root: str) -> DataFrame:
-    """The check reports of all builds under ``root``, also of those not published, with their ``version``."""
-    reports = spark.read.parquet(f"{root.rstrip('/')}/versions/*/{CHECK_REPORT}")
-    return reports.withColumn("version", F.regexp_extract("_metadata.file_path", f"([^/]+)/{CHECK_REPORT}/", 1))
+    """The check reports of all builds under ``root`` with their ``version`` and whether it was ``published``."""
+    reports = spark.read.parquet(f"{root.rstrip('/')}/versions/*/{CHECK_REPORT}").withColumn(
+        "version", F.regexp_extract("_metadata.file_path", f"([^/]+)/{CHECK_REPORT}/", 1))
+    published = wh.published_versions(spark, root).select("version", F.lit(True).alias("published"))
+    return reports.join(published, "version", "left").withColumn("published", F.coalesce("published", F.lit(False)))
+
+
+def build_check_results(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Attempt one build and return its kept check results, also when they rejected it.
+
+    One row per check. Every later build under ``out_root`` keeps its own
+    results; ``open_check_reports`` reads those of all builds without building.
+    """
+    root = out_root or new_run_folder(spark, "warehouse")
+    version, _ = attempt_build(spark, _models(spark, base_dir), root)
+    return open_check_reports(spark, root).where(F.col("version") == version).select(
+        "published", "model", "check", "columns", "severity", "failures", "status")
+
+
+def order_status_history(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Store every order's periods of unbroken status and return them.
+
+    ``operators.status_history.statuses_at`` gives the statuses at an earlier
+    time from the stored rows, so a report can be repeated as it was.
+    """
+    raw = RawTables(spark, base_dir)
+    return wh.write_model(spark, "order_status_history", status_periods(raw.shop_orders, raw.order_updates),
+                          out_root or new_run_folder(spark, "status_history"))
 
 
 def open_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
@@ -203,12 +248,17 @@ def open_daily_rollup(spark: SparkSession, root: str) -> DataFrame:
     return spark.read.parquet(wh.model_path(version, DAILY_ROLLUP))
 
 
-def open_warehouse(spark: SparkSession, root: str, register_views: bool = False) -> Models:
-    """The newest published models under ``root``, as ``Models`` for the reports."""
-    tables = wh.open_published(spark, root, list(ALL_MODELS))
+def open_warehouse(spark: SparkSession, root: str | Models, register_views: bool = False) -> Models:
+    """The newest published models under ``root``, as ``Models`` for the reports.
+
+    ``root`` may also be models opened before: a run that opens them once and
+    hands them to each of its queries reads one version throughout, whatever is
+    published meanwhile.
+    """
+    models = root if isinstance(root, Models) else Models.from_tables(wh.open_published(spark, root, list(ALL_MODELS)))
     if register_views:
-        wh.publish_views(tables)
-    return Models.from_tables(tables)
+        wh.publish_views(models.all())
+    return models
 
 
 # An analyst query used when none is given: live revenue and mean delivery time per state.
@@ -226,11 +276,13 @@ ORDER BY revenue DESC
 
 
 def run_ad_hoc_sql(spark: SparkSession, base_dir: str, text: str = EXAMPLE_AD_HOC_SQL,
-                   args: dict | None = None, warehouse_root: str | None = None) -> DataFrame:
-    """Run ``text`` on the thirteen models, each a view under its name.
+                   args: dict | None = None, warehouse_root: str | Models | None = None) -> DataFrame:
+    """Run ``text`` on the thirteen published models, each a view under its name.
 
-    They are the published ones of ``warehouse_root`` if given, else planned from
-    the raw inputs. Views that were registered before stay as they were.
+    They are those of ``warehouse_root``; without it, the warehouse is first
+    built and published from ``base_dir``. Views that were registered before stay as they were.
     """
-    models = open_warehouse(spark, warehouse_root) if warehouse_root else _models(spark, base_dir)
-    return wh.run_sql_on(spark, models.all(), text, args)
+    if warehouse_root is None:
+        warehouse_root = new_run_folder(spark, "warehouse")
+        attempt_build(spark, _models(spark, base_dir), warehouse_root)
+    return wh.run_sql_on(spark, open_warehouse(spark, warehouse_root).all(), text, args)

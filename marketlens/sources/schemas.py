@@ -1,4 +1,4 @@
-"""Declared column types of the nine raw marketplace inputs.
+"""Declared column types of the raw marketplace inputs: nine tables and a log of status reports.
 
 Ids, zip prefixes and codes are text (leading zeros matter), timestamps carry no
 time zone, money is an exact decimal with two places and counts or sizes are
@@ -54,9 +54,12 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("geolocation_lng", DOUBLE), ("geolocation_city", TEXT), ("geolocation_state", TEXT)),
     "category_translation": _schema(
         ("product_category_name", TEXT), ("product_category_name_english", TEXT)),
+    "order_updates": _schema(
+        ("update_id", T.LongType()), ("order_id", ID), ("order_status", TEXT), ("updated_at", TS)),
 }
 
-RAW_TABLES: tuple[str, ...] = tuple(RAW_SCHEMAS)
+# The inputs that the warehouse is built from; order_updates is a log applied on top of them.
+RAW_TABLES: tuple[str, ...] = tuple(name for name in RAW_SCHEMAS if name != "order_updates")
 
 # Review texts may hold quoted line breaks, so their CSV must be parsed record by
 # record across lines; the other inputs can be split freely between tasks.

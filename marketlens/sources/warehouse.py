@@ -10,22 +10,41 @@ single small append made after every table is complete, so a build that stops
 half way leaves the previous version in service, and a rerun publishes a whole
 new set of tables without copying any of them. Old versions are left in place
 for the owner of the folder to remove.
+
+A refresh writes only what changed. Its published row lists the ``Part`` folders
+that make up each model, so months and rows stored by earlier versions are read
+from where they are. A full build starts anew with one part per model.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION_COLUMN = "purchase_month"
 
-# Facts are partitioned by the month of this timestamp column.
-FACT_PARTITIONS = {"fct_orders": "order_purchased_at", "fct_order_items": "order_purchased_at"}
+# Orders and facts are partitioned by the month of this timestamp column.
+MONTH_PARTITIONS = dict.fromkeys(("stg_orders", "fct_orders", "fct_order_items"), "order_purchased_at")
+
+
+class Part(NamedTuple):
+    """Rows of one model stored by one version: all of them, or those of some purchase months."""
+
+    version: str
+    months: tuple[str | None, ...] | None = None
+
+
+def in_months(months: Sequence[str | None]) -> Column:
+    """Whether a stored row lies in one of the purchase months; None stands for an unknown month."""
+    return F.coalesce(F.col(PARTITION_COLUMN), F.lit("")).isin([m or "" for m in months])
 
 
 def model_path(root: str, name: str) -> str:
@@ -67,7 +86,7 @@ def write_model(spark: SparkSession, name: str, df: DataFrame, root: str) -> Dat
     open the new files' footers to learn it.
     """
     path = model_path(root, name)
-    partition_ts = FACT_PARTITIONS.get(name)
+    partition_ts = MONTH_PARTITIONS.get(name)
     write_table(df, path, partition_ts)
     fields = list(df.schema.fields)
     if partition_ts:
@@ -100,8 +119,10 @@ def run_sql(spark: SparkSession, text: str, args: Mapping[str, object] | None =
     return spark.sql(text, args=dict(args) if args else None)
 
 
-PUBLISHED_SCHEMA = T.StructType([T.StructField("version", T.StringType()),
-                                 T.StructField("published_at", T.TimestampNTZType())])
+PUBLISHED_SCHEMA = T.StructType([
+    T.StructField("version", T.StringType()), T.StructField("published_at", T.TimestampNTZType()),
+    T.StructField("parts", T.MapType(T.StringType(), T.ArrayType(T.StructType([
+        T.StructField("version", T.StringType()), T.StructField("months", T.ArrayType(T.StringType()))]))))])
 
 
 def new_version() -> str:
@@ -113,27 +134,56 @@ def version_root(warehouse_root: str, version: str) -> str:
     return f"{warehouse_root.rstrip('/')}/versions/{version}"
 
 
-def mark_published(spark: SparkSession, warehouse_root: str, version: str) -> None:
-    """Append the version to the folder's publish record; readers switch to it at once."""
-    row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))]
+def mark_published(spark: SparkSession, warehouse_root: str, version: str,
+                   parts: Mapping[str, Sequence[Part]] | None = None) -> None:
+    """Append the version to the folder's publish record; readers switch to it at once.
+
+    Models not named in ``parts`` are stored whole in the version's own folder.
+    """
+    row = [(version, dt.datetime.now(dt.timezone.utc).replace(tzinfo=None), {k: list(v) for k, v in (parts or {}).items()})]
     spark.createDataFrame(row, PUBLISHED_SCHEMA).coalesce(1).write.mode("append").parquet(
         f"{warehouse_root.rstrip('/')}/published")
 
 
-def current_version(spark: SparkSession, warehouse_root: str) -> str:
-    """The newest published version of a warehouse folder (a one-row read)."""
-    record = spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{warehouse_root.rstrip('/')}/published")
-    latest = record.orderBy(F.desc("published_at"), F.desc("version")).limit(1).collect()
-    if not latest:
+def published_versions(spark: SparkSession, warehouse_root: str) -> DataFrame:
+    """The publish record of a warehouse folder, empty when nothing was published yet."""
+    try:
+        return spark.read.schema(PUBLISHED_SCHEMA).parquet(f"{warehouse_root.rstrip('/')}/published")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], PUBLISHED_SCHEMA)
+
+
+def newest_published(spark: SparkSession, warehouse_root: str) -> tuple[str, dict[str, list[Part]]]:
+    """The newest published version and the parts of its models (a one-row read)."""
+    latest = published_versions(spark, warehouse_root).orderBy(F.desc("published_at"), F.desc("version")).first()
+    if latest is None:
         raise FileNotFoundError(f"no published version under {warehouse_root}")
-    return latest[0]["version"]
+    parts = {name: [Part(p["version"], None if p["months"] is None else tuple(p["months"])) for p in found]
+             for name, found in (latest["parts"] or {}).items()}
+    return latest["version"], parts
+
+
+def current_version(spark: SparkSession, warehouse_root: str) -> str:
+    """The name of the newest published version of a warehouse folder."""
+    return newest_published(spark, warehouse_root)[0]
+
+
+def read_parts(spark: SparkSession, warehouse_root: str, name: str, parts: Sequence[Part]) -> DataFrame:
+    """One model put together from its parts; month folders that another part replaced are not read."""
+    frames = []
+    for part in parts:
+        rows = spark.read.parquet(model_path(version_root(warehouse_root, part.version), name))
+        frames.append(rows if part.months is None else rows.where(in_months(part.months)))
+    return reduce(DataFrame.unionByName, frames)
 
 
 def open_published(spark: SparkSession, warehouse_root: str, names: list[str]) -> dict[str, DataFrame]:
     """The models of the newest published version.
 
-    The facts keep their ``purchase_month`` partition column (last), so a
+    Orders and facts keep their ``purchase_month`` partition column (last), so a
     period filter can also restrict it and Spark skips whole month folders.
     """
-    root = version_root(warehouse_root, current_version(spark, warehouse_root))
-    return {name: spark.read.parquet(model_path(root, name)) for name in names}
+    version, parts = newest_published(spark, warehouse_root)
+    return {name: read_parts(spark, warehouse_root, name, parts.get(name, [Part(version)])) for name in names}

@@ -8,13 +8,13 @@ import math
 
 import duckdb
 
-from marketlens.sources.schemas import RAW_TABLES
+from marketlens.sources.schemas import RAW_SCHEMAS
 
 
 def duckdb_rows(base_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Run ``sql`` in DuckDB with each raw table of ``base_dir`` as a view under its name."""
     con = duckdb.connect()
-    for name in RAW_TABLES:
+    for name in RAW_SCHEMAS:
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{base_dir}/{name}.parquet')")
     cur = con.execute(sql)
     cols = [d[0] for d in cur.description]
