@@ -10,6 +10,7 @@ from marketlens.session import new_run_folder
 from marketlens.sources.raw import RawTables
 from marketlens.streaming.freshness import freshness_check as _freshness
 from marketlens.streaming.monthly_revenue import run_monthly_revenue
+from marketlens.streaming.revenue_with_updates import run_revenue_with_updates
 
 # Reference time and thresholds used when the caller gives none: the day after
 # the snapshot's last purchase, a day to warn and three days to fail.
@@ -31,6 +32,17 @@ def stream_monthly_revenue(spark: SparkSession, base_dir: str, state_root: str |
                                stream_source(base_dir, "order_payments"), root, max_files_per_trigger)
 
 
+def stream_revenue_with_updates(spark: SparkSession, base_dir: str, state_root: str | None = None,
+                                max_files_per_trigger: int | None = 1000) -> DataFrame:
+    """Stream orders, payments and status reports of ``base_dir`` into monthly live and lost revenue.
+
+    A later call with the same ``state_root`` resumes after the files already processed.
+    """
+    root = state_root or new_run_folder(spark, "stream_revenue_with_updates")
+    paths = {name: stream_source(base_dir, name) for name in ("shop_orders", "order_payments", "order_updates")}
+    return run_revenue_with_updates(spark, paths, root, max_files_per_trigger)
+
+
 def stream_source(base_dir: str, name: str) -> str:
     """A file-stream path for ``<base_dir>/<name>.parquet``, whether that is one file or a folder.
 

@@ -29,22 +29,15 @@ memory, unless ``rocksdb_state=False`` is given.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from contextlib import nullcontext
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.functions.expressions import is_live, month_start
 from marketlens.sources.schemas import RAW_SCHEMAS
-
-ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-MONTHLY_SCHEMA = T.StructType([
-    T.StructField("month", T.DateType()), T.StructField("nb_orders", T.LongType()),
-    T.StructField("cents", T.LongType()), T.StructField("batch_id", T.LongType())])
-
+from marketlens.streaming.monthly_table import MonthlyTable, finished, state_in_rocksdb
 
 def live_orders(orders: DataFrame) -> DataFrame:
     """Live raw order rows with an id, as ``order_id, month`` (the month of purchase)."""
@@ -72,44 +65,18 @@ def monthly_changes(orders: DataFrame, payments: DataFrame) -> DataFrame:
     return paid.unionByName(counted)
 
 
-@dataclass
-class MonthlyRevenueTable:
-    """The versioned monthly result below ``root``: ``monthly/batch_id=N``."""
-
-    spark: SparkSession
-    root: str
-
-    @property
-    def path(self) -> str:
-        return f"{self.root.rstrip('/')}/monthly"
-
-    def initialise(self) -> None:
-        empty = self.spark.createDataFrame([], MONTHLY_SCHEMA).drop("batch_id")
-        empty.write.mode("ignore").parquet(f"{self.path}/batch_id=-1")
-
-    def _versions(self) -> DataFrame:
-        return self.spark.read.schema(MONTHLY_SCHEMA).parquet(self.path)
+class MonthlyRevenueTable(MonthlyTable):
+    """Live orders and their payments per month, in versions below ``root``."""
 
-    def _version(self) -> DataFrame:
-        newest = self._versions().agg(F.max("batch_id")).collect()[0][0]
-        return self._versions().where(F.col("batch_id") == newest).drop("batch_id")
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, ("nb_orders", "cents"))
 
     def add_changes(self, changes: DataFrame, batch_id: int) -> None:
-        """Write version ``batch_id`` = the version before it plus this batch's changes.
-
-        Batches are numbered without gaps, so only that one version is read, however many there are.
-        """
-        before = self.spark.read.schema(T.StructType(MONTHLY_SCHEMA.fields[:-1])).parquet(f"{self.path}/batch_id={batch_id - 1}")
-        per_month = changes.groupBy("month").agg(F.sum("d_orders").alias("nb_orders"),
-                                                 F.sum("d_cents").alias("cents"))
-        merged = (before.unionByName(per_month)
-                  .groupBy("month").agg(F.sum("nb_orders").cast("long").alias("nb_orders"),
-                                        F.sum("cents").cast("long").alias("cents")))
-        merged.coalesce(1).write.mode("overwrite").parquet(f"{self.path}/batch_id={batch_id}")
+        super().add_changes(changes.withColumnsRenamed({"d_orders": "nb_orders", "d_cents": "cents"}), batch_id)
 
     def current(self) -> DataFrame:
         """``month, nb_orders, revenue`` of live orders, by month, as of the newest version."""
-        return (self._version().where(F.col("nb_orders") > 0)
+        return (self.newest().where(F.col("nb_orders") > 0)
                 .select("month", "nb_orders", (F.col("cents") / F.lit(100.0)).alias("revenue"))
                 .orderBy("month"))
 
@@ -125,8 +92,6 @@ def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame,
     ``"1 minute"``) sets the trigger interval.
     """
     spark = orders_stream.sparkSession
-    if rocksdb_state:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB_PROVIDER)
     table = MonthlyRevenueTable(spark, state_root)
     table.initialise()
     changes = monthly_changes(orders_stream, payments_stream)
@@ -137,7 +102,8 @@ def start_monthly_revenue(orders_stream: DataFrame, payments_stream: DataFrame,
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start(), table
+    with state_in_rocksdb(spark) if rocksdb_state else nullcontext():
+        return writer.start(), table
 
 
 def read_streams(spark: SparkSession, orders_path: str, payments_path: str,
@@ -156,7 +122,5 @@ def run_monthly_revenue(spark: SparkSession, orders_path: str, payments_path: st
     """Process every file now present under the two paths and return the monthly result."""
     orders, payments = read_streams(spark, orders_path, payments_path, max_files_per_trigger)
     query, table = start_monthly_revenue(orders, payments, state_root, available_now=True)
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
+    finished(query)
     return table.current()
