@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions.expressions import bigint, count_where, mean_of, pct, round2
+from marketlens.functions.expressions import bigint, count_where, is_delivered, mean_of, pct, round2
 
 EARTH_RADIUS_KM = 6371.0
 
@@ -108,3 +108,23 @@ def delivery_by_distance(stg_order_items: DataFrame, fct_orders: DataFrame, stg_
                        round2(mean_of("_days", "_n_days")).alias("avg_delivery_days"),
                        round2(pct("_late", "nb_items")).alias("late_pct"))
             .orderBy(order))
+
+
+def late_delivery_causes(stg_orders: DataFrame, stg_items: DataFrame) -> DataFrame:
+    """Per seller, how many delivered orders came late, and through whom.
+
+    An order is late by the seller if it was handed over so long after the
+    seller's last shipping limit that a punctual handover would have kept the
+    promised date, else by the carrier; without a handover time or limit it stays
+    unexplained. An order counts once for each of its sellers.
+    """
+    due = stg_items.groupBy("order_id", "seller_id").agg(F.max("shipping_limit_at").alias("due"))
+    sold = due.join(stg_orders.where(is_delivered()), "order_id")
+    late = F.coalesce(F.col("order_delivered_customer_at") > F.col("order_estimated_delivery_at"), F.lit(False))
+    delay = F.col("order_delivered_customer_at") - F.col("order_estimated_delivery_at")
+    handover = F.col("order_delivered_carrier_at") - F.col("due")
+    return sold.groupBy("seller_id").agg(
+        bigint(F.count("*")).alias("nb_orders"), count_where(late).alias("nb_late"),
+        count_where(late & (handover >= delay)).alias("nb_late_by_seller"),
+        count_where(late & (handover < delay)).alias("nb_late_by_carrier"),
+        count_where(late & handover.isNull()).alias("nb_late_unexplained"))

@@ -216,3 +216,23 @@ def review_response_time(stg_reviews: DataFrame, accuracy: int = 10000) -> DataF
     return (agg.select("review_score", "nb_reviews", round2("_mean").alias("avg_response_hours"),
                        round2("_median").alias("approx_median_response_hours"))
             .orderBy(F.asc_nulls_last("review_score")))
+
+
+def reconcile_payments(stg_orders: DataFrame, stg_items: DataFrame, stg_payments: DataFrame) -> DataFrame:
+    """Orders whose payments differ from their items and freight, with the likely reason.
+
+    The three tables meet in one aggregation per order, so lines and payments
+    never multiply each other and an order missing from one table still shows.
+    """
+    money = lambda c: F.coalesce(c, F.lit(0)).cast("decimal(22,2)")
+    nothing, status = F.lit(None).cast("decimal(22,2)"), F.lit(None).cast("string").alias("order_status")
+    owed = stg_items.select("order_id", status, money(F.col("price") + F.coalesce("freight_value", F.lit(0))).alias("owed"), nothing.alias("paid"))
+    paid = stg_payments.select("order_id", status, nothing.alias("owed"), money(F.col("payment_value")).alias("paid"))
+    orders = stg_orders.select("order_id", "order_status", nothing.alias("owed"), nothing.alias("paid"))
+    sums = orders.unionByName(owed).unionByName(paid).groupBy("order_id").agg(
+        F.max("order_status").alias("order_status"), F.sum("owed").alias("_owed"), F.sum("paid").alias("_paid"))
+    sides = sums.select("*", money(F.col("_owed")).alias("owed"), money(F.col("_paid")).alias("paid")).where("owed != paid")
+    reason = (F.when(F.col("_owed").isNull(), "no_items").when(F.col("_paid").isNull(), "unpaid")
+              .when(F.col("paid") > F.col("owed"), "overpaid").otherwise("underpaid"))
+    return sides.select("order_id", "order_status", "owed", "paid",
+                        (F.col("paid") - F.col("owed")).cast("decimal(22,2)").alias("difference"), reason.alias("reason"))

@@ -8,15 +8,20 @@ marts, as a batch would after the warehouse build.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import logistics, reports
+from marketlens.functions.expressions import ntz_literal
+from marketlens.operators import baskets, complaints, delivery_risk, logistics, reports, trends
 from marketlens.operators.marts import reviews_per_order_totals
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
 from marketlens.plans.warehouse.jobs import open_warehouse
 from marketlens.session import new_run_folder
+from marketlens.sources.raw import RawTables
 
 
 def _m(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> Models:
@@ -146,3 +151,73 @@ def review_response_time(spark: SparkSession, base_dir: str,
                          warehouse_root: str | None = None) -> DataFrame:
     """Distinct answered reviews and mean and approximate median hours to answer, per review score."""
     return reports.review_response_time(_m(spark, base_dir, warehouse_root).stg_reviews)
+
+
+def category_monthly_revenue(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Item revenue and units sold per named category and purchase month."""
+    m = _m(spark, base_dir, warehouse_root)
+    return trends.category_monthly_revenue(m.fct_order_items, m.dim_products)
+
+
+def customer_cohorts(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """How many people come back, when, and what they spend, per month of first purchase."""
+    m = _m(spark, base_dir, warehouse_root)
+    return trends.customer_cohorts(m.fct_orders, m.stg_customers)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Pairs of products that share an order, and how much more often than chance."""
+    return baskets.products_bought_together(_m(spark, base_dir, warehouse_root).stg_order_items)
+
+
+def complaint_words(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """In how many bad and good reviews each word stands."""
+    return complaints.complaint_words(_m(spark, base_dir, warehouse_root).stg_reviews)
+
+
+def reconcile_payments(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Orders whose payments differ from their items and freight."""
+    m = _m(spark, base_dir, warehouse_root)
+    return reports.reconcile_payments(m.stg_orders, m.stg_order_items, m.stg_payments)
+
+
+def late_delivery_causes(spark: SparkSession, base_dir: str, warehouse_root: str | None = None) -> DataFrame:
+    """Per seller, late deliveries caused by a late handover and by the carrier."""
+    m = _m(spark, base_dir, warehouse_root)
+    return logistics.late_delivery_causes(m.stg_orders, m.stg_order_items)
+
+
+def revenue_restatements(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every purchase month's revenue as it stood at each later month start."""
+    return trends.revenue_restatements(_m(spark, base_dir).fct_orders, RawTables(spark, base_dir).order_updates)
+
+
+RISK_CUTOFF = dt.datetime(2018, 7, 1)
+
+
+def late_delivery_risk(spark: SparkSession, base_dir: str, cutoff: dt.datetime | str = RISK_CUTOFF,
+                       model_path: str | None = None) -> DataFrame:
+    """How likely each order purchased from ``cutoff`` on is to arrive after its promised date.
+
+    Learns from the orders delivered before ``cutoff`` and stores the model at
+    ``model_path``; ``score_late_delivery_risk`` applies it to other orders.
+    """
+    cutoff = dt.datetime.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
+    raw = RawTables(spark, base_dir)
+    path = model_path or new_run_folder(spark, "late_delivery_risk")
+    features = _order_features(raw, raw.shop_orders.where(F.col("order_purchase_timestamp") < ntz_literal(cutoff)))
+    delivery_risk.fit_delivery_risk(features, delivery_risk.delivered_by(raw.shop_orders, cutoff)).write().overwrite().save(path)
+    return score_late_delivery_risk(spark, base_dir, path, cutoff)
+
+
+def score_late_delivery_risk(spark: SparkSession, base_dir: str, model_path: str,
+                             since: dt.datetime = RISK_CUTOFF) -> DataFrame:
+    """The risk of every order purchased from ``since`` on, by the model stored at ``model_path``."""
+    raw = RawTables(spark, base_dir)
+    orders = raw.shop_orders.where(F.col("order_purchase_timestamp") >= ntz_literal(since))
+    return delivery_risk.delivery_risk(PipelineModel.load(model_path), _order_features(raw, orders))
+
+
+def _order_features(raw: RawTables, orders: DataFrame) -> DataFrame:
+    return delivery_risk.purchase_features(orders, raw.shop_customers, raw.order_lines.join(orders, "order_id", "left_semi"),
+                                           raw.catalog_products, raw.shop_sellers)
