@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import bpe, hilbert_shards, html_wrapper, language_mixture, license_scan, neighbour_graph, packing, parity_join, quality_rules, url_filter
+from marketlens.llm import ball_tree, bpe, copy_index, hilbert_shards, html_wrapper, language_mixture, license_scan, neighbour_graph, packing, parity_join, quality_rules, token_alignment, url_filter
 from marketlens.llm.common import read_table
 
 URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.example.com", "/en/", "allow"),
@@ -16,7 +16,12 @@ URL_RULES = [("com", "/", "allow"), ("example.com", "/en/", "block"), ("www.exam
 
 def word_vocabulary() -> str:
     """The default vocabulary file, in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return vocabulary_file("word_bpe_49k.json")
+
+
+def vocabulary_file(name: str) -> str:
+    """A file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def shard_documents(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -77,3 +82,19 @@ def search_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
     """The ten nearest vectors of every hundredth one."""
     vectors = read_table(spark, base_dir, "embeddings")
     return neighbour_graph.nearest_neighbours(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def find_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents that are equal but for white space."""
+    return copy_index.copy_groups(read_table(spark, base_dir, "documents"))
+
+
+def rank_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The fifty best documents for each benchmark item."""
+    return ball_tree.ranked_search(read_table(spark, base_dir, "documents"), read_table(spark, base_dir, "benchmark"), k=50)
+
+
+def align_document_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Align the tokens of a byte-level vocabulary and a sentencepiece model in every document."""
+    return token_alignment.align_tokens(read_table(spark, base_dir, "documents"), vocabulary_file("byte_bpe_50k.tiktoken"),
+                                        vocabulary_file("piece_bpe_32k.model"))
