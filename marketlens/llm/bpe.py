@@ -48,8 +48,8 @@ def byte_letters() -> list[str]:
 def later_letters() -> frozenset[str]:
     """Letters and numbers that the regex engine knows and ``unicodedata`` does not.
 
-    The engine follows a later Unicode version than the vocabulary's own splitter,
-    which treats these code points as signs.
+    Texts that hold one are normalised and split by the ``tokenizers`` library, whose
+    tables know some of them as letters and others as signs.
     """
     unknown = "".join(c for c in map(chr, [*range(0xD800), *range(0xE000, 0x110000)]) if unicodedata.category(c) == "Cn")
     return frozenset(regex.findall(r"[\p{L}\p{N}]", unknown))
@@ -122,9 +122,8 @@ class Codec:
         self.settled_words = re.compile(settled_pattern(pattern))
         self.beyond = re.compile(f"[{chr(SETTLED)}-\U0010ffff]")
         self.later = later_letters()
-        held = "".join(self.later) or "\uffff"
         self.words = regex.compile(pattern)
-        self.narrowed_words = regex.compile(pattern.replace(r"\p{L}", rf"[\p{{L}}--[{held}]]").replace(r"\p{N}", rf"[\p{{N}}--[{held}]]"), regex.V1)
+        self.library = Tokenizer.from_str(content)
         self.memory = WordMemory(self)
 
     def word_ids(self, word: str) -> bytes:
@@ -139,14 +138,20 @@ class Codec:
         return self._plain(text)
 
     def _plain(self, text: str) -> bytes:
+        if not text.isascii() and not self.later.isdisjoint(text):
+            return b"".join(map(self.memory.__getitem__, self._library_words(text)))
         if not text.isascii():
             # letter by letter, so a capital sigma never takes its word-end form
             text = unicodedata.normalize("NFC", text).replace("\u03a3", "\u03c3")
         text, words = text.lower(), self.settled_words
         if not text.isascii() and self.beyond.search(text):
-            words = self.words if self.later.isdisjoint(text) else self.narrowed_words
+            words = self.words
         return b"".join(map(self.memory.__getitem__, words.findall(text)))
 
+    def _library_words(self, text: str) -> list[str]:
+        text = self.library.normalizer.normalize_str(text)
+        return [text[start:end] for _, (start, end) in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
     def decode(self, ids: bytes) -> str:
         """The vocabulary strings one after another, parted by blanks (the file names no decoder)."""
         return " ".join(map(self.strings.__getitem__, np.frombuffer(ids, "<u4").tolist()))
@@ -155,12 +160,8 @@ class Codec:
 class LibraryCodec(Codec):
     """The same ids, with each new word merged by the ``tokenizers`` library instead of here."""
 
-    def __init__(self, content: str):
-        super().__init__(content)
-        self.model = Tokenizer.from_str(content).model
-
     def word_ids(self, word: str) -> bytes:
-        return np.array([t.id for t in self.model.tokenize("".join(map(self.letters.__getitem__, word.encode("utf-8"))))], "<u4").tobytes()
+        return np.array([t.id for t in self.library.model.tokenize("".join(map(self.letters.__getitem__, word.encode("utf-8"))))], "<u4").tobytes()
 
 
 @lru_cache(maxsize=2)

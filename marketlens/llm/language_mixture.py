@@ -24,6 +24,11 @@ LETTER = re.compile(r"[^\W\d_]")
 LETTERS_ONLY = bytes(b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256))
 
 
+def has_letter(text: str) -> bool:
+    """Whether a text holds a letter; digits and numbers of any script are none."""
+    return any(m[0].isalpha() for m in LETTER.finditer(text))
+
+
 def trigram_counts(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The hashed letter trigrams of a whole text and how often each occurs."""
     b = np.frombuffer(b" " + text.lower().encode("utf-8", "replace").translate(LETTERS_ONLY) + b" ", np.uint8).astype(np.uint32)
@@ -118,7 +123,7 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, text_col: str = "te
     @F.pandas_udf("lang_pred string, score double, mixture map<string,double>")
     def infer(texts: pd.Series) -> pd.DataFrame:
         out = [(UNKNOWN, 0.0, {})] * len(texts)
-        known = [i for i, t in enumerate(texts) if t and LETTER.search(t)] if names else []
+        known = [i for i, t in enumerate(texts) if t and has_letter(t)] if names else []
         for at in range(0, len(known), 256):
             part = known[at:at + 256]
             for i, s in zip(part, choose_languages([trigram_counts(texts.iloc[i]) for i in part], table, penalty), strict=True):

@@ -4,10 +4,10 @@ Only how many pieces there are of each length matters for a plan, and lengths
 are bounded by the capacity, so the plan is made from that histogram alone
 (at most ``capacity`` numbers, however large the corpus).
 
-First the longest pieces are reduced: a small set of pieces sharing a sequence
-is fixed for good when it dominates every other set that holds the longest
+First the pieces are reduced, longest first: a small set of pieces sharing a
+sequence is fixed for good when it dominates every other set that holds its longest
 piece, that is, when any other packing can be changed to use it without needing
-more sequences. Pieces left when no such set is certain are packed best-fit, longest first.
+more sequences. Pieces for which no such set is certain are packed best-fit, longest first.
 """
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> list[tuple[tuple[in
 
 
 def _reduce(left: Counter, capacity: int, plan: Counter) -> None:
-    """Fix dominating sets for the longest piece while there are any."""
+    """Fix dominating sets for the pieces of each length while there are any."""
     for longest in range(capacity, 0, -1):
         while left[longest]:
             room = capacity - longest
@@ -55,7 +55,7 @@ def _reduce(left: Counter, capacity: int, plan: Counter) -> None:
                 two = 2 * small if left[small] - (small == longest) > 1 else small + (fitting[1] if len(fitting) > 1 else capacity)
                 # an exact fit, or no two pieces fit together: the largest partner dominates
                 if partner != room and two <= room:
-                    return
+                    break
                 fixed = (longest, partner)
                 times = left[longest] // 2 if partner == longest else min(left[longest], left[partner])
                 if partner != room and small != partner:

@@ -137,3 +137,21 @@ def test_one_row_of_each_group_stays(spark):
     assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
         [(1, a), (1, b), (4, None), (4, " "), (3, "alone in this small table")], key=str)
     assert parity_join.without_near_copies(docs.limit(0)).count() == 0
+
+
+def test_letters_newer_than_the_tables_encode_as_the_library_does(spark):
+    library = Tokenizer.from_file(VOCABULARY)
+    newer = sorted(bpe.later_letters())
+    texts = [f"ab{c}cd {c}1 !{c}" for c in newer[::7]]
+    found = bpe.encode_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY).orderBy("doc_id").collect()
+    assert [np.frombuffer(r.ids, "<u4").tolist() for r in found] == [e.ids for e in library.encode_batch(texts, add_special_tokens=False)]
+
+
+def test_numbers_are_no_letters():
+    assert not any(map(language_mixture.has_letter, ["²", "½ ³", "Ⅷ", "12_", ""])) and language_mixture.has_letter("½ é")
+
+
+def test_reduction_goes_on_behind_an_undecided_length():
+    left, plan = Counter({900: 1, 700: 100, 60: 1, 40: 1, 30: 1, 300: 100}), Counter()
+    packing._reduce(left, 1000, plan)
+    assert plan[(700, 300)] == 100 and left[900] == 1
