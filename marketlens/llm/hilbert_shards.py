@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.llm.common import global_positions, stored
@@ -44,12 +44,11 @@ def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def as_number(df: DataFrame, name: str) -> Column:
-    """The column as a number that keeps its order: text by its first six bytes, null lowest."""
-    if dict(df.dtypes)[name] == "string":
-        head = F.rpad(F.hex(F.substring(F.encode(df[name], "utf-8"), 1, 6)), 12, "0")
-        return F.coalesce(F.conv(head, 16, 10).cast("double"), F.lit(-1.0))
-    return F.coalesce(F.nanvl(df[name].cast("double"), F.lit(-1.0)), F.lit(-1.0))
+def text_edges(df: DataFrame, name: str, cells: int) -> np.ndarray:
+    """Values that part the different texts of a column into at most ``cells`` runs of equally many."""
+    ranked = stored(global_positions(df.select(df[name].alias("v")).where("v IS NOT NULL").distinct(), ["v"], "rank"))
+    step = max(-(-ranked.count() // cells), 1)
+    return np.array(sorted(r["v"] for r in ranked.where(F.col("rank") % step == 0).collect()), object)
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, tie: str, bits: int = 8) -> DataFrame:
@@ -57,20 +56,34 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], shards: int, tie: str,
 
     Shards are runs of the curve whose row counts differ by at most one; slots
     number a shard's rows from 0 along the curve. Rows in one cell are ordered by
-    ``tie``. Nulls form the lowest cell; an empty table gives an empty result.
+    ``tie``. Numbers are quantised at their quantiles, texts by their rank among the different
+    texts, so up to 2**bits - 1 texts each have a cell of their own. Nulls form the lowest
+    cell; an empty table gives an empty result.
     ``bits`` times the number of dimensions may be 62 at most.
     """
-    numbered = stored(df.withColumns({f"_d{i}": as_number(df, c) for i, c in enumerate(dimensions)}))
+    text = [dict(df.dtypes)[c] == "string" for c in dimensions]
+    numbered = stored(df.withColumns({f"_d{i}": df[c] if is_text else F.coalesce(F.nanvl(df[c].cast("double"), F.lit(-1.0)), F.lit(-1.0))
+                                      for i, (c, is_text) in enumerate(zip(dimensions, text, strict=True))}))
     steps = [i / (1 << bits) for i in range(1, 1 << bits)]
-    # one row of (2^bits - 1) cut points per dimension, whatever the table's size
-    cuts = numbered.agg(*[F.percentile_approx(f"_d{i}", steps, 10_000).alias(f"c{i}") for i in range(len(dimensions))],
-                        F.count("*").alias("n")).first()
-    edges = [np.unique(np.array(cuts[f"c{i}"] or [], float)) for i in range(len(dimensions))]
+    # one row of (2^bits - 1) cut points per number column, whatever the table's size
+    cuts = numbered.agg(F.count("*").alias("n"), *[F.percentile_approx(f"_d{i}", steps, 10_000).alias(f"c{i}")
+                                                   for i, is_text in enumerate(text) if not is_text]).first()
+    edges = [text_edges(numbered, f"_d{i}", (1 << bits) - 1) if is_text else np.unique(np.array(cuts[f"c{i}"] or [], float))
+             for i, is_text in enumerate(text)]
+
+    def cell(values: pd.Series, i: int) -> np.ndarray:
+        if not text[i]:
+            return np.searchsorted(edges[i], values.to_numpy(float), "left")
+        known = values.notna().to_numpy()
+        out = np.zeros(len(values), np.int64)
+        out[known] = np.searchsorted(edges[i], values[known].to_numpy(object), "right")
+        return out
 
     @F.pandas_udf("long")
     def place(cols: pd.DataFrame) -> pd.Series:
-        cells = np.stack([np.searchsorted(e, cols.iloc[:, i].to_numpy(float), "left") for i, e in enumerate(edges)], 1)
-        return pd.Series(hilbert_index(cells, bits))
+        # spread over the whole range, so columns with few different values weigh as much as others
+        cells = [cell(cols.iloc[:, i], i) * ((1 << bits) - 1) // max(len(edges[i]), 1) for i in range(len(edges))]
+        return pd.Series(hilbert_index(np.stack(cells, 1), bits))
 
     placed = numbered.withColumn("hilbert", place(F.struct(*[f"_d{i}" for i in range(len(dimensions))])))
     placed = placed.drop(*[f"_d{i}" for i in range(len(dimensions))])
