@@ -2,8 +2,8 @@
 
 Vectors first meet in small groups around sampled anchors. Then rounds of
 NN-descent join each vector's neighbours, and those it is a neighbour of, with
-one another: neighbours of neighbours are likely neighbours. They go on until few
-neighbours still change. A query walks the graph from its own node, always on from
+one another: neighbours of neighbours are likely neighbours. Only pairs with a neighbour found
+in the round before are compared, and rounds go on until few neighbours still change. A query walks the graph from its own node, always on from
 its nearest nodes not yet visited, until none of them is left, and the nodes it
 ends with are ranked by their exact distance.
 """
@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -30,10 +31,19 @@ def valid(vector: Column) -> Column:
     return F.coalesce((F.size(vector) > 0) & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-@F.pandas_udf(BinaryType())
-def packed(vector: pd.Series) -> pd.Series:
-    """Half-precision bytes, enough to build and walk the graph."""
-    return vector.map(lambda v: np.asarray(v, np.float32).astype(np.float16).tobytes())
+def packed(vector: Column | str, scale: float = 1.0) -> Column:
+    """Half-precision bytes of ``vector / scale``, enough to build and walk the graph; components beyond their range are cut to it."""
+    @F.pandas_udf(BinaryType())
+    def pack(vectors: pd.Series) -> pd.Series:
+        return vectors.map(lambda v: np.clip(np.asarray(v, float) / scale, -1e4, 1e4).astype(np.float16).tobytes())
+
+    return pack(vector)
+
+
+def usual_length(vectors: DataFrame) -> float:
+    """About the median length of the vectors ``v``, which single very long or short ones cannot shift."""
+    largest = F.array_max(F.transform("v", lambda x: F.abs(x)))
+    return vectors.agg(F.percentile_approx(largest, 0.5)).first()[0] or 1.0
 
 
 def matrix(codes: pd.Series) -> np.ndarray:
@@ -48,7 +58,8 @@ def gaps_between(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 def join_locally(groups: DataFrame, keep: int) -> DataFrame:
     """Compare all members of each small group and return the ``keep`` nearest for each.
 
-    ``groups`` has ``g``, ``node`` and ``code``, and at most a few hundred rows per ``g``.
+    ``groups`` has ``g``, ``node``, ``code`` and ``new``, and at most about a thousand rows per ``g``.
+    Two members that are both not new have met before and are not compared.
     """
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -63,7 +74,7 @@ def join_locally(groups: DataFrame, keep: int) -> DataFrame:
     def compare(rows: pd.DataFrame) -> Iterator[pd.DataFrame]:
         if not len(rows):
             return
-        nodes, all_vectors = rows["node"].to_numpy(), matrix(rows["code"])
+        nodes, new, all_vectors = rows["node"].to_numpy(), rows["new"].to_numpy(bool), matrix(rows["code"])
         starts = np.flatnonzero(np.r_[True, rows["g"].to_numpy()[1:] != rows["g"].to_numpy()[:-1]])
         sizes = np.diff(np.r_[starts, len(rows)])
         for size in np.unique(sizes[sizes > 1]):
@@ -74,10 +85,14 @@ def join_locally(groups: DataFrame, keep: int) -> DataFrame:
                 ids, vectors = nodes[part], all_vectors[part]
                 gaps = gaps_between(vectors, vectors)
                 gaps[:, np.arange(size), np.arange(size)] = np.inf
+                gaps[~(new[part][:, :, None] | new[part][:, None, :])] = np.inf
                 k = min(keep, size - 1)
                 near = np.argpartition(gaps, k - 1, axis=2)[:, :, :k]
                 found = np.take_along_axis(np.broadcast_to(ids[:, None, :], gaps.shape), near, 2).reshape(-1, k)
-                yield pd.DataFrame({"node": ids.ravel(), "ids": list(found), "gaps": list(np.take_along_axis(gaps, near, 2).reshape(-1, k))})
+                near_gaps = np.take_along_axis(gaps, near, 2).reshape(-1, k)
+                met = np.isfinite(near_gaps)
+                some = np.flatnonzero(met.any(1))
+                yield pd.DataFrame({"node": ids.ravel()[some], "ids": [found[i][met[i]] for i in some], "gaps": [near_gaps[i][met[i]] for i in some]})
 
     return groups.repartition("g").sortWithinPartitions("g").mapInPandas(run, FOUND_SCHEMA)
 
@@ -98,17 +113,17 @@ def merge_lists(found: DataFrame, keep: int) -> DataFrame:
     return lists.select("node", nearest("i", "g").alias("n")).select("node", "n.*")
 
 
-def share_changed(before: DataFrame, after: DataFrame) -> float:
-    """The share of neighbours in the lists of ``after`` that those of ``before`` lack."""
-    pairs = after.select("node", "ids").join(before.select("node", F.col("ids").alias("old")), "node", "left")
-    new = F.size(F.array_except("ids", F.coalesce("old", F.array().cast("array<long>"))))
-    return pairs.agg(F.try_divide(F.sum(new), F.sum(F.size("ids")))).first()[0] or 0.0
+def mark_new(before: DataFrame, after: DataFrame) -> DataFrame:
+    """``after`` with ``new``: the neighbours in each list that the same list in ``before`` lacks."""
+    old = before.select("node", F.col("ids").alias("old"))
+    return after.join(old, "node", "left").withColumn(
+        "new", F.array_except("ids", F.coalesce("old", F.array().cast("array<long>")))).drop("old")
 
 
-def build_graph(nodes: DataFrame, degree: int, settled: float, anchors: int = 512, group_rows: int = 256) -> DataFrame:
+def build_graph(nodes: DataFrame, degree: int, settled: float, anchors: int = 512, group_rows: int = 1024, max_rounds: int = 15) -> DataFrame:
     """A neighbour list (``node``, ``ids``, ``gaps``) for every row of ``nodes`` (``node``, ``code``).
 
-    Rounds of NN-descent end once at most the share ``settled`` of all neighbours is new. There are
+    Rounds of NN-descent end once at most the share ``settled`` of all neighbours is new, or after ``max_rounds``. There are
     ``anchors`` anchors, and more in large tables, as their number grows with the root of the rows.
     """
     total = nodes.count()
@@ -125,19 +140,23 @@ def build_graph(nodes: DataFrame, degree: int, settled: float, anchors: int = 51
     sizes = near.groupBy("anchor").agg(F.ceil(F.count("*") / group_rows).alias("parts"))
     # a crowded anchor is split, so no group grows with the table
     groups = near.join(F.broadcast(sizes), "anchor").select(
-        F.xxhash64("anchor", F.pmod(F.xxhash64("node", "anchor"), "parts")).alias("g"), "node", "code")
-    graph = stored(merge_lists(join_locally(groups, degree), degree))
-    changed = 1.0
-    while changed > settled:
-        forward = graph.select("node", F.posexplode("ids").alias("rank", "other"))
+        F.xxhash64("anchor", F.pmod(F.xxhash64("node", "anchor"), "parts")).alias("g"), "node", "code", F.lit(True).alias("new"))
+    graph = stored(merge_lists(join_locally(groups, degree), degree).withColumn("new", F.col("ids")))
+    for _ in range(max_rounds):
+        forward = graph.select("node", "new", F.posexplode("ids").alias("rank", "other")).select(
+            "node", "rank", "other", F.array_contains("new", F.col("other")).alias("new"))
         by_rank = Window.partitionBy("other").orderBy("rank", "node")
-        back = forward.withColumn("n", F.row_number().over(by_rank)).where(F.col("n") <= degree // 2).select(F.col("other").alias("g"), "node")
-        around = forward.select(F.col("node").alias("g"), F.col("other").alias("node")).union(back).distinct()
-        found = join_locally(around.join(nodes, "node").select("g", "node", "code"), degree // 3)
-        better = stored(merge_lists(graph.union(found), degree))
-        changed = share_changed(graph, better)
-        graph = better
-    return graph
+        back = forward.withColumn("n", F.row_number().over(by_rank)).where(F.col("n") <= degree // 2).select(F.col("other").alias("g"), "node", "new")
+        around = (forward.select(F.col("node").alias("g"), F.col("other").alias("node"), "new").union(back)
+                  .groupBy("g", "node").agg(F.max("new").alias("new"))
+                  .withColumn("open", F.max("new").over(Window.partitionBy("g"))).where("open"))
+        found = join_locally(around.join(nodes, "node").select("g", "node", "code", "new"), degree // 3)
+        known = graph.select("node", "ids", "gaps")
+        graph = stored(mark_new(known, merge_lists(known.union(found), degree)))
+        changed = graph.agg(F.try_divide(F.sum(F.size("new")), F.sum(F.size("ids")))).first()[0] or 0.0
+        if changed <= settled:
+            break
+    return graph.select("node", "ids", "gaps")
 
 
 def both_ways(graph: DataFrame, degree: int) -> DataFrame:
@@ -156,8 +175,9 @@ def walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) ->
     """Walk the graph from each query's node; returns ``node`` (the query's) and the ``ids`` it ends with.
 
     Each step visits the neighbours of the nearest nodes not yet visited and keeps the ``width`` nearest.
-    The walk ends when all of them have been visited.
+    A query's walk ends when all of them have been visited; later steps leave it aside.
     """
+    ended = []
     pool = stored(queries.select("node", "code").join(graph, "node")
                   .withColumn("seen", F.array("node")))
     while True:
@@ -171,8 +191,11 @@ def walk(queries: DataFrame, graph: DataFrame, nodes: DataFrame, width: int) ->
                  .agg(F.collect_list("id").alias("ids"), F.collect_list("gap").alias("gaps")))
         merged = merge_lists(pool.select("node", "ids", "gaps").union(found), width)
         pool = stored(merged.join(pool.select("node", "code", F.array_union("seen", ahead).alias("seen")), "node"))
-        if pool.where(F.size(F.array_except("ids", "seen")) > 0).isEmpty():
-            return pool.select("node", "ids")
+        unseen = F.size(F.array_except("ids", "seen")) > 0
+        ended.append(pool.where(~unseen).select("node", "ids"))
+        pool = pool.where(unseen)
+        if pool.isEmpty():
+            return reduce(DataFrame.union, ended)
 
 
 @F.pandas_udf(FloatType())
@@ -189,13 +212,16 @@ def nearest_neighbours(vectors: DataFrame, queries: Column, k: int = 10, id_col:
     double precision; ties go to the smaller id. Null and zero vectors and those with null
     or non-finite components take no part, nor do rows without an id. Equal vectors share
     one node, which keeps its ``k + 1`` smallest ids: no others can be among the nearest.
+    A walk keeps ``width`` nodes, and more in large tables, growing with the fourth root of the rows.
     """
     rows = stored(vectors.select(vectors[id_col].cast("long").alias("id"), vectors[vector_col].cast("array<double>").alias("v"), queries.alias("asks"))
                   .where(valid(F.col("v")) & F.col("id").isNotNull()).dropDuplicates(["id", "v"]))
     by_id = Window.partitionBy("v").orderBy("id")
     first = rows.withColumn("n", F.row_number().over(by_id)).where(F.col("n") <= k + 1)
-    nodes = stored(first.groupBy("v").agg(F.min("id").alias("node"), F.collect_list("id").alias("members")).withColumn("code", packed("v")))
+    nodes = stored(first.groupBy("v").agg(F.min("id").alias("node"), F.collect_list("id").alias("members"))
+                   .withColumn("code", packed("v", usual_length(rows))))
     codes = nodes.select("node", "code")
+    width = max(width, int(14 * codes.count() ** 0.25))
     graph = both_ways(build_graph(codes, degree, settled), degree)
     asked = stored(rows.where("asks").join(nodes.select("v", "node", "code"), "v").select("id", "v", "node", "code"))
     ended = walk(asked.dropDuplicates(["node"]), graph, codes, width)
