@@ -113,13 +113,14 @@ def clean_lines(docs: DataFrame, text_col: str = "text", cleaned: str = "clean_t
         share, F.coalesce(F.try_divide(F.length(cleaned), F.length(text)), F.lit(0.0)))
 
 
-def judge_documents(docs: DataFrame, min_share: float = 0.5, carry: list[str] | None = None) -> DataFrame:
+def judge_documents(docs: DataFrame, min_share: float = 0.5, carry: list[str] | None = None, cleaned: str | None = None) -> DataFrame:
     """Count what a text is made of and decide whether to keep it.
 
     Per row: ``doc_id``, ``n_words``, ``word_chars``, ``n_symbols``, ``n_dup_lines``,
     ``n_repeat_words``, ``base_failed``, ``kept`` and ``kept_share``. A null text has no
     words and fails. ``kept`` needs a document that does not fail by its counts and keeps
-    ``min_share`` of its text once its failing lines are gone. Columns named in ``carry`` follow.
+    ``min_share`` of its text once its failing lines are gone. Columns named in ``carry`` follow, and the text
+    without its failing lines as ``cleaned``, if that names a column.
     """
     carried = F.struct("doc_id", *(carry or [])).alias("_row")
     text = F.coalesce("text", F.lit(""))
@@ -133,4 +134,4 @@ def judge_documents(docs: DataFrame, min_share: float = 0.5, carry: list[str] |
     return (clean_lines(counted, cleaned="_clean")
             .select("_row.doc_id", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
                     failed.alias("base_failed"), (~failed & (F.col("kept_share") >= min_share)).alias("kept"), "kept_share",
-                    *[f"_row.{c}" for c in carry or []]))
+                    *[f"_row.{c}" for c in carry or []], *([F.col("_clean").alias(cleaned)] if cleaned else [])))

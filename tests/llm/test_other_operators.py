@@ -101,3 +101,34 @@ def test_pipeline_keeps_one_clean_copy(spark, scratch_dir):
     docs = spark.createDataFrame([(*r, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
     docs.write.parquet(f"{scratch_dir}/documents.parquet")
     assert [r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()] == [1]
+
+
+def test_texts_that_share_their_beginning_fall_into_different_cells(spark, scratch_dir):
+    rows = [(i, f"common_source_{'abcd'[i % 4]}", i % 32) for i in range(4096)]
+    out = hilbert_shards.hilbert_shards(spark.createDataFrame(rows, "id long, source string, size int"), ["source", "size"], 16, "id")
+    hilbert_shards.write_shards(out, f"{scratch_dir}/shards")
+    files = spark.read.parquet(f"{scratch_dir}/shards").groupBy("shard").agg(
+        *[f(c).alias(f"{n}_{c}") for c in ("source", "size") for n, f in (("low", neighbour_graph.F.min), ("high", neighbour_graph.F.max))]).toPandas()
+    # a filter on either column skips at least half of the shards
+    assert len(files) == 16
+    assert max(((files["low_source"] <= s) & (files["high_source"] >= s)).sum() for s in {r[1] for r in rows}) <= 8
+    assert max(((files["low_size"] <= s) & (files["high_size"] >= s)).sum() for s in range(32)) <= 8
+
+
+def test_large_components_settle(spark):
+    draw = np.random.default_rng(4)
+    points = draw.normal(size=(500, 8)) * 100_000
+    out = neighbour_graph.nearest_neighbours(spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "vec_id long, embedding array<double>"),
+                                             neighbour_graph.F.col("vec_id") == 0).toPandas()
+    gaps = np.sqrt(((points - points[0]) ** 2).sum(1))
+    assert out.sort_values("rank")["vec_id"].tolist() == np.argsort(gaps)[1:11].tolist()
+
+
+def test_pipeline_without_labels_keeps_texts_and_drops_failing_lines(spark, scratch_dir):
+    # made-up documents without a language, one with a cookie notice and a menu
+    prose = "The river rises in the hills and runs past three old mills before it meets the sea near the town."
+    rows = [(1, f"{prose}\nThis site uses cookies.\nhome | about | shop | cart | help | more"), (2, "12 34")]
+    docs = spark.createDataFrame([(*r, None, "s", 0) for r in rows], "doc_id long, text string, lang string, source string, n_chars long")
+    known = corpus_pipeline.keep_known_languages(spark, docs, scratch_dir)
+    assert [r.doc_id for r in known.collect()] == [1]
+    assert [(r.text, r.n_chars) for r in corpus_pipeline.keep_clean_text(spark, known, scratch_dir).collect()] == [(prose, len(prose))]
