@@ -22,6 +22,7 @@ from functools import lru_cache
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -37,7 +38,7 @@ PIECE_ENDS = re.compile(r"(?<=\S) (?=\S)")
 #: Pieces one worker remembers; beyond it the memory starts anew. Longer pieces are not kept.
 MEMORY_PIECES = 400_000
 KEPT_LENGTH = 64
-#: Pair counts sent to the workers at once (16 bytes each); more are applied part after part.
+#: Pair counts in one broadcast table (24 bytes each); more are applied part after part.
 PAIRS_AT_ONCE = 4_000_000
 #: What follows an id in a group's description: another of its side, the other side, the next group, or nothing.
 ID_ENDS = (b",", b"|", b";", b"")
@@ -146,95 +147,87 @@ def _texts(batches: Iterator[pa.RecordBatch], step: int = 500) -> Iterator[pa.Re
             yield batch.slice(at, step)
 
 
-def pair_counts(docs: DataFrame, shared) -> DataFrame:
-    """``pair, n``: in how many documents each pair of ids is linked."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def aligned_documents(docs: DataFrame, ranks: bytes, model: bytes) -> DataFrame:
+    """Encode and align every text once: its figures, its different id pairs (``pairs``) and how often each is linked (``times``)."""
+    shared = docs.sparkSession.sparkContext.broadcast((ranks, model))
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = aligner_for(*shared.value)
-        waiting: list[np.ndarray] = []
-        pairs, counts, held = np.zeros(0, np.int64), np.zeros(0, np.int64), 0
         for batch in _texts(batches):
+            rows = []
             for pieces in aligner.pieces(batch["text"].to_pylist()):
-                if pieces:
-                    waiting.append(np.unique(_links(pieces)))
-                    held += len(waiting[-1])
-            if held > 2_000_000:
-                pairs, counts = _added(pairs, counts, waiting)
-                waiting, held = [], 0
-                if len(pairs) > 2_000_000:
-                    yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
-                    pairs, counts = pairs[:0], counts[:0]
-        pairs, counts = _added(pairs, counts, waiting)
+                if not pieces:
+                    rows.append((0, 0, 0, 0, "", b"", b""))
+                    continue
+                links = _links(pieces)
+                pairs, times = np.unique(links, return_counts=True)
+                digest = hashlib.sha256(b";".join([p.groups for p in pieces])).hexdigest()
+                rows.append((sum([p.n_a for p in pieces]), sum([p.n_b for p in pieces]), sum([p.n_groups for p in pieces]), len(links), digest,
+                             pairs.tobytes(), times.astype("<u4").tobytes()))
+            yield pa.RecordBatch.from_arrays([batch["doc_id"], *map(pa.array, zip(*rows, strict=True))], schema.names)
+
+    schema = T.StructType([docs.schema["doc_id"], *[T.StructField(c, T.LongType()) for c in ("n_a", "n_b", "n_groups", "n_links")]])
+    schema = schema.add("groups_sha256", "string").add("pairs", "binary").add("times", "binary")
+    return docs.mapInArrow(align, schema)
+
+
+def pair_counts(aligned: DataFrame) -> DataFrame:
+    """``pair, n``: in how many documents each pair of ids is linked, added up within each task before it moves."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        for batch in _texts(batches, 2000):
+            seen = np.concatenate([pairs, np.frombuffer(b"".join(batch["pairs"].to_pylist()), "<u4")])
+            pairs, places = np.unique(seen, return_inverse=True)
+            counts = np.bincount(places, np.concatenate([counts, np.ones(len(seen) - len(counts))]), len(pairs)).astype(np.int64)
+            if len(pairs) > PAIRS_AT_ONCE:
+                yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
+                pairs, counts = pairs[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
-    return docs.select("text").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return aligned.select("pairs").mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+
 
+def add_counts(aligned: DataFrame, table: tuple[np.ndarray, np.ndarray, np.ndarray]) -> DataFrame:
+    """Add what one part of the pair counts (sorted pairs, documents, whether best) gives to ``n_best`` and ``count_sum``."""
+    found = aligned.sparkSession.sparkContext.broadcast(table)
 
-def _added(pairs: np.ndarray, counts: np.ndarray, more: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
-    """Known counts plus one for each pair in ``more``."""
-    seen = np.concatenate([pairs, *more]).astype(np.int64)
-    found, places = np.unique(seen, return_inverse=True)
-    return found, np.bincount(places, np.concatenate([counts, np.ones(len(seen) - len(pairs), np.int64)]), len(found)).astype(np.int64)
+    @F.pandas_udf("n_best long, count_sum long")
+    def sums(held: pd.Series, times: pd.Series) -> pd.DataFrame:
+        pairs, n, best = found.value
+        out = []
+        for p, t in zip(held, times, strict=True):
+            p, t = np.frombuffer(p, "<u4"), np.frombuffer(t, "<u4").astype(np.int64)
+            at = np.minimum(np.searchsorted(pairs, p), len(pairs) - 1)
+            t = np.where(pairs[at] == p, t, 0)
+            out.append((int(t @ best[at]), int(t @ n[at])))
+        return pd.DataFrame(out, columns=["n_best", "count_sum"])
+
+    return aligned.withColumn("_more", sums("pairs", "times")).withColumns(
+        {c: F.col(c) + F.col(f"_more.{c}") for c in ("n_best", "count_sum")}).drop("_more")
 
 
 def align_tokens(docs: DataFrame, ranks_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Align each text's tokens of a byte-level vocabulary (A) and a sentencepiece model (B).
 
-    ``ranks_path`` is the vocabulary's rank file. Returns per input row ``doc_id``, the numbers of tokens ``n_a`` and ``n_b``, of groups
-    and of links, ``n_best`` (links whose pair is linked in more documents than any
+    ``ranks_path`` is the vocabulary's rank file. Returns per input row ``doc_id``, the numbers of tokens
+    ``n_a`` and ``n_b``, of groups and of links, ``n_best`` (links whose pair is linked in more documents than any
     other of its A id, ties included), ``count_sum`` (the documents of each link's pair, added up) and
     ``groups_sha256``, the digest of ``a1,a2|b1;...`` with the ids of each group. A text that is null or empty, or
     that B does not give back byte for byte, has zeros and an empty digest. Other columns
-    are ignored and repeated rows stay.
+    are ignored and repeated rows stay; an empty table gives an empty result.
     """
-    spark = docs.sparkSession
     with open(ranks_path, "rb") as ranks, open(model_path, "rb") as model:
-        shared = spark.sparkContext.broadcast((ranks.read(), model.read()))
+        files = ranks.read(), model.read()
+    width = sentencepiece.SentencePieceProcessor(model_proto=files[1]).get_piece_size()
     slim = docs.select(docs[id_col].alias("doc_id"), docs[text_col].alias("text"))
-    width = sentencepiece.SentencePieceProcessor(model_file=model_path).get_piece_size()
-    counts = stored(pair_counts(slim, shared))
-    top = counts.groupBy(F.expr(f"pair div {width}").alias("a")).agg(F.max("n").alias("top"))
-    parts = max(-(-counts.count() // PAIRS_AT_ONCE), 1)
-    marked = counts.withColumn("a", F.expr(f"pair div {width}")).join(F.broadcast(top), "a").select(
-        "pair", "n", (F.col("n") == F.col("top")).alias("best"))
-    marked = stored(marked) if parts > 1 else marked
-    done = None
+    aligned = stored(aligned_documents(slim, *files))
+    counts = stored(pair_counts(aligned).withColumn("a", F.expr(f"pair div {width}")))
+    top = counts.groupBy("a").agg(F.max("n").alias("top"))  # one row per id of A at most
+    marked = counts.join(F.broadcast(top), "a").select("pair", "n", (F.col("n") == F.col("top")).alias("best"))
+    done = aligned.withColumns({"n_best": F.lit(0).cast("long"), "count_sum": F.lit(0).cast("long")})
+    parts = -(-counts.count() // PAIRS_AT_ONCE)
     for part in range(parts):
         table = marked.where(F.col("pair") % parts == part).toPandas().sort_values("pair")
-        found = spark.sparkContext.broadcast(tuple(table[c].to_numpy(t) for c, t in (("pair", np.int64), ("n", np.int64), ("best", bool))))
-        more = part + 1 < parts
-        rows = _summed(slim if done is None else done, shared, found, docs.schema[id_col].dataType, more)
-        done = stored(rows) if more else rows
-    return done
-
-
-SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
-
-
-def _summed(docs: DataFrame, shared, found, id_type: T.DataType, keep_text: bool) -> DataFrame:
-    """Add one part of the pair counts to each document's sums; the text stays only if another part follows."""
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, (pairs, n, best) = aligner_for(*shared.value), found.value
-        for batch in _texts(batches):
-            rows, digests = [], []
-            before = {c: batch[c].to_pylist() for c in ("n_best", "count_sum")} if "n_best" in batch.schema.names else None
-            for i, pieces in enumerate(aligner.pieces(batch["text"].to_pylist())):
-                if not pieces:
-                    rows.append((0,) * 6)
-                    digests.append("")
-                    continue
-                links = _links(pieces)
-                at = np.minimum(np.searchsorted(pairs, links), max(len(pairs) - 1, 0))
-                here = pairs[at] == links if len(pairs) else np.zeros(len(links), bool)
-                at = at[here]
-                n_best, count_sum = int(best[at].sum()), int(n[at].sum())
-                if before:
-                    n_best, count_sum = n_best + before["n_best"][i], count_sum + before["count_sum"][i]
-                rows.append((sum(p.n_a for p in pieces), sum(p.n_b for p in pieces), sum(p.n_groups for p in pieces), len(links), n_best, count_sum))
-                digests.append(hashlib.sha256(b";".join([p.groups for p in pieces])).hexdigest())
-            columns = [batch["doc_id"], *(pa.array([r[c] for r in rows], pa.int64()) for c in range(6)), pa.array(digests, pa.string())]
-            yield pa.RecordBatch.from_arrays(columns + [batch["text"]] * keep_text, schema.names)
-
-    schema = T.StructType([T.StructField("doc_id", id_type), *[T.StructField(c, T.LongType()) for c in SUMS]]).add("groups_sha256", "string")
-    if keep_text:
-        schema = schema.add("text", "string")
-    return docs.mapInArrow(sums, schema)
+        if len(table):
+            done = add_counts(done, tuple(table[c].to_numpy(np.int64) for c in ("pair", "n", "best")))
+    return done.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
