@@ -24,7 +24,7 @@ from marketlens.llm.components import connected_components
 from marketlens.llm.common import hash_filter, may_hold, stored
 
 #: Words whose hashes one worker keeps at a time.
-MEMORY_WORDS = 500_000
+MEMORY_WORDS = 100_000
 #: Bytes of shingle sets compared within one task at a time.
 BLOCK_BYTES = 4_000_000
 ODD = np.uint64(0x9E3779B97F4A7C15)
