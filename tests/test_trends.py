@@ -7,7 +7,7 @@ from decimal import Decimal
 
 import pytest
 
-from marketlens.operators import baskets, complaints, reports
+from marketlens.operators import baskets, complaints, dashboard, reports
 from marketlens.operators.status_history import status_periods, statuses_at
 from marketlens.sources.schemas import RAW_SCHEMAS
 
@@ -77,5 +77,18 @@ def test_top_sellers(spark):
                                   "order_id string, seller_id string, price decimal(12,2)").selectExpr("*", "price * 0 AS freight_value")
     orders = spark.createDataFrame([("o1", "delivered", True), ("o2", "canceled", None), ("o3", "delivered", False)],
                                    "order_id string, order_status string, is_late_delivery boolean")
-    got = [r.asDict() for r in reports.top_sellers(sellers, lines, orders).collect()]
-    assert [(r["seller_id"], r["nb_items_sold"], r["total_revenue"], r["late_pct"]) for r in got] == [("s1", 3, 17.0, 100.0), ("s2", 1, 9.0, 0.0)]
+    expected = [("s1", "AA", 2, 17.0, 100.0), ("s2", "BB", 1, 9.0, 0.0)]
+    assert [tuple(r) for r in reports.top_sellers(sellers, lines, orders).collect()] == expected
+    assert [tuple(r) for r in dashboard.seller_leaderboard(sellers, lines, orders, 1).collect()] == expected[:1]
+
+
+def test_category_score_is_the_mean_over_items(spark):
+    # made-up items: two of an order scored 2, one of an order scored 5 and one without a review
+    items = spark.createDataFrame([("o1", "p", "delivered", True), ("o1", "p", "delivered", True), ("o2", "p", "delivered", False),
+                                   ("o3", "p", "delivered", False), ("o4", "p", "canceled", None)],
+                                  "order_id string, product_id string, order_status string, is_late_delivery boolean")
+    products = spark.createDataFrame([("p", "toys")], "product_id string, product_category_name string")
+    scores = spark.createDataFrame([("o1", 2.0, 1), ("o2", 5.0, 1), ("o4", 1.0, 1)], "order_id string, avg_review_score double, nb_reviews long")
+    expected = [("toys", 3, 66.67, 3.0)]
+    assert [tuple(r) for r in reports.category_delivery(items, products, scores, 2).collect()] == expected
+    assert [tuple(r) for r in dashboard.category_delivery_all(items, products, scores, 2).collect()] == expected
