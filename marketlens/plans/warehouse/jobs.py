@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlens.operators import rollups
+from marketlens.operators import locations, rollups
 from marketlens.operators.quality import has_errors, quality_report
 from marketlens.operators.status_history import status_periods
 from marketlens.plans.concurrency import run_all
@@ -109,6 +109,13 @@ def fct_order_items(spark: SparkSession, base_dir: str, out_root: str | None = N
     return _stored_mart(spark, base_dir, "fct_order_items", out_root)
 
 
+def dim_locations(spark: SparkSession, base_dir: str, out_root: str | None = None) -> DataFrame:
+    """Give every zip prefix one place with its orders and sellers, store it as a table and return the stored rows."""
+    m = _models(spark, base_dir)
+    places = locations.dim_locations(m.stg_geolocation, m.stg_customers, m.stg_sellers)
+    return wh.write_model(spark, "dim_locations", places, out_root or new_run_folder(spark, "marts"))
+
+
 # ---------------------------------------------------------------- loading
 
 
