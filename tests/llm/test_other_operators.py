@@ -56,10 +56,38 @@ def test_template_is_what_different_pages_repeat():
     notice, story = "<div>Closed on Monday</div>", "The same long story about a river, told again and again on this host."
     pages = [page.format(notice if i % 2 else "", f"Story {i} begins here and goes on for a while.", i) for i in range(8)]
     copies = [page.format("", story, f"Copy {i}") for i in range(3)]
-    template = html_wrapper.read_template(pages + copies)
-    assert [text for _, text in template] == ["Closed on Monday", "Site name"]
-    assert html_wrapper.article_text(pages[1], set(template)) == "Story 1 begins here and goes on for a while. 1 ends this long and quite different story."
-    assert html_wrapper.read_template(copies[:2]) == []
+    wrapper = html_wrapper.infer_wrapper(pages + copies)
+    assert sorted(text for group in wrapper for _, text in group.fixed) == ["Closed on Monday", "Site name"]
+    assert html_wrapper.article_text(pages[1], wrapper) == "Story 1 begins here and goes on for a while. 1 ends this long and quite different story."
+    assert html_wrapper.infer_wrapper(copies[:2]) == []
+
+
+def test_wrapper_tells_the_place_of_a_text():
+    # made-up pages: adverts between the paragraphs, a notice on every third page, and a closing line that one story quotes
+    words = ["river", "mill", "stone", "garden", "winter", "harbour", "letter", "engine", "forest"]
+    parts = [[f"The {w} of chapter {k} and what became of that {w}." for k in range(1 + i % 4)] for i, w in enumerate(words)]
+    parts[4].append("Write to us.")
+    pages = ["<body><h1>Daily</h1>" + ("<h2>Strike today</h2>" if i % 3 == 0 else "")
+             + "".join(f"<p>{text}</p><pre>Buy now</pre>" for text in texts) + "<h3>Contact</h3><p>Write to us.</p>" for i, texts in enumerate(parts)]
+    wrapper = html_wrapper.infer_wrapper(pages)
+    assert [html_wrapper.article_text(page, wrapper) for page in pages] == [" ".join(texts) for texts in parts]
+    assert [(len(g.paths), g.optional, g.repeated) for g in wrapper] == [
+        (1, False, False), (1, True, False), (2, False, True), (1, False, False), (1, False, False)]
+    moved = "<body><h3>Contact</h3><h1>Daily</h1><p>A new story.</p>"
+    assert html_wrapper.article_text(moved, wrapper) == "A new story."
+
+
+def test_longest_alignment_matches_a_plain_count():
+    draw = np.random.default_rng(5)
+    for _ in range(200):
+        left, right = ([(str(x),) for x in draw.integers(0, 4, n)] for n in draw.integers(0, 9, 2))
+        best = np.zeros((len(left) + 1, len(right) + 1), int)
+        for i, x in enumerate(left):
+            for j, y in enumerate(right):
+                best[i + 1, j + 1] = best[i, j] + 1 if x == y else max(best[i, j + 1], best[i + 1, j])
+        pairs = sorted(html_wrapper.aligned(left, right).items())
+        assert len(pairs) == best[-1, -1] and all(left[i] == right[j] for i, j in pairs)
+        assert all(a[1] < b[1] for a, b in zip(pairs, pairs[1:], strict=False))
 
 
 def test_classes_of_the_whole_page_mark_no_side_part():
