@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import ntz_literal
-from marketlens.operators import baskets, complaints, delivery_risk, logistics, reports, trends
+from marketlens.operators import baskets, complaints, delivery_risk, forecast, logistics, reports, trends
 from marketlens.operators.marts import reviews_per_order_totals
 from marketlens.plans.models import Models
 from marketlens.plans.sections import sections
@@ -221,3 +221,10 @@ def score_late_delivery_risk(spark: SparkSession, base_dir: str, model_path: str
 def _order_features(raw: RawTables, orders: DataFrame) -> DataFrame:
     return delivery_risk.purchase_features(orders, raw.shop_customers, raw.order_lines.join(orders, "order_id", "left_semi"),
                                            raw.catalog_products, raw.shop_sellers)
+
+
+def category_sales_forecast(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1),
+                            warehouse_root: str | None = None) -> DataFrame:
+    """Units each category is expected to sell in the three months from ``cutoff`` on, learned from earlier orders only."""
+    m = _m(spark, base_dir, warehouse_root)
+    return forecast.category_sales_forecast(m.fct_order_items, m.dim_products, cutoff)
