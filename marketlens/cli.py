@@ -3,7 +3,7 @@
     spark-submit --py-files marketlens.zip -m marketlens <job> --base-dir <raw folder> \
         [--output <folder>] [--show N] [--arg name=value ...]
 
-``<job>`` is the name of any job function in ``marketlens.plans.<area>.jobs``
+``<job>`` is the name of any job function in the modules of ``marketlens.plans``
 (for example ``build_warehouse``, ``monthly_revenue``,
 ``dashboard_overview_page``). ``--arg`` passes keyword arguments such as
 ``start=2017-06-01`` or ``states=SP,RJ``. With ``--output`` the result is
@@ -18,14 +18,14 @@ from collections.abc import Callable
 
 from marketlens.session import build_session
 
-JOB_MODULES = ("warehouse", "reports", "dashboard", "profiling", "quality", "streaming")
+JOB_MODULES = ("warehouse.jobs", "warehouse.refresh", "warehouse.quarantine", "reports.jobs", "dashboard.jobs", "profiling.jobs", "quality.jobs", "streaming.jobs")
 LIST_ARGS = {"states"}
 INT_ARGS = {"n", "k", "min_orders", "width", "max_files_per_trigger"}
 
 
 def find_job(name: str) -> Callable:
-    for area in JOB_MODULES:
-        module = importlib.import_module(f"marketlens.plans.{area}.jobs")
+    for path in JOB_MODULES:
+        module = importlib.import_module(f"marketlens.plans.{path}")
         fn = getattr(module, name, None)
         if callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__:
             return fn

@@ -223,8 +223,9 @@ def _order_features(raw: RawTables, orders: DataFrame) -> DataFrame:
                                            raw.catalog_products, raw.shop_sellers)
 
 
-def category_sales_forecast(spark: SparkSession, base_dir: str, cutoff: dt.datetime = dt.datetime(2018, 7, 1),
+def category_sales_forecast(spark: SparkSession, base_dir: str, cutoff: dt.datetime | str = dt.datetime(2018, 7, 1),
                             warehouse_root: str | None = None) -> DataFrame:
     """Units each category is expected to sell in the three months from ``cutoff`` on, learned from earlier orders only."""
     m = _m(spark, base_dir, warehouse_root)
+    cutoff = dt.datetime.fromisoformat(cutoff) if isinstance(cutoff, str) else cutoff
     return forecast.category_sales_forecast(m.fct_order_items, m.dim_products, cutoff)

@@ -22,3 +22,7 @@ def test_cli_writes_result(spark, scratch_dir):
     table = pq.read_table(out)
     assert table.column_names == ["nb_orders", "revenue", "avg_basket", "late_pct"]
     assert table.num_rows == 1
+
+
+def test_jobs_outside_the_main_modules_are_found():
+    assert {cli.find_job(name).__name__ for name in ("refresh_warehouse", "build_with_quarantine")} == {"refresh_warehouse", "build_with_quarantine"}
