@@ -127,6 +127,22 @@ def test_near_copies_equal_all_pairs(spark):
     assert parity_join.similar_documents(docs.limit(0)).count() == 0
 
 
+def test_only_sets_that_share_a_block_are_compared(spark):
+    # each text shares half its words with the next: a chain runs through all of them, but only neighbours meet
+    parts = [" ".join(f"w{i}x{k}" for k in range(60)) for i in range(41)]
+    chain = spark.createDataFrame([(f"{a} {b}",) for a, b in zip(parts, parts[1:], strict=False)], "t string")
+    met = [r.nodes for r in parity_join.shared_blocks(chain, 3, 0.8).collect()]
+    assert len({n for nodes in met for n in nodes}) == 40 and {len(nodes) for nodes in met} == {2}
+
+
+def test_near_copies_among_texts_with_a_common_passage(spark):
+    passage = " ".join(f"common{k}" for k in range(60))
+    texts = [f"{passage} " + " ".join(f"w{i}x{k}" for k in range(60)) for i in range(12)]
+    docs = spark.createDataFrame(list(enumerate(texts + [f"{t} end" for t in texts])), "doc_id long, text string")
+    rows = parity_join.similar_documents(docs, width=3, similarity=0.8).collect()
+    assert {r.doc_id: r.component_id for r in rows} == {i: i % 12 for i in range(24)}
+
+
 def test_one_row_of_each_group_stays(spark):
     # made-up rows: a repeated row, two texts that share an id, a copy without an id, and texts without words
     a, b = "one two three four five six seven", "red green blue black white grey pink"
