@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -44,21 +44,27 @@ RAW_RULES: dict[str, RowRules] = {
 }
 
 
-def with_reasons(rows: DataFrame, rules: RowRules, sound: Mapping[str, DataFrame]) -> DataFrame:
+def with_reasons(rows: DataFrame, rules: RowRules, sound: Mapping[str, DataFrame],
+                 keep: Callable[[str, DataFrame], DataFrame] = lambda name, keys: keys) -> DataFrame:
     """Add ``reasons``: every rule that a row breaks, in words; empty for a sound row.
 
     ``sound`` holds the sound rows of the parent tables. All rows that share a key
     break its rule. A missing value breaks only the rule that requires it.
+
+    Repeated keys and values without a parent are found from the key columns alone. ``keep`` may store
+    them by name: as they are few in most tables, Spark then sends them to the rows instead of shuffling whole rows.
     """
     reasons = [F.when(F.col(c).isNull(), F.lit(f"{c} is missing")) for c in rules.required]
     reasons += [F.when(~F.col(c).isin(*values), F.lit(f"{c} is not accepted")) for c, values in rules.accepted.items()]
     out = rows
     if rules.key:
         repeated = rows.groupBy(*rules.key).agg(F.count("*").alias("_n")).where("_n > 1")
-        out = out.join(repeated, list(rules.key), "left")
+        out = out.join(keep("repeated", repeated), list(rules.key), "left")
         reasons.append(F.when(F.col("_n").isNotNull(), F.lit(f"{', '.join(rules.key)} is repeated")))
     for column, parent in rules.parents.items():
-        known = f"_{column}_known"
-        out = out.join(sound[parent].select(column, F.lit(True).alias(known)), column, "left")
-        reasons.append(F.when(F.col(column).isNotNull() & F.col(known).isNull(), F.lit(f"{column} has no sound row in {parent}")))
+        alone = f"_{column}_alone"
+        orphans = (rows.select(column).where(F.col(column).isNotNull()).distinct()
+                   .join(sound[parent].select(column), column, "left_anti").withColumn(alone, F.lit(True)))
+        out = out.join(keep(column, orphans), column, "left")
+        reasons.append(F.when(F.col(alone), F.lit(f"{column} has no sound row in {parent}")))
     return out.select(*rows.columns, F.array_compact(F.array(*reasons)).alias(REASONS))

@@ -32,7 +32,13 @@ def sort_out(spark: SparkSession, raw: RawTables, folder: str) -> dict[str, Data
 
     def store(name: str) -> DataFrame:
         path = wh.model_path(folder, name)
-        judged = with_reasons(raw.table(name), RAW_RULES[name], {n: sound_rows(df, n) for n, df in stored.items()})
+
+        def keep(rule: str, keys: DataFrame) -> DataFrame:
+            kept = wh.model_path(folder, f"broken_keys/{name}/{rule}")
+            wh.write_table(keys, kept)
+            return spark.read.schema(keys.schema).parquet(kept)
+
+        judged = with_reasons(raw.table(name), RAW_RULES[name], {n: sound_rows(df, n) for n, df in stored.items()}, keep)
         judged.withColumn(SET_ASIDE, F.size(REASONS) > 0).write.partitionBy(SET_ASIDE).parquet(path)
         schema = T.StructType(RAW_SCHEMAS[name].fields + [T.StructField(REASONS, T.ArrayType(T.StringType())),
                                                           T.StructField(SET_ASIDE, T.BooleanType())])

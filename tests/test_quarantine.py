@@ -24,6 +24,20 @@ def test_every_reason_is_given(spark):
         (None, 7, "a", ["id is missing"]), (None, None, "b", ["id is missing", "parent is missing"])]))
 
 
+def test_only_keys_are_needed_to_find_broken_rows(spark):
+    # made-up rows: a repeated id, and one whose parent is missing
+    rows = spark.createDataFrame([(1, 7, "a"), (1, 7, "b"), (2, 8, "c"), (3, None, "d")], "id int, parent int, words string")
+    kept = {}
+
+    def keep(name, keys):
+        kept[name] = (keys.columns[0], [r[0] for r in keys.collect()], "words" in keys.columns)
+        return keys
+
+    found = with_reasons(rows, RowRules(key=("id",), parents={"parent": "parents"}), {"parents": spark.createDataFrame([(7,)], "parent int")}, keep)
+    assert kept == {"repeated": ("id", [1], False), "parent": ("parent", [8], False)}
+    assert {r.words: len(r.reasons) for r in found.collect()} == {"a": 1, "b": 1, "c": 1, "d": 0}
+
+
 def test_rules_cover_the_checks_on_staging_models():
     tables = {"stg_customers": "shop_customers", "stg_order_items": "order_lines", "stg_payments": "order_payments",
               "stg_reviews": "order_reviews", "stg_products": "catalog_products", "stg_sellers": "shop_sellers", "fct_orders": "shop_orders"}
