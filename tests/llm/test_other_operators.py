@@ -152,6 +152,31 @@ def test_large_components_settle(spark):
     assert out.sort_values("rank")["vec_id"].tolist() == np.argsort(gaps)[1:11].tolist()
 
 
+def test_a_search_runs_few_jobs(spark):
+    # the driver keeps a record of every job, so their number must not follow the steps of a walk
+    draw = np.random.default_rng(5)
+    rows = [(i, p.tolist()) for i, p in enumerate(draw.normal(size=(3000, 16)))]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    spark.sparkContext.setJobGroup("search", "search")
+    try:
+        assert neighbour_graph.nearest_neighbours(vectors, neighbour_graph.F.col("vec_id") % 100 == 0).count() == 300
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("search")) <= 40
+
+
+def test_walks_cross_all_parts(spark):
+    draw = np.random.default_rng(6)
+    points = draw.normal(size=(400, 4))
+    nodes = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "node long, v array<double>").select(
+        "node", neighbour_graph.packed("v").alias("code"))
+    graph = neighbour_graph.build_graph(nodes, degree=8, parts=3)
+    found = neighbour_graph.walk(nodes.where("node = 7"), graph, nodes, width=40, parts=3, keep=5).collect()
+    assert len(found) == 3 and all(len(r.ids) == 5 for r in found)
+    ids = [i for _, i in sorted((g, i) for r in found for i, g in zip(r.ids, r.gaps, strict=True))]
+    assert ids[:5] == np.argsort(((points - points[7]) ** 2).sum(1))[1:6].tolist()
+
+
 def test_pipeline_without_labels_keeps_texts_and_drops_failing_lines(spark, scratch_dir):
     # made-up documents without a language, one with a cookie notice and a menu
     prose = "The river rises in the hills and runs past three old mills before it meets the sea near the town."
