@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions.expressions import count_where
@@ -17,9 +17,18 @@ def missing_rows(rows: DataFrame, known: DataFrame, keys: Sequence[str]) -> Data
     return rows.join(seen, same, "left_anti")
 
 
+def fingerprint(columns: Sequence[str]) -> Column:
+    """128 bits that differ between rows with different values; NULLs count by their place."""
+    nulls = F.array(*[F.col(c).isNull() for c in columns])
+    return F.struct(*[F.xxhash64(F.lit(seed), nulls, *columns) for seed in (1, 2)])
+
+
 def count_differences(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """One row with ``nb_added`` (keys only in ``after``) and ``nb_changed`` (keys in both, any value different)."""
-    values = F.struct(*after.columns)
+    """One row with ``nb_added`` (keys only in ``after``) and ``nb_changed`` (keys in both, any value different).
+
+    Rows are compared by their fingerprints, so only those and the keys are shuffled.
+    """
+    values = fingerprint(after.columns)
     old = before.select(*[F.col(k).alias(f"_{k}") for k in keys], values.alias("_old"))
     new = after.select(*keys, values.alias("_new"))
     same = [new[k].eqNullSafe(old[f"_{k}"]) for k in keys]

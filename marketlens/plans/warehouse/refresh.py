@@ -16,6 +16,7 @@ computed, so the children of old orders are not aggregated again.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,8 +27,8 @@ from marketlens.operators.changes import count_differences, missing_rows
 from marketlens.operators.staging import stg_orders
 from marketlens.operators.status_history import with_latest_status
 from marketlens.plans.concurrency import run_all
-from marketlens.plans.models import ALL_MODELS, Models
-from marketlens.plans.warehouse.jobs import attempt_build, publish_checked
+from marketlens.plans.models import ALL_MODELS, MART_MODELS, STAGING_MODELS, Models
+from marketlens.plans.warehouse.jobs import publish_checked, store_models
 from marketlens.session import new_run_folder
 from marketlens.sources import warehouse as wh
 from marketlens.sources.raw import RawTables, row_count_frame
@@ -63,6 +64,19 @@ def purchased_before(raw: RawTables, since: dt.datetime) -> RawTables:
     return RawTables(raw.spark, raw.base_dir, tables)
 
 
+def build_before(spark: SparkSession, raw: RawTables, root: str, since: dt.datetime) -> bool:
+    """Build and publish the orders purchased before ``since``; false when the checks rejected them.
+
+    The marts read the stored staging models, so the rows of later orders are sorted out only once.
+    """
+    version = wh.new_version()
+    folder, early = wh.version_root(root, version), Models(purchased_before(raw, since))
+    staged = store_models(spark, {name: early.get(name) for name in STAGING_MODELS}, folder)
+    marts = Models.from_tables(staged)
+    built = staged | store_models(spark, {name: marts.get(name) for name in MART_MODELS}, folder)
+    return publish_checked(spark, built, root, version)
+
+
 class Refresh:
     """One attempt to publish a new version of ``root`` that holds all rows of the inputs."""
 
@@ -95,10 +109,11 @@ class Refresh:
         """``order_id, purchase_month`` of the orders that are new, have another status or gained rows."""
         orders = self.incoming.stg_orders.select(
             "order_id", "order_status", F.date_format("order_purchased_at", "yyyy-MM").alias(wh.PARTITION_COLUMN))
-        touched = missing_rows(orders, self.before["stg_orders"], ("order_id", "order_status"))
-        for name in ORDER_CHILDREN:
-            if self.changes[name][0]:
-                touched = touched.unionByName(orders.join(self.own_rows(name), "order_id", "left_semi"))
+        known = self.before["stg_orders"].select("order_id", "order_status")
+        gained = [self.own_rows(name).select("order_id") for name in ORDER_CHILDREN if self.changes[name][0]]
+        if gained:
+            known = known.join(reduce(DataFrame.union, gained).distinct(), "order_id", "left_anti")
+        touched = missing_rows(orders, known, ("order_id", "order_status"))
         path = wh.model_path(self.folder, "touched_orders")
         wh.write_table(touched.select("order_id", wh.PARTITION_COLUMN).distinct(), path)
         return self.spark.read.parquet(path)
@@ -173,7 +188,7 @@ def refresh_warehouse(spark: SparkSession, base_dir: str, warehouse_root: str |
     root = warehouse_root or new_run_folder(spark, "warehouse")
     if wh.published_versions(spark, root).isEmpty():
         start = dt.datetime.fromisoformat(since) if isinstance(since, str) else since
-        if attempt_build(spark, Models(purchased_before(raw, start)), root)[1] is None:
+        if not build_before(spark, raw, root, start):
             return spark.createDataFrame([], REFRESH_SCHEMA)
     refresh = Refresh(spark, raw, root)
     if not refresh.run():

@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
+from marketlens.operators.changes import count_differences
 from marketlens.plans.models import ALL_MODELS, Models
 from marketlens.plans.warehouse import jobs as warehouse
 from marketlens.plans.warehouse.refresh import refresh_warehouse
@@ -123,3 +124,14 @@ def test_rejected_refresh_keeps_the_old_version(spark, refreshed, scratch_dir):
     pq.write_table(pa.concat_tables([lines, orphan]), f"{raw}/order_lines.parquet")
     assert refresh_warehouse(spark, raw, root).isEmpty()
     assert wh.current_version(spark, root) == before
+
+
+def test_differences_are_found_without_shuffling_whole_rows(spark, capsys):
+    schema = "id string, a string, b string"
+    before = spark.createDataFrame([("1", "x", None), ("2", "x", "y"), (None, "x", "y"), ("4", None, None)], schema)
+    after = spark.createDataFrame([("1", None, "x"), ("2", "x", "y"), (None, "x", "z"), ("4", None, None), ("5", "x", "y")], schema)
+    found = count_differences(before, after, ("id",))
+    assert tuple(found.first()) == (1, 2)
+    found.explain()
+    # both sides of the join carry fingerprints in place of the values
+    assert capsys.readouterr().out.count("xxhash64") >= 2
